@@ -230,3 +230,11 @@ __all__ = [
     "stg_subcategory",
     "upsert_star",
 ]
+
+
+def run_history_union(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored run history followed by the rows the refresh added, matched by name."""
+    from starloom.plans.history import append_history, read_history
+
+    stored = read_history(spark, f"{source_dir}/run_summary.parquet")
+    return append_history(stored, refreshed(spark, source_dir).history().drop("run_ts"))
