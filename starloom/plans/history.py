@@ -79,3 +79,31 @@ def append_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """
     return stored.unionByName(new_rows.select(*[c for c in new_rows.columns if c in stored.columns]),
                               allowMissingColumns=True)
+
+
+# -- reference SQL (DuckDB, over run_summary registered as a view) --------------------------
+
+HISTORY_DEDUP_SQL = """
+SELECT DISTINCT timestamp, task, status, execution_time FROM run_summary
+"""
+
+RUN_STAGE_STATS_SQL = """
+SELECT CAST(timestamp AS DATE) AS day, task, COUNT(*) AS runs, COUNT(*) FILTER (WHERE status = 'Failed') AS failures,
+       AVG(execution_time) FILTER (WHERE status = 'Success') AS mean_seconds,
+       MAX(execution_time) FILTER (WHERE status = 'Success') AS max_seconds
+FROM (SELECT DISTINCT * FROM run_summary) GROUP BY ALL
+"""
+
+MISSED_RUNS_SQL = """
+WITH bounds AS (SELECT date_trunc('hour', MIN(timestamp)) AS lo, date_trunc('hour', MAX(timestamp)) AS hi FROM run_summary),
+hours AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS TIMESTAMP) AS hour_start FROM bounds)
+SELECT hour_start FROM hours
+WHERE hour_start NOT IN (SELECT date_trunc('hour', timestamp) FROM run_summary WHERE task = 'Extract')
+"""
+
+FAILED_RUNS_SQL = """
+WITH h AS (SELECT DISTINCT *, date_trunc('hour', timestamp) AS hour_start FROM run_summary)
+SELECT hour_start, arg_min(task, timestamp) FILTER (WHERE status = 'Failed') AS failed_task,
+       COUNT(DISTINCT task) AS stages_recorded
+FROM h GROUP BY hour_start HAVING COUNT(*) FILTER (WHERE status = 'Failed') > 0
+"""

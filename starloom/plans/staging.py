@@ -154,3 +154,156 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
     stats = audit_stats(written, run_ts)
     wh.commit(run_ts, LOAD, SUCCESS, time.monotonic() - started, attempt, None, stats)
     return wh.records()[(run_ts, LOAD)]
+
+
+# -- reference SQL (DuckDB, over the source tables registered as views) ---------------------
+# Each states one staging table after applying, oldest first, every extract that the
+# table's own rules accept: a key compared with its previous accepted version moves
+# updated_at when a tracked value changed between two non-NULL values.
+
+STG_CATEGORY_SQL = """
+WITH bad AS (
+  SELECT extract_ts FROM src_category GROUP BY extract_ts, category_id HAVING category_id IS NULL OR COUNT(*) > 1
+  UNION SELECT extract_ts FROM src_category WHERE name IS NULL OR length(rtrim(name)) > 255
+),
+ev AS (
+  SELECT *, row_number() OVER w = 1 AS is_first,
+         COALESCE(lag(name) OVER w <> name OR lag(description) OVER w <> description, FALSE) AS touched
+  FROM src_category WHERE extract_ts NOT IN (SELECT extract_ts FROM bad)
+  WINDOW w AS (PARTITION BY category_id ORDER BY extract_ts)
+),
+agg AS (
+  SELECT category_id, arg_max({'name': name, 'description': description}, extract_ts) AS v,
+         MIN(extract_ts) AS created_at, MAX(extract_ts) FILTER (WHERE touched AND NOT is_first) AS touched_at
+  FROM ev GROUP BY category_id
+)
+SELECT CAST(CAST(md5('category:' || CAST(category_id AS VARCHAR)) AS UUID) AS VARCHAR) AS id, category_id,
+       v.name AS name, v.description AS description, created_at, COALESCE(touched_at, created_at) AS updated_at
+FROM agg
+"""
+
+STG_SUBCATEGORY_SQL = """
+WITH bad AS (
+  SELECT extract_ts FROM src_subcategory GROUP BY extract_ts, subcategory_id HAVING subcategory_id IS NULL OR COUNT(*) > 1
+  UNION SELECT extract_ts FROM src_subcategory WHERE name IS NULL OR length(rtrim(name)) > 255
+),
+ev AS (
+  SELECT *, row_number() OVER w = 1 AS is_first,
+         COALESCE(lag(name) OVER w <> name OR lag(description) OVER w <> description, FALSE) AS touched
+  FROM src_subcategory WHERE extract_ts NOT IN (SELECT extract_ts FROM bad)
+  WINDOW w AS (PARTITION BY subcategory_id ORDER BY extract_ts)
+),
+agg AS (
+  SELECT subcategory_id, arg_max({'name': name, 'description': description}, extract_ts) AS v,
+         arg_min({'category_id': category_id}, extract_ts) AS f,
+         MIN(extract_ts) AS created_at, MAX(extract_ts) FILTER (WHERE touched AND NOT is_first) AS touched_at
+  FROM ev GROUP BY subcategory_id
+)
+SELECT CAST(CAST(md5('subcategory:' || CAST(subcategory_id AS VARCHAR)) AS UUID) AS VARCHAR) AS id, subcategory_id,
+       v.name AS name, f.category_id AS category_id, v.description AS description, created_at,
+       COALESCE(touched_at, created_at) AS updated_at
+FROM agg
+"""
+
+STG_CUSTOMER_SQL = """
+WITH bad AS (
+  SELECT extract_ts FROM src_customer GROUP BY extract_ts, customer_id HAVING customer_id IS NULL OR COUNT(*) > 1
+  UNION SELECT extract_ts FROM src_customer
+  WHERE first_name IS NULL OR last_name IS NULL OR email IS NULL
+     OR length(rtrim(first_name)) > 255 OR length(rtrim(last_name)) > 255 OR length(rtrim(email)) > 255
+     OR length(rtrim(phone)) > 100
+),
+ev AS (
+  SELECT *, row_number() OVER w = 1 AS is_first,
+         COALESCE(lag(first_name) OVER w <> first_name OR lag(last_name) OVER w <> last_name
+                  OR lag(email) OVER w <> email OR lag(phone) OVER w <> phone OR lag(address) OVER w <> address,
+                  FALSE) AS touched
+  FROM src_customer WHERE extract_ts NOT IN (SELECT extract_ts FROM bad)
+  WINDOW w AS (PARTITION BY customer_id ORDER BY extract_ts)
+),
+agg AS (
+  SELECT customer_id,
+         arg_max({'first_name': first_name, 'last_name': last_name, 'email': email, 'phone': phone,
+                  'address': address}, extract_ts) AS v,
+         MIN(extract_ts) AS created_at, MAX(extract_ts) FILTER (WHERE touched AND NOT is_first) AS touched_at
+  FROM ev GROUP BY customer_id
+)
+SELECT CAST(CAST(md5('customer:' || CAST(customer_id AS VARCHAR)) AS UUID) AS VARCHAR) AS id, customer_id,
+       v.first_name AS first_name, v.last_name AS last_name, v.email AS email, v.phone AS phone,
+       v.address AS address, created_at, COALESCE(touched_at, created_at) AS updated_at
+FROM agg
+"""
+
+STG_ORDERS_SQL = """
+WITH bad AS (
+  SELECT extract_ts FROM src_orders GROUP BY extract_ts, order_id HAVING order_id IS NULL OR COUNT(*) > 1
+  UNION SELECT extract_ts FROM src_orders
+  WHERE order_date IS NULL OR status IS NULL OR length(rtrim(order_id)) > 50 OR length(rtrim(status)) > 50
+),
+ev AS (
+  SELECT *, row_number() OVER w = 1 AS is_first,
+         COALESCE(lag(customer_id) OVER w <> customer_id OR lag(order_date) OVER w <> order_date
+                  OR lag(status) OVER w <> status, FALSE) AS touched
+  FROM src_orders WHERE extract_ts NOT IN (SELECT extract_ts FROM bad)
+  WINDOW w AS (PARTITION BY order_id ORDER BY extract_ts)
+),
+agg AS (
+  SELECT order_id, arg_max({'customer_id': customer_id, 'order_date': order_date, 'status': status}, extract_ts) AS v,
+         MIN(extract_ts) AS created_at, MAX(extract_ts) FILTER (WHERE touched AND NOT is_first) AS touched_at
+  FROM ev GROUP BY order_id
+)
+SELECT CAST(CAST(md5('orders:' || order_id) AS UUID) AS VARCHAR) AS id, order_id, v.customer_id AS customer_id,
+       v.order_date AS order_date, v.status AS status, created_at, COALESCE(touched_at, created_at) AS updated_at
+FROM agg
+"""
+
+STG_PRODUCT_SQL = """
+WITH bad AS (
+  SELECT extract_ts FROM src_product GROUP BY extract_ts, product_id HAVING product_id IS NULL OR COUNT(*) > 1
+  UNION SELECT extract_ts FROM src_product
+  WHERE name IS NULL OR price IS NULL OR stock IS NULL OR length(rtrim(product_id)) > 100
+),
+ev AS (
+  SELECT *, row_number() OVER w = 1 AS is_first,
+         COALESCE(lag(name) OVER w <> name OR lag(subcategory_id) OVER w <> subcategory_id
+                  OR lag(price) OVER w <> price OR lag(stock) OVER w <> stock, FALSE) AS touched
+  FROM src_product WHERE extract_ts NOT IN (SELECT extract_ts FROM bad)
+  WINDOW w AS (PARTITION BY product_id ORDER BY extract_ts)
+),
+agg AS (
+  SELECT product_id,
+         arg_max({'name': name, 'subcategory_id': subcategory_id, 'price': price, 'stock': stock}, extract_ts) AS v,
+         MIN(extract_ts) AS created_at, MAX(extract_ts) FILTER (WHERE touched AND NOT is_first) AS touched_at
+  FROM ev GROUP BY product_id
+)
+SELECT CAST(CAST(md5('product:' || product_id) AS UUID) AS VARCHAR) AS id, product_id, v.name AS name,
+       v.subcategory_id AS subcategory_id, v.price AS price, v.stock AS stock, created_at,
+       COALESCE(touched_at, created_at) AS updated_at
+FROM agg
+"""
+
+STG_ORDER_DETAIL_SQL = """
+WITH bad AS (
+  SELECT extract_ts FROM src_order_detail GROUP BY extract_ts, order_detail_id
+  HAVING order_detail_id IS NULL OR COUNT(*) > 1
+  UNION SELECT extract_ts FROM src_order_detail
+  WHERE quantity IS NULL OR price IS NULL OR length(rtrim(order_id)) > 50 OR length(rtrim(product_id)) > 100
+),
+ev AS (
+  SELECT *, row_number() OVER w = 1 AS is_first,
+         COALESCE(lag(order_id) OVER w <> order_id OR lag(product_id) OVER w <> product_id
+                  OR lag(quantity) OVER w <> quantity OR lag(price) OVER w <> price, FALSE) AS touched
+  FROM src_order_detail WHERE extract_ts NOT IN (SELECT extract_ts FROM bad)
+  WINDOW w AS (PARTITION BY order_detail_id ORDER BY extract_ts)
+),
+agg AS (
+  SELECT order_detail_id,
+         arg_max({'order_id': order_id, 'product_id': product_id, 'quantity': quantity, 'price': price}, extract_ts) AS v,
+         MIN(extract_ts) AS created_at, MAX(extract_ts) FILTER (WHERE touched AND NOT is_first) AS touched_at
+  FROM ev GROUP BY order_detail_id
+)
+SELECT CAST(CAST(md5('order_detail:' || CAST(order_detail_id AS VARCHAR)) AS UUID) AS VARCHAR) AS id, order_detail_id,
+       v.order_id AS order_id, v.product_id AS product_id, v.quantity AS quantity, v.price AS price, created_at,
+       COALESCE(touched_at, created_at) AS updated_at
+FROM agg
+"""

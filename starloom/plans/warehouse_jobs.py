@@ -238,3 +238,45 @@ def run_history_union(spark: SparkSession, source_dir: str) -> DataFrame:
 
     stored = read_history(spark, f"{source_dir}/run_summary.parquet")
     return append_history(stored, refreshed(spark, source_dir).history().drop("run_ts"))
+
+
+# -- reference SQL (DuckDB, over the source tables registered as views) ---------------------
+
+def _first_fact_load_sql() -> str:
+    from starloom.plans.audits import VIOLATION_REPORT_SQL
+
+    return """
+WITH
+vr AS (""" + VIOLATION_REPORT_SQL + """),
+first_ts AS (SELECT MIN(extract_ts) AS ts FROM vr),
+ok AS (
+  SELECT bool_and(loadable) AND NOT EXISTS (
+      SELECT 1 FROM src_customer WHERE extract_ts = (SELECT ts FROM first_ts)
+      AND (length(rtrim(first_name)) > 100 OR length(rtrim(last_name)) > 100
+           OR length(rtrim(email)) > 100 OR length(rtrim(address)) > 100)) AS ok
+  FROM vr WHERE extract_ts = (SELECT ts FROM first_ts)
+),
+cu AS (SELECT customer_id, CAST(CAST(md5('customer:' || CAST(customer_id AS VARCHAR)) AS UUID) AS VARCHAR) AS customer_key
+       FROM src_customer WHERE extract_ts = (SELECT ts FROM first_ts)),
+pr AS (
+  SELECT p.product_id, CAST(CAST(md5('product:' || p.product_id) AS UUID) AS VARCHAR) AS product_key
+  FROM (SELECT * FROM src_product WHERE extract_ts = (SELECT ts FROM first_ts)) p
+  JOIN (SELECT * FROM src_subcategory WHERE extract_ts = (SELECT ts FROM first_ts)) s ON s.subcategory_id = p.subcategory_id
+  JOIN (SELECT * FROM src_category WHERE extract_ts = (SELECT ts FROM first_ts)) c ON c.category_id = s.category_id
+),
+od AS (SELECT * FROM src_orders WHERE extract_ts = (SELECT ts FROM first_ts)
+       AND order_date BETWEEN DATE '1998-01-01' AND DATE '2077-12-31'),
+li AS (SELECT * FROM src_order_detail WHERE extract_ts = (SELECT ts FROM first_ts))
+SELECT li.order_detail_id,
+       CAST(CAST(md5('order_detail:' || CAST(li.order_detail_id AS VARCHAR)) AS UUID) AS VARCHAR) AS order_id,
+       pr.product_key AS product_id, cu.customer_key AS customer_id,
+       CAST(year(od.order_date) * 10000 + month(od.order_date) * 100 + day(od.order_date) AS INTEGER) AS date_id,
+       li.quantity, od.status, (SELECT ts FROM first_ts) AS created_at, (SELECT ts FROM first_ts) AS updated_at
+FROM li JOIN od ON od.order_id = li.order_id
+JOIN cu ON cu.customer_id = od.customer_id
+JOIN pr ON pr.product_id = li.product_id
+WHERE (SELECT ok FROM ok)
+"""
+
+
+FIRST_FACT_LOAD_SQL = _first_fact_load_sql()
