@@ -33,7 +33,8 @@ def run_extract(wh: Warehouse, run_ts: dt.datetime, sources: dict[str, DataFrame
     try:
         written = snapshot_extract(sources, run_ts, out_dir)
     except SnapshotError as exc:
-        wh.commit(run_ts, EXTRACT, FAILED, 0.0, attempt, f"failed table: {exc.table}", [])
+        partial = [{"table_name": t, "rows": n, "inserted": None, "touched": None} for t, n in exc.written]
+        wh.commit(run_ts, EXTRACT, FAILED, 0.0, attempt, f"failed table: {exc.table}", partial)
         return wh.records()[(run_ts, EXTRACT)]
     stats = [{"table_name": t, "rows": n, "inserted": None, "touched": None} for t, n in written]
     wh.commit(run_ts, EXTRACT, SUCCESS, time.monotonic() - started, attempt, None, stats)

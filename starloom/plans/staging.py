@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import surrogate_key
 from starloom.functions.time import ts_literal
 from starloom.operators.upsert import replay_upserts, upsert
+from starloom.plans.parallel import run_all
 from starloom.plans.validation import table_rule_counts, violation_counts
 from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, TableSpec
@@ -124,6 +125,47 @@ def unchanged_stats(previous: StageRecord | None, tables: list[str]) -> list[dic
     return stats
 
 
+def write_landing(wh: Warehouse, run_ts: dt.datetime, attempt: str,
+                  extract: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the six landing tables of one extract into an attempt folder and
+    return them as read back; they become visible only when a log row commits them."""
+    run_all([
+        (lambda spec=spec: wh.write(extract[spec.name].select(*spec.landing_schema().names), "landing", run_ts,
+                                    attempt, spec.name))
+        for spec in SOURCE_TABLES
+    ])
+    return {spec.name: wh.spark.read.schema(spec.landing_schema()).parquet(
+        f"{wh.attempt_path('landing', run_ts, attempt)}/{spec.name}") for spec in SOURCE_TABLES}
+
+
+LANDING = "Landing"
+
+
+def refresh_landing(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame]) -> StageRecord | None:
+    """Replace the six landing tables with exactly the rows of one extract.
+
+    The extract is validated first; if it breaks a load rule nothing is
+    written and ``None`` is returned.  The six tables are committed together.
+    """
+    started = time.monotonic()
+    if violation_counts(extract).where(F.col("violating_rows") > 0).limit(1).count():
+        return None
+    attempt = wh.new_attempt()
+    landed = write_landing(wh, run_ts, attempt, extract)
+    stats = [{"table_name": k, "rows": v, "inserted": None, "touched": None}
+             for k, v in _row_counts(landed).items()]
+    wh.commit(run_ts, LANDING, SUCCESS, time.monotonic() - started, attempt, None, stats)
+    return wh.records()[(run_ts, LANDING)]
+
+
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["t"]: int(r["n"]) for r in out.collect()}
+
+
 def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame]) -> StageRecord:
     """Load one extract: validate, replace landing, upsert six staging tables.
 
@@ -141,14 +183,13 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
         wh.commit(run_ts, LOAD, FAILED, 0.0, attempt, detail, unchanged_stats(previous, names))
         return wh.records()[(run_ts, LOAD)]
 
-    for spec in SOURCE_TABLES:
-        wh.write(extract[spec.name].select(*spec.landing_schema().names), "landing", run_ts, attempt, spec.name)
-    landed = {spec.name: wh.spark.read.schema(spec.landing_schema()).parquet(
-        f"{wh.attempt_path('landing', run_ts, attempt)}/{spec.name}") for spec in SOURCE_TABLES}
+    landed = write_landing(wh, run_ts, attempt, extract)
     current = staging_tables(wh, previous)
-    for spec in SOURCE_TABLES:
-        new = upsert_staging(current[spec.name], landed[spec.name], spec, run_ts)
-        wh.write(new, "staging", run_ts, attempt, spec.name)
+    run_all([
+        (lambda spec=spec: wh.write(upsert_staging(current[spec.name], landed[spec.name], spec, run_ts),
+                                    "staging", run_ts, attempt, spec.name))
+        for spec in SOURCE_TABLES
+    ])
     written = {spec.name: wh.spark.read.schema(spec.staging_schema()).parquet(
         f"{wh.attempt_path('staging', run_ts, attempt)}/{spec.name}") for spec in SOURCE_TABLES}
     stats = audit_stats(written, run_ts)

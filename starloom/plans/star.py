@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import CALENDAR_END, CALENDAR_START
 from starloom.operators.checks import rows_over_limits
 from starloom.operators.upsert import upsert
+from starloom.plans.parallel import run_all
 from starloom.plans.staging import LOAD, audit_stats, staging_tables, unchanged_stats
 from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import DIM_CUSTOMER, DIM_CUSTOMER_LIMITS, DIM_PRODUCT, FCT_ORDER, STAR_TABLES, TableSpec
@@ -185,10 +186,12 @@ def run_transform(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
     current = final_tables(wh, previous)
     path = wh.attempt_path("final", run_ts, attempt)
     dc = upsert_star(current["dim_customer"], dim_customer_rows(stg["customer"]), DIM_CUSTOMER, run_ts)
-    wh.write(dc, "final", run_ts, attempt, "dim_customer")
     dp = upsert_star(current["dim_product"],
                      dim_product_rows(stg["product"], stg["subcategory"], stg["category"]), DIM_PRODUCT, run_ts)
-    wh.write(dp, "final", run_ts, attempt, "dim_product")
+    run_all([
+        lambda: wh.write(dc, "final", run_ts, attempt, "dim_customer"),
+        lambda: wh.write(dp, "final", run_ts, attempt, "dim_product"),
+    ])
     written_dc = wh.spark.read.schema(star_schema(DIM_CUSTOMER)).parquet(f"{path}/dim_customer")
     written_dp = wh.spark.read.schema(star_schema(DIM_PRODUCT)).parquet(f"{path}/dim_product")
     rows = fact_rows(stg["order_detail"], stg["orders"], written_dc, written_dp, wh.dim_date())

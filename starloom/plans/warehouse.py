@@ -85,6 +85,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._records: dict | None = None
 
     # -- paths -------------------------------------------------------------
     def attempt_path(self, layer: str, run_ts: dt.datetime | None, attempt: str) -> str:
@@ -106,14 +107,18 @@ class Warehouse:
     def records(self) -> dict[tuple[dt.datetime | None, str], StageRecord]:
         """The first committed record per (run time, task).
 
-        The log has a few rows per hourly run, so it is read to the driver.
+        The log has a few rows per hourly run, so it is read to the driver,
+        once per commit of this object.
         """
+        if self._records is not None:
+            return self._records
         rows = self.log().orderBy("timestamp").collect()
         out: dict[tuple[dt.datetime | None, str], StageRecord] = {}
         for r in rows:
             k = (r["run_ts"], r["task"])
             if k not in out:
                 out[k] = StageRecord(r["run_ts"], r["task"], r["status"], r["attempt"], r["detail"], r["stats"] or [])
+        self._records = out
         return out
 
     def commit(
@@ -138,6 +143,7 @@ class Warehouse:
             [(s["table_name"], s.get("rows"), s.get("inserted"), s.get("touched")) for s in (stats or [])],
         )
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._records = None
 
     def history(self) -> DataFrame:
         """The run history: one row per stage run with its run time."""

@@ -280,3 +280,51 @@ WHERE (SELECT ok FROM ok)
 
 
 FIRST_FACT_LOAD_SQL = _first_fact_load_sql()
+
+
+def snapshot_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot the latest extract to CSV, one dataset per table, as the refresh's Extract stage.
+
+    When the warehouse already snapshotted that extract, its committed
+    result is reported instead of writing it again.
+    """
+    from starloom.plans.refresh import run_extract
+    from starloom.sources.extracts import latest_extract
+
+    sources = read_sources(spark, source_dir)
+    wh = Warehouse(spark, warehouse_root(spark, source_dir))
+    latest = latest_extract(sources)
+    rec = wh.records().get((latest, EXTRACT)) or run_extract(wh, latest, sources)
+    rows = [(s["table_name"], s["rows"]) for s in rec.stats]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def landing_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace landing with the latest extract and return landing's order lines.
+
+    An extract that breaks a load rule fails the refresh: nothing is written
+    and no rows are returned.
+    """
+    from starloom.plans.staging import refresh_landing
+    from starloom.sources.extracts import latest_extract
+
+    sources = read_sources(spark, source_dir)
+    latest = latest_extract(sources)
+    extract = {name: one_extract(df, latest).drop("extract_ts") for name, df in sources.items()}
+    wh = Warehouse(spark, warehouse_root(spark, source_dir))
+    rec = refresh_landing(wh, latest, extract)
+    schema = SOURCES["order_detail"].landing_schema()
+    if rec is None:
+        return spark.createDataFrame([], schema)
+    return wh.read("landing", rec, "order_detail", schema)
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the fact's uniqueness rules: order_id, and the full business tuple."""
+    from starloom.operators.checks import unique_violations
+
+    fact = current_star(refreshed(spark, source_dir))["fct_order"]
+    tuple_cols = ["order_id", "product_id", "customer_id", "date_id", "quantity", "status", "created_at"]
+    by_id = unique_violations(fact, ["order_id"], "order_id", "order_id")
+    by_tuple = unique_violations(fact, tuple_cols, "order_id", "business_tuple")
+    return by_id.unionByName(by_tuple)

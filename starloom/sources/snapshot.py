@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.parallel import run_all
 from starloom.sources.csv import count_for_csv, read_csv, write_csv
 from starloom.sources.extracts import one_extract
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, SOURCES
@@ -14,10 +15,11 @@ from starloom.spec import EXTRACT_TS, SOURCE_TABLES, SOURCES
 class SnapshotError(RuntimeError):
     """Writing the snapshot of one table failed; ``table`` names it."""
 
-    def __init__(self, table: str, cause: BaseException):
+    def __init__(self, table: str, cause: BaseException, written: list[tuple[str, int]]):
         super().__init__(f"snapshot of table {table!r} failed: {cause}")
         self.table = table
         self.cause = cause
+        self.written = written
 
 
 def snapshot_extract(
@@ -27,24 +29,37 @@ def snapshot_extract(
 ) -> list[tuple[str, int]]:
     """Write every row of one extract, all columns but ``extract_ts``, as CSV.
 
-    Tables are written parents first (category ... order_detail) to
-    ``<out_dir>/<table>``, replacing earlier output there.  Nothing is
-    validated or removed: repeated rows are written repeatedly.  Returns
-    ``[(table, rows written)]``; the first table that fails stops the job
-    with a :class:`SnapshotError` naming it.
+    Each table goes to ``<out_dir>/<table>``, replacing earlier output
+    there; the six writes run as concurrent jobs.  Nothing is validated or
+    removed: repeated rows are written repeatedly.  Returns
+    ``[(table, rows written)]`` in table order (category ... order_detail);
+    if any table fails, a :class:`SnapshotError` names the first failing
+    one in that order and lists the tables before it.
     """
+    rows = {spec.name: one_extract(sources[spec.name], extract_ts).drop(EXTRACT_TS) for spec in SOURCE_TABLES}
+    jobs = [(lambda name=name: _write_one(rows[name], f"{out_dir}/{name}")) for name in rows]
+    outcomes = run_all([(lambda job=job: _outcome(job)) for job in jobs])
     written = []
-    for spec in SOURCE_TABLES:
-        try:
-            rows = one_extract(sources[spec.name], extract_ts).drop(EXTRACT_TS)
-            n = count_for_csv(rows)
-            write_csv(rows, f"{out_dir}/{spec.name}")
-        except Exception as exc:  # any failure stops the snapshot at this table
-            raise SnapshotError(spec.name, exc) from exc
+    for spec, (n, err) in zip(SOURCE_TABLES, outcomes):
+        if err is not None:
+            raise SnapshotError(spec.name, err, written) from err
         written.append((spec.name, n))
     return written
 
 
+def _write_one(df: DataFrame, path: str) -> int:
+    n = count_for_csv(df)
+    write_csv(df, path)
+    return n
+
+
+def _outcome(job):
+    try:
+        return job(), None
+    except Exception as exc:  # reported per table, in table order, by the caller
+        return None, exc
+
+
 def read_snapshot(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The six tables of a snapshot, typed as their landing declarations."""
     return {name: read_csv(spark, f"{out_dir}/{name}", spec.landing_schema()) for name, spec in SOURCES.items()}
