@@ -125,7 +125,7 @@ STAGE_STATS_SCHEMA = T.StructType(
 )
 
 
-def _stage_stats(wh: Warehouse, task: str, tables: list[str], runs: list[dt.datetime]) -> list[tuple]:
+def stage_stats(wh: Warehouse, task: str, tables: list[str], runs: list[dt.datetime]) -> list[tuple]:
     """Per run and table: whether the stage succeeded and its counts.
 
     A run whose stage failed or never ran keeps the previous counts with
@@ -152,7 +152,7 @@ def load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract and staging table: loaded, rows after the load, keys inserted and touched."""
     wh = refreshed(spark, source_dir)
     runs = extract_times(read_sources(spark, source_dir))
-    rows = _stage_stats(wh, LOAD, [s.name for s in SOURCE_TABLES], runs)
+    rows = stage_stats(wh, LOAD, [s.name for s in SOURCE_TABLES], runs)
     df = spark.createDataFrame(rows, STAGE_STATS_SCHEMA)
     return df.select("extract_ts", "table_name", F.col("ok").alias("loaded"), F.col("rows").alias("staging_rows"),
                      "inserted", "touched")
@@ -162,7 +162,7 @@ def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract and star table: built, rows after the run, keys inserted and touched."""
     wh = refreshed(spark, source_dir)
     runs = extract_times(read_sources(spark, source_dir))
-    rows = _stage_stats(wh, TRANSFORM, ["dim_customer", "dim_product", "fct_order"], runs)
+    rows = stage_stats(wh, TRANSFORM, ["dim_customer", "dim_product", "fct_order"], runs)
     df = spark.createDataFrame(rows, STAGE_STATS_SCHEMA)
     return df.select("extract_ts", "table_name", F.col("ok").alias("built"), F.col("rows").alias("final_rows"),
                      "inserted", "touched")

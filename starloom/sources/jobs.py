@@ -5,13 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_dir
 from starloom.sources.csv import count_for_csv, read_csv, write_csv
 from starloom.sources.extracts import extract_times, one_extract, read_source
 from starloom.sources.tables import append_by_name, create_table
-from starloom.spec import EXTRACT_TS, SOURCE_TABLES, SOURCES
+from starloom.spec import SOURCE_TABLES, SOURCES
 
 
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,5 +45,3 @@ def table_append(spark: SparkSession, source_dir: str) -> DataFrame:
         append_by_name(batch.select(*reversed(batch.columns)), path, schema)
     return spark.read.schema(schema).parquet(path)
 
-
-__all__ = ["EXTRACT_TS", "F", "csv_round_trip", "table_append"]
