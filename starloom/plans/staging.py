@@ -18,7 +18,7 @@ from starloom.functions.keys import surrogate_key
 from starloom.functions.time import ts_literal
 from starloom.operators.upsert import replay_upserts, upsert
 from starloom.plans.parallel import run_all
-from starloom.plans.validation import table_rule_counts, violation_counts
+from starloom.plans.validation import rule_evidence, table_rule_counts
 from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, TableSpec
 
@@ -148,7 +148,7 @@ def refresh_landing(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataF
     written and ``None`` is returned.  The six tables are committed together.
     """
     started = time.monotonic()
-    if violation_counts(extract).where(F.col("violating_rows") > 0).limit(1).count():
+    if rule_evidence(extract).limit(1).count():
         return None
     attempt = wh.new_attempt()
     landed = write_landing(wh, run_ts, attempt, extract)
@@ -177,9 +177,9 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
     previous = wh.last_success(LOAD, before=run_ts)
     names = [s.name for s in SOURCE_TABLES]
     attempt = wh.new_attempt()
-    counts = violation_counts(extract).where(F.col("violating_rows") > 0).collect()
+    counts = rule_evidence(extract).collect()
     if counts:
-        detail = "; ".join(f"{r['table_name']}.{r['rule']}={r['violating_rows']}" for r in counts)
+        detail = "; ".join(f"{r['table_name']}.{r['rule']}" for r in sorted(counts, key=lambda r: (r[0], r[1])))
         wh.commit(run_ts, LOAD, FAILED, 0.0, attempt, detail, unchanged_stats(previous, names))
         return wh.records()[(run_ts, LOAD)]
 

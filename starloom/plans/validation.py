@@ -26,20 +26,46 @@ from starloom.spec import DIM_CUSTOMER_LIMITS, SOURCE_TABLES, SOURCES, TableSpec
 RULES = ("primary_key", "not_null", "foreign_key", "value_bounds")
 
 
+# Missing foreign-key values are broadcast only below this many rows; a larger set
+# is joined with a shuffle instead.
+BROADCAST_MISSING_ROWS = 1_000_000
+
+
+def missing_parents(df: DataFrame, column: str, parent: DataFrame, parent_column: str,
+                    by: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL values of ``column`` with no parent in their batch, and how
+    many child rows hold each (``__rows``).
+
+    The child is reduced to its distinct values with counts before the
+    shuffle, so a value held by a third of all rows costs one row per map
+    task, and the anti join only sees distinct values on both sides.
+    """
+    values = df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count(F.lit(1)).alias("__rows"))
+    parents = parent.select(*by, F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    return values.join(parents, on=[*by, column], how="left_anti")
+
+
 def _fk_flag(df: DataFrame, spec: TableSpec, tables: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    """Adds ``__fk_bad``: the row's non-NULL foreign key has no parent in its batch."""
+    """Adds ``__fk_bad``: the row's non-NULL foreign key has no parent in its batch.
+
+    The missing values are found first and counted.  None (the usual case)
+    means no join at all; a set below :data:`BROADCAST_MISSING_ROWS` is
+    broadcast to the child rows, which are then never shuffled; a larger one
+    is joined with a shuffle.
+    """
     flag = F.lit(False)
     for i, fk in enumerate(spec.foreign_keys):
-        marker = f"__parent_{i}"
-        parents = (
-            tables[fk.parent]
-            .select(*by, F.col(fk.parent_column).alias(fk.column))
-            .where(F.col(fk.column).isNotNull())
-            .distinct()
-            .withColumn(marker, F.lit(True))
-        )
-        df = df.join(parents, on=[*by, fk.column], how="left")
-        flag = flag | (F.col(fk.column).isNotNull() & F.col(marker).isNull())
+        marker = f"__missing_{i}"
+        missing = missing_parents(df, fk.column, tables[fk.parent], fk.parent_column, by).select(
+            *by, fk.column, F.lit(True).alias(marker)
+        ).persist()
+        n = missing.count()
+        if n == 0:
+            missing.unpersist()
+            continue
+        side = F.broadcast(missing) if n <= BROADCAST_MISSING_ROWS else missing
+        df = df.join(side, on=[*by, fk.column], how="left")
+        flag = flag | F.col(marker).isNotNull()
     return df.withColumn("__fk_bad", flag)
 
 
@@ -99,6 +125,40 @@ def violation_counts(tables: dict[str, DataFrame], by: Sequence[str] = ()) -> Da
     return out
 
 
+def rule_evidence(tables: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """A cheap test of the load rules: ``by..., table_name, rule, evidence``.
+
+    Every batch with any violation gets a positive ``evidence`` for the rule
+    it breaks, and a clean batch gets none, so this decides whether an
+    extract may load.  Key, NULL and length counts are exact row counts;
+    foreign keys count child rows per missing value, so a row missing two
+    parents counts twice.  Each table is scanned once for the row rules and
+    once per key or foreign key for a shuffle of that one column, reduced
+    map-side.
+    """
+    parts = []
+    for spec in SOURCE_TABLES:
+        df = tables[spec.name]
+        keyed = df.groupBy(*by, spec.key).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(keyed.where(F.col(spec.key).isNull() | (F.col("n") > 1)).groupBy(*by).agg(
+            F.sum("n").alias("evidence")).select(*by, F.lit(spec.name).alias("table_name"),
+                                                 F.lit("primary_key").alias("rule"), "evidence"))
+        row_rules = df.groupBy(*by).agg(
+            F.count_if(rows_with_null(spec.required_columns)).alias("not_null"),
+            F.count_if(rows_over_limits(spec.limits)).alias("value_bounds"),
+        )
+        parts.append(row_rules.select(*by, F.lit(spec.name).alias("table_name"), F.inline(F.array(
+            F.struct(F.lit("not_null").alias("rule"), F.col("not_null").cast("bigint").alias("evidence")),
+            F.struct(F.lit("value_bounds").alias("rule"), F.col("value_bounds").cast("bigint").alias("evidence")),
+        ))))
+        for fk in spec.foreign_keys:
+            miss = missing_parents(df, fk.column, tables[fk.parent], fk.parent_column, by)
+            parts.append(miss.groupBy(*by).agg(F.sum("__rows").alias("evidence")).select(
+                *by, F.lit(spec.name).alias("table_name"), F.lit("foreign_key").alias("rule"), "evidence"))
+    out = _union(parts)
+    return out.where(F.col("evidence") > 0).withColumn("evidence", F.col("evidence").cast("bigint"))
+
+
 def quarantine(tables: dict[str, DataFrame], by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The failing rows of each table, with their columns and the rule they break.
 

@@ -28,7 +28,7 @@ from starloom.plans.star import (
     star_schema,
     upsert_star,
 )
-from starloom.plans.validation import violation_counts
+from starloom.plans.validation import rule_evidence
 from starloom.plans.warehouse import SUCCESS, Warehouse
 from starloom.session import warehouse_root
 from starloom.sources.extracts import earliest_extract, extract_times, one_extract, read_source, read_sources
@@ -71,7 +71,7 @@ def first_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     extract = {name: one_extract(df, run_ts) for name, df in sources.items()}
     schema = star_schema(FCT_ORDER)
     empty_fact = spark.createDataFrame([], T.StructType([T.StructField("order_detail_id", T.LongType())] + schema.fields))
-    if violation_counts(extract).where(F.col("violating_rows") > 0).limit(1).count():
+    if rule_evidence(extract).limit(1).count():
         return empty_fact.select(*FACT_OUTPUT)
     stg = {
         spec.name: upsert_staging(spark.createDataFrame([], spec.staging_schema()), extract[spec.name], spec, run_ts)
