@@ -30,7 +30,7 @@ _IN_S = "__in_source"
 
 
 def upsert(
-    target: DataFrame,
+    target: DataFrame | None,
     source: DataFrame,
     key: str,
     columns: Sequence[str],
@@ -51,9 +51,12 @@ def upsert(
     validation guarantees it for incoming rows.
 
     One full outer join on the key does the work, so both sides are
-    shuffled once on the key and no side is broadcast.
+    shuffled once on the key and no side is broadcast.  ``target=None``
+    stands for an empty table: every row is inserted and no join is planned.
     """
     run = ts_literal(run_ts)
+    if target is None:
+        return insert_all(source, columns, run, id_col, new_id)
     src_cols = [key] + [c for c in columns if c != key and (c in update or c in insert_only)]
     s = source.select(*[F.col(c) for c in src_cols], F.lit(True).alias(_IN_S))
     if new_id is not None:
@@ -86,6 +89,16 @@ def upsert(
     return joined.select(*out)
 
 
+def insert_all(source: DataFrame, columns: Sequence[str], run: Column, id_col: str | None = None,
+               new_id: Column | None = None) -> DataFrame:
+    """Every source row as a new row stamped ``run``: the upsert into an empty table."""
+    out: list[Column] = []
+    if id_col:
+        out.append((new_id if new_id is not None else F.lit(None).cast("string")).alias(id_col))
+    out += [F.col(c) for c in columns]
+    return source.select(*out, run.alias("created_at"), run.alias("updated_at"))
+
+
 def replay_upserts(
     extracts: DataFrame,
     key: str,

@@ -25,8 +25,8 @@ from starloom.spec import EXTRACT_TS, SOURCE_TABLES, TableSpec
 LOAD = "Load"
 
 
-def upsert_staging(target: DataFrame, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
-    """One extract's rows of a table upserted into its staging table.
+def upsert_staging(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
+    """One extract's rows of a table upserted into its staging table (``None``: empty).
 
     Source audit stamps are dropped; staging stamps its own.  New keys get the
     surrogate of their natural key.
@@ -78,14 +78,19 @@ def stg_table(extracts: DataFrame, spec: TableSpec) -> DataFrame:
     return table
 
 
-def staging_tables(wh: Warehouse, record: StageRecord | None) -> dict[str, DataFrame]:
-    """The six staging tables committed by ``record``, or empty tables."""
+def staging_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: bool = False) -> dict:
+    """The six staging tables committed by ``record``.
+
+    Before the first load there are none: empty tables are returned, or
+    ``None`` per table with ``empty_as_none`` so that an upsert plans a
+    plain insert.
+    """
     out = {}
     for spec in SOURCE_TABLES:
-        if record is None:
-            out[spec.name] = wh.empty(spec.staging_schema())
-        else:
+        if record is not None:
             out[spec.name] = wh.read("staging", record, spec.name, spec.staging_schema())
+        else:
+            out[spec.name] = None if empty_as_none else wh.empty(spec.staging_schema())
     return out
 
 
@@ -167,24 +172,26 @@ def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame]) -> StageRecord:
-    """Load one extract: validate, replace landing, upsert six staging tables.
+    """Load one extract: land it, validate it, upsert six staging tables.
 
-    Any violation fails the load before anything is written, and staging
-    keeps its previous tables.  On success, landing and staging are written
-    to a fresh attempt directory and the log row commits them together.
+    The extract is parsed once into typed landing tables in a fresh attempt
+    folder and validated from there.  Any violation fails the load: the
+    attempt is never committed, so landing and staging keep their previous
+    tables.  Otherwise the six staging tables are upserted and the log row
+    commits landing and staging together.
     """
     started = time.monotonic()
     previous = wh.last_success(LOAD, before=run_ts)
     names = [s.name for s in SOURCE_TABLES]
     attempt = wh.new_attempt()
-    counts = rule_evidence(extract).collect()
-    if counts:
-        detail = "; ".join(f"{r['table_name']}.{r['rule']}" for r in sorted(counts, key=lambda r: (r[0], r[1])))
+    landed = write_landing(wh, run_ts, attempt, extract)
+    evidence = rule_evidence(landed).collect()
+    if evidence:
+        detail = "; ".join(sorted(f"{r['table_name']}.{r['rule']}" for r in evidence))
         wh.commit(run_ts, LOAD, FAILED, 0.0, attempt, detail, unchanged_stats(previous, names))
         return wh.records()[(run_ts, LOAD)]
 
-    landed = write_landing(wh, run_ts, attempt, extract)
-    current = staging_tables(wh, previous)
+    current = staging_tables(wh, previous, empty_as_none=True)
     run_all([
         (lambda spec=spec: wh.write(upsert_staging(current[spec.name], landed[spec.name], spec, run_ts),
                                     "staging", run_ts, attempt, spec.name))

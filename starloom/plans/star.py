@@ -110,20 +110,23 @@ def fact_rows(
     dim_customer: DataFrame,
     dim_product: DataFrame,
     dim_date: DataFrame,
+    keep_line_key: bool = False,
 ) -> DataFrame:
     """Every staging line that joins its order, customer, product and date, as fact columns.
 
-    ``order_id`` of the fact is the line's staging id.  One product sits on
-    about a tenth of all lines; adaptive skew handling splits that key's
-    partition when the product dimension is too big to broadcast.
+    ``order_id`` of the fact is the line's staging id; ``keep_line_key``
+    adds the line's natural key in front.  One product sits on about a
+    tenth of all lines; adaptive skew handling splits that key's partition
+    when the product dimension is too big to broadcast.
     """
     lines = stg_order_detail.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
-        F.col("id").alias("line_id"), "order_id", "product_id", "quantity"
+        F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "order_detail_id"
     )
     orders = keyed_orders(stg_orders, dim_customer, dim_date)
     dp = dim_product.select(F.col("product_id").alias("product_key"), F.col("product_nk").alias("product_id"))
     joined = lines.join(orders, on="order_id", how="inner").join(dp, on="product_id", how="inner")
     return joined.select(
+        *(["order_detail_id"] if keep_line_key else []),
         F.col("line_id").alias("order_id"),
         F.col("product_key").alias("product_id"),
         F.col("customer_key").alias("customer_id"),
@@ -133,7 +136,7 @@ def fact_rows(
     )
 
 
-def upsert_star(target: DataFrame, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
+def upsert_star(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
     return upsert(
         target,
         rows,
@@ -145,14 +148,15 @@ def upsert_star(target: DataFrame, rows: DataFrame, spec: TableSpec, run_ts: dt.
     )
 
 
-def final_tables(wh: Warehouse, record: StageRecord | None) -> dict[str, DataFrame]:
-    """The three star tables committed by ``record``, or empty tables."""
+def final_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: bool = False) -> dict:
+    """The three star tables committed by ``record``; before the first build,
+    empty tables, or ``None`` per table with ``empty_as_none``."""
     out = {}
     for spec in STAR_TABLES:
-        if record is None:
-            out[spec.name] = wh.empty(star_schema(spec))
-        else:
+        if record is not None:
             out[spec.name] = wh.read("final", record, spec.name, star_schema(spec))
+        else:
+            out[spec.name] = None if empty_as_none else wh.empty(star_schema(spec))
     return out
 
 
@@ -183,7 +187,7 @@ def run_transform(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
                   unchanged_stats(previous, names))
         return wh.records()[(run_ts, TRANSFORM)]
 
-    current = final_tables(wh, previous)
+    current = final_tables(wh, previous, empty_as_none=True)
     path = wh.attempt_path("final", run_ts, attempt)
     dc = upsert_star(current["dim_customer"], dim_customer_rows(stg["customer"]), DIM_CUSTOMER, run_ts)
     dp = upsert_star(current["dim_product"],

@@ -143,7 +143,9 @@ class Warehouse:
             [(s["table_name"], s.get("rows"), s.get("inserted"), s.get("touched")) for s in (stats or [])],
         )
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        self._records = None
+        if self._records is not None and (run_ts, task) not in self._records:
+            self._records[(run_ts, task)] = StageRecord(run_ts, task, status, attempt, detail,
+                                                        [dict(zip(STAT_TYPE.names, s)) for s in row[7]])
 
     def history(self) -> DataFrame:
         """The run history: one row per stage run with its run time."""

@@ -73,18 +73,14 @@ def first_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     empty_fact = spark.createDataFrame([], T.StructType([T.StructField("order_detail_id", T.LongType())] + schema.fields))
     if rule_evidence(extract).limit(1).count():
         return empty_fact.select(*FACT_OUTPUT)
-    stg = {
-        spec.name: upsert_staging(spark.createDataFrame([], spec.staging_schema()), extract[spec.name], spec, run_ts)
-        for spec in SOURCE_TABLES
-    }
+    stg = {spec.name: upsert_staging(None, extract[spec.name], spec, run_ts) for spec in SOURCE_TABLES}
     if stg["customer"].where(rows_over_limits(DIM_CUSTOMER_LIMITS)).limit(1).count():
         return empty_fact.select(*FACT_OUTPUT)
     run = ts_literal(run_ts)
     dc = dim_customer_rows(stg["customer"])
     dp = dim_product_rows(stg["product"], stg["subcategory"], stg["category"])
-    rows = fact_rows(stg["order_detail"], stg["orders"], dc, dp, dim_date(spark))
-    fact = rows.select(*rows.columns, run.alias("created_at"), run.alias("updated_at"))
-    return fact_with_line_keys(fact, stg["order_detail"])
+    rows = fact_rows(stg["order_detail"], stg["orders"], dc, dp, dim_date(spark), keep_line_key=True)
+    return rows.select(*rows.columns, run.alias("created_at"), run.alias("updated_at"))
 
 
 # -- state after the refresh -----------------------------------------------------------

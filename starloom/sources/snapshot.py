@@ -49,10 +49,21 @@ def snapshot_extract(
 
 def _write_one(df: DataFrame, path: str) -> int:
     n = count_for_csv(df)
-    write_csv(df, path)
+    write_csv(spread(df), path)
     return n
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in at least as many partitions as the cluster has cores.
+
+    A CSV file with embedded newlines must be read by a single task, so the
+    snapshot is written as at least one file per core; input that already
+    has more partitions is written as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _outcome(job):
     try:
         return job(), None

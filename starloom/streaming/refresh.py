@@ -62,8 +62,7 @@ def apply_extract(wh: Warehouse, spec: TableSpec, rows: DataFrame, run_ts: dt.da
         wh.commit(run_ts, task, FAILED, 0.0, attempt, f"rejected: {bad['violations']} rows break load rules")
         return wh.records()[(run_ts, task)]
     previous = wh.last_success(task, before=run_ts)
-    current = wh.read("staging", previous, spec.name, spec.staging_schema()) if previous else wh.empty(
-        spec.staging_schema())
+    current = wh.read("staging", previous, spec.name, spec.staging_schema()) if previous else None
     wh.write(upsert_staging(current, rows, spec, run_ts), "staging", run_ts, attempt, spec.name)
     wh.commit(run_ts, task, SUCCESS, time.monotonic() - started, attempt)
     return wh.records()[(run_ts, task)]
