@@ -80,7 +80,8 @@ def dim_date(
     """The calendar dimension, optionally sorted by ``date_id`` for storage.
 
     The spine is unique by construction, so no distinct is needed.  Its size
-    is fixed by ``days`` (29,220 rows by default), so joins may broadcast it.
+    is fixed by ``days`` (29,220 rows by default), so joins may broadcast it,
+    and sorting it in a single task costs less than a range shuffle.
     """
     calendar = date_spine(spark, start, days).select(*calendar_columns(F.col("d")))
-    return calendar.orderBy("date_id") if sort else calendar
+    return calendar.coalesce(1).sortWithinPartitions("date_id") if sort else calendar

@@ -99,6 +99,21 @@ def landing_tables(wh: Warehouse, record: StageRecord) -> dict[str, DataFrame]:
     return {spec.name: wh.read("landing", record, spec.name, spec.landing_schema()) for spec in SOURCE_TABLES}
 
 
+def audit_metrics(run_ts: dt.datetime) -> list:
+    """Aggregates that count, while a table is written, its rows and the keys
+    the run at ``run_ts`` inserted or touched.
+
+    Run times only grow, so a key was inserted by this run exactly when its
+    ``created_at`` is the run time, and touched when only ``updated_at`` is.
+    """
+    run = ts_literal(run_ts)
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("created_at") == run).alias("inserted"),
+        F.count_if((F.col("updated_at") == run) & (F.col("created_at") != run)).alias("touched"),
+    ]
+
+
 def audit_stats(tables: dict[str, DataFrame], run_ts: dt.datetime) -> list[dict]:
     """Rows, keys inserted and keys touched by the run at ``run_ts``, per table.
 
@@ -192,14 +207,12 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
         return wh.records()[(run_ts, LOAD)]
 
     current = staging_tables(wh, previous, empty_as_none=True)
-    run_all([
+    metrics = run_all([
         (lambda spec=spec: wh.write(upsert_staging(current[spec.name], landed[spec.name], spec, run_ts),
-                                    "staging", run_ts, attempt, spec.name))
+                                    "staging", run_ts, attempt, spec.name, observe=audit_metrics(run_ts)))
         for spec in SOURCE_TABLES
     ])
-    written = {spec.name: wh.spark.read.schema(spec.staging_schema()).parquet(
-        f"{wh.attempt_path('staging', run_ts, attempt)}/{spec.name}") for spec in SOURCE_TABLES}
-    stats = audit_stats(written, run_ts)
+    stats = [{"table_name": spec.name, **m} for spec, m in zip(SOURCE_TABLES, metrics)]
     wh.commit(run_ts, LOAD, SUCCESS, time.monotonic() - started, attempt, None, stats)
     return wh.records()[(run_ts, LOAD)]
 

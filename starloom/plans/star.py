@@ -19,7 +19,7 @@ from starloom.functions.calendar import CALENDAR_END, CALENDAR_START
 from starloom.operators.checks import rows_over_limits
 from starloom.operators.upsert import upsert
 from starloom.plans.parallel import run_all
-from starloom.plans.staging import LOAD, audit_stats, staging_tables, unchanged_stats
+from starloom.plans.staging import LOAD, audit_metrics, staging_tables, unchanged_stats
 from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import DIM_CUSTOMER, DIM_CUSTOMER_LIMITS, DIM_PRODUCT, FCT_ORDER, STAR_TABLES, TableSpec
 
@@ -192,17 +192,15 @@ def run_transform(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
     dc = upsert_star(current["dim_customer"], dim_customer_rows(stg["customer"]), DIM_CUSTOMER, run_ts)
     dp = upsert_star(current["dim_product"],
                      dim_product_rows(stg["product"], stg["subcategory"], stg["category"]), DIM_PRODUCT, run_ts)
-    run_all([
-        lambda: wh.write(dc, "final", run_ts, attempt, "dim_customer"),
-        lambda: wh.write(dp, "final", run_ts, attempt, "dim_product"),
+    dims = run_all([
+        lambda: wh.write(dc, "final", run_ts, attempt, "dim_customer", observe=audit_metrics(run_ts)),
+        lambda: wh.write(dp, "final", run_ts, attempt, "dim_product", observe=audit_metrics(run_ts)),
     ])
     written_dc = wh.spark.read.schema(star_schema(DIM_CUSTOMER)).parquet(f"{path}/dim_customer")
     written_dp = wh.spark.read.schema(star_schema(DIM_PRODUCT)).parquet(f"{path}/dim_product")
     rows = fact_rows(stg["order_detail"], stg["orders"], written_dc, written_dp, wh.dim_date())
     fact = upsert_star(current["fct_order"], rows, FCT_ORDER, run_ts)
-    wh.write(fact, "final", run_ts, attempt, "fct_order")
-    written = {spec.name: wh.spark.read.schema(star_schema(spec)).parquet(f"{path}/{spec.name}")
-               for spec in STAR_TABLES}
-    stats = audit_stats(written, run_ts)
+    facts = wh.write(fact, "final", run_ts, attempt, "fct_order", observe=audit_metrics(run_ts))
+    stats = [{"table_name": name, **m} for name, m in zip(names, [*dims, facts])]
     wh.commit(run_ts, TRANSFORM, SUCCESS, time.monotonic() - started, attempt, None, stats)
     return wh.records()[(run_ts, TRANSFORM)]

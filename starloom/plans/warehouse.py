@@ -19,7 +19,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,10 +168,17 @@ class Warehouse:
         return best
 
     # -- tables ----------------------------------------------------------------
-    def write(self, df: DataFrame, layer: str, run_ts: dt.datetime | None, attempt: str, table: str) -> str:
+    def write(self, df: DataFrame, layer: str, run_ts: dt.datetime | None, attempt: str, table: str,
+              observe: list | None = None) -> dict:
+        """Write one table of an attempt; returns the ``observe`` aggregates, computed
+        while writing so that no second pass over the rows is needed."""
         path = f"{self.attempt_path(layer, run_ts, attempt)}/{table}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        if not observe:
+            df.write.mode("errorifexists").parquet(path)
+            return {}
+        obs = Observation(f"{layer}-{table}-{attempt}")
+        df.observe(obs, *observe).write.mode("errorifexists").parquet(path)
+        return dict(obs.get)
 
     def read(self, layer: str, record: StageRecord, table: str, schema: T.StructType) -> DataFrame:
         path = f"{self.attempt_path(layer, record.run_ts, record.attempt)}/{table}"

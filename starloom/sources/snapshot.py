@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans.parallel import run_all
-from starloom.sources.csv import count_for_csv, read_csv, write_csv
+from starloom.sources.csv import NULL_MARKER, CsvValueError, holds_marker, read_csv, write_csv
 from starloom.sources.extracts import one_extract
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, SOURCES
 
@@ -48,9 +49,19 @@ def snapshot_extract(
 
 
 def _write_one(df: DataFrame, path: str) -> int:
-    n = count_for_csv(df)
-    write_csv(spread(df), path)
-    return n
+    """Write one table and return its row count, both in a single pass.
+
+    The count and the check that no text equals the NULL marker are
+    observed while writing; a dataset that fails the check is written but
+    reported as failed, so its folder is never used.
+    """
+    obs = Observation(f"snapshot-{path}")
+    observed = spread(df).observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(holds_marker(df)).alias("bad"))
+    write_csv(observed, path)
+    result = obs.get
+    if result["bad"]:
+        raise CsvValueError(f"{result['bad']} rows hold the text {NULL_MARKER!r}, which would read back as NULL")
+    return int(result["rows"])
 
 
 def spread(df: DataFrame) -> DataFrame:
