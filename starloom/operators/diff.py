@@ -1,73 +1,95 @@
-"""Comparison of consecutive extracts of one table.
-
-Each extract is compared with the one before it.  Rows are reduced to one
-per (extract, key) first, which also marks keys that repeat inside an
-extract; then the earlier extract is shifted onto the later one's time and a
-single full outer join on (time, key) pairs every key with its previous
-version.  Per extract and key there is at most one row on each side, so the
-join has no hot key.
+"""Comparison of consecutive extracts, for many tables in one pass.
+
+Every table is first brought to one long shape: ``table_name, extract_ts,
+key_value`` (the key as text) and ``vals``, the tracked columns as an array of
+text.  Each type has one canonical text form (plain digits, two-place
+decimals, ISO dates), so two values are equal exactly when their texts are.
+Rows are reduced to one per (table, extract, key), which also marks keys
+repeated inside an extract; the earlier extract is then shifted onto the
+later one's time and a single full outer join pairs every key with its
+previous version.  Per table, extract and key there is at most one row on
+each side, so no key is hot, and all tables share the same two shuffles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.change import any_changed
+from starloom.functions.keys import key_text
 
 TS = "extract_ts"
+GROUP = ["table_name", TS, "key_value"]
 
 
-def extract_sequence(df: DataFrame) -> DataFrame:
-    """Each extract time with the previous and next one: ``extract_ts, prev_ts, next_ts``.
+def as_text(column: str) -> Column:
+    """A value in its canonical text form."""
+    return F.col(column).cast("string")
 
-    The frame has one row per extract, so ordering it in one partition is cheap.
+
+def long_rows(df: DataFrame, table: str, key: str, tracked: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """One table in the long shape, keeping ``extra`` columns (such as audit stamps) as they are."""
+    return df.where(F.col(key).isNotNull()).select(
+        F.lit(table).alias("table_name"),
+        TS,
+        key_text(key).alias("key_value"),
+        F.array(*[as_text(c) for c in tracked]).alias("vals"),
+        *[F.col(c) for c in extra],
+    )
+
+
+def extract_sequence(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each extract time with the previous and next one, per ``by`` group.
+
+    One row per group and extract, so ordering a group in one task is cheap.
     """
-    times = df.select(TS).where(F.col(TS).isNotNull()).distinct()
-    w = Window.partitionBy(F.lit(0)).orderBy(TS)
-    return times.select(TS, F.lag(TS).over(w).alias("prev_ts"), F.lead(TS).over(w).alias("next_ts"))
-
-
-def versions(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per extract and non-NULL key: ``extract_ts, key, n, v`` with ``v`` the
-    values (a struct of ``columns``) and ``n`` the number of rows holding the key."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(TS, key)
-        .agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*[F.col(c) for c in columns])).alias("v"))
+    times = df.select(*by, TS).where(F.col(TS).isNotNull()).distinct()
+    w = Window.partitionBy(*(by or [F.lit(0)])).orderBy(TS)
+    return times.select(*by, TS, F.lag(TS).over(w).alias("prev_ts"), F.lead(TS).over(w).alias("next_ts"))
+
+
+def versions(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per table, extract and key: ``n`` rows hold it, ``v`` is one of them."""
+    return rows.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first(F.struct("vals", *[F.col(c) for c in extra])).alias("v"),
     )
 
 
-def paired_versions(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Every key of every extract after the first, next to its version in the previous extract.
+def paired_versions(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Every key of every extract after a table's first, next to its previous version.
 
-    Returns ``extract_ts, key, cur_n, cur, prev_n, prev``; a side is NULL when the
-    key is missing from that extract.
+    Returns ``table_name, extract_ts, key_value, cur_n, cur, prev_n, prev``; a
+    side is NULL when the key is missing from that extract.
     """
-    seq = extract_sequence(df)
-    ver = versions(df, key, columns)
-    cur = ver.join(seq.where(F.col("prev_ts").isNotNull()).select(TS), on=TS, how="left_semi").select(
-        TS, key, F.col("n").alias("cur_n"), F.col("v").alias("cur")
+    seq = extract_sequence(rows, ["table_name"])
+    ver = versions(rows, extra)
+    later = seq.where(F.col("prev_ts").isNotNull()).select("table_name", TS)
+    cur = ver.join(F.broadcast(later), on=["table_name", TS], how="left_semi").select(
+        *GROUP, F.col("n").alias("cur_n"), F.col("v").alias("cur")
     )
-    prev = (
-        ver.join(seq.where(F.col("next_ts").isNotNull()).select(F.col(TS).alias("__t"), "next_ts"),
-                 ver[TS] == F.col("__t"), "inner")
-        .select(F.col("next_ts").alias(TS), key, F.col("n").alias("prev_n"), F.col("v").alias("prev"))
+    shift = seq.where(F.col("next_ts").isNotNull()).select("table_name", TS, "next_ts")
+    prev = ver.join(F.broadcast(shift), on=["table_name", TS], how="inner").select(
+        "table_name", F.col("next_ts").alias(TS), "key_value", F.col("n").alias("prev_n"), F.col("v").alias("prev")
     )
-    return cur.join(prev, on=[TS, key], how="full_outer")
+    return cur.join(prev, on=GROUP, how="full_outer")
+
+
+def _any_pair(a: Column, b: Column, test) -> Column:
+    return F.exists(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: test(p["a"], p["b"]))
 
 
-def classify(pairs: DataFrame, tracked: Sequence[str]) -> DataFrame:
+def classify(pairs: DataFrame) -> DataFrame:
     """Adds ``change``: inserted, deleted, changed, null_only, unchanged, or NULL for a
     key repeated on either side (left out of the comparison)."""
     in_cur = F.col("cur_n").isNotNull()
     in_prev = F.col("prev_n").isNotNull()
-    repeated = F.coalesce(F.col("cur_n"), F.lit(1)) > 1
-    repeated = repeated | (F.coalesce(F.col("prev_n"), F.lit(1)) > 1)
-    changed = any_changed([(F.col(f"prev.{c}"), F.col(f"cur.{c}")) for c in tracked])
-    differs = any_changed([(F.col(f"prev.{c}"), F.col(f"cur.{c}")) for c in tracked], null_safe=True)
+    repeated = (F.coalesce(F.col("cur_n"), F.lit(1)) > 1) | (F.coalesce(F.col("prev_n"), F.lit(1)) > 1)
+    prev_v, cur_v = F.col("prev.vals"), F.col("cur.vals")
+    changed = _any_pair(prev_v, cur_v, lambda a, b: a.isNotNull() & b.isNotNull() & (a != b))
+    differs = _any_pair(prev_v, cur_v, lambda a, b: ~a.eqNullSafe(b))
     change = (
         F.when(repeated, F.lit(None).cast("string"))
         .when(in_cur & ~in_prev, "inserted")

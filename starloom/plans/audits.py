@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import key_text, surrogate_key
-from starloom.operators.diff import TS, classify, extract_sequence, paired_versions, versions
+from starloom.operators.diff import TS, classify, extract_sequence, long_rows, paired_versions, versions
 from starloom.plans import validation as V
 from starloom.plans.star import product_hierarchy_rows
 from starloom.session import checkpoint_dir
@@ -57,15 +57,25 @@ def check_value_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 def violation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violating rows per extract, table and rule, and whether each extract may load.
 
-    The failing rows themselves are kept as a quarantine, one Parquet table
-    per source table with the rule each row breaks, under
-    ``<checkpoint folder>/quarantine-<id>/``.
+    The failing rows themselves are kept first as a quarantine, one Parquet
+    table per source table with the rule each row breaks, under
+    ``<checkpoint folder>/quarantine-<id>/``; the six tables are written as
+    concurrent jobs.  The report then only counts the quarantined rows, so
+    the rules are evaluated once.
     """
+    from starloom.plans.parallel import run_all
+
     tables = read_sources(spark, source_dir)
     root = f"{checkpoint_dir(spark)}/quarantine-{_run_id()}"
-    for name, rows in V.quarantine(tables, BY).items():
-        rows.write.mode("errorifexists").parquet(f"{root}/{name}")
-    return V.violation_report(tables)
+    bad = V.quarantine(tables, BY)
+    run_all([(lambda name=name: bad[name].write.mode("errorifexists").parquet(f"{root}/{name}")) for name in bad])
+    kept = {name: spark.read.parquet(f"{root}/{name}") for name in bad}
+    counts = _union([
+        kept[s.name].groupBy(TS, "rule").agg(F.count(F.lit(1)).alias("violating_rows")).withColumn(
+            "table_name", F.lit(s.name))
+        for s in SOURCE_TABLES
+    ])
+    return V.violation_report(tables, counts)
 
 
 def _run_id() -> str:
@@ -89,96 +99,92 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- changes between extracts ----------------------------------------------------------
-def _classified(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:
-    df = read_source(spark, source_dir, spec)
-    tracked = tracked_columns(spec)
-    return classify(paired_versions(df, spec.key, tracked), tracked)
+def _long(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """All six source tables in the long comparison shape, one union."""
+    return _union([
+        long_rows(read_source(spark, source_dir, spec), spec.source_name, spec.key, tracked_columns(spec), extra)
+        for spec in SOURCE_TABLES
+    ])
+
+
+def _classified(spark: SparkSession, source_dir: str) -> DataFrame:
+    return classify(paired_versions(_long(spark, source_dir)))
 
 
 def changed_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys inserted, deleted, changed or changed only to or from NULL, per extract."""
-    parts = []
-    for spec in SOURCE_TABLES:
-        c = _classified(spark, source_dir, spec).where(F.col("change").isin("inserted", "deleted", "changed", "null_only"))
-        parts.append(c.select(F.lit(spec.source_name).alias("table_name"), TS, key_text(spec.key).alias("key_value"),
-                              "change"))
-    return _union(parts)
+    """Keys inserted, deleted, changed or changed only to or from NULL, per table and extract."""
+    c = _classified(spark, source_dir).where(F.col("change").isin("inserted", "deleted", "changed", "null_only"))
+    return c.select("table_name", TS, "key_value", "change")
 
 
 def extract_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, keys, repeated keys and each kind of change per table and extract."""
-    parts = []
-    for spec in SOURCE_TABLES:
-        df = read_source(spark, source_dir, spec)
-        ver = versions(df, spec.key, [spec.key])
-        sizes = df.groupBy(TS).agg(F.count(F.lit(1)).alias("row_count"))
-        keys = ver.groupBy(TS).agg(
-            F.count(F.lit(1)).alias("keys"), F.count_if(F.col("n") > 1).alias("repeated_keys")
-        )
-        kinds = _classified(spark, source_dir, spec).groupBy(TS).agg(
-            *[F.count_if(F.col("change") == k).alias(k) for k in ("inserted", "deleted", "changed", "null_only",
-                                                                   "unchanged")]
-        )
-        seq = extract_sequence(df).select(TS, "prev_ts")
-        joined = sizes.join(keys, on=TS, how="left").join(kinds, on=TS, how="left").join(seq, on=TS, how="left")
-        is_first = F.col("prev_ts").isNull()
-        counts = {k: F.coalesce(F.col(k), F.lit(0)) for k in ("inserted", "deleted", "changed", "null_only",
-                                                               "unchanged")}
-        parts.append(joined.select(
-            F.lit(spec.source_name).alias("table_name"),
-            TS,
-            F.col("row_count").cast("bigint"),
-            F.coalesce(F.col("keys"), F.lit(0)).cast("bigint").alias("keys"),
-            F.coalesce(F.col("repeated_keys"), F.lit(0)).cast("bigint").alias("repeated_keys"),
-            F.when(is_first, F.coalesce(F.col("keys"), F.lit(0))).otherwise(counts["inserted"]).cast("bigint")
-            .alias("inserted"),
-            *[F.when(is_first, 0).otherwise(counts[k]).cast("bigint").alias(k)
-              for k in ("deleted", "changed", "null_only", "unchanged")],
-        ))
-    return _union(parts)
+    kinds_list = ("inserted", "deleted", "changed", "null_only", "unchanged")
+    sizes = _union([
+        read_source(spark, source_dir, spec).groupBy(TS).agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("table_name", F.lit(spec.source_name))
+        for spec in SOURCE_TABLES
+    ])
+    rows = _long(spark, source_dir)
+    keys = versions(rows).groupBy("table_name", TS).agg(
+        F.count(F.lit(1)).alias("keys"), F.count_if(F.col("n") > 1).alias("repeated_keys")
+    )
+    kinds = classify(paired_versions(rows)).groupBy("table_name", TS).agg(
+        *[F.count_if(F.col("change") == k).alias(k) for k in kinds_list]
+    )
+    seq = extract_sequence(rows, ["table_name"]).select("table_name", TS, "prev_ts")
+    joined = (sizes.join(keys, on=["table_name", TS], how="left")
+              .join(kinds, on=["table_name", TS], how="left")
+              .join(seq, on=["table_name", TS], how="left"))
+    is_first = F.col("prev_ts").isNull()
+    n_keys = F.coalesce(F.col("keys"), F.lit(0))
+    return joined.select(
+        "table_name",
+        TS,
+        F.col("row_count").cast("bigint"),
+        n_keys.cast("bigint").alias("keys"),
+        F.coalesce(F.col("repeated_keys"), F.lit(0)).cast("bigint").alias("repeated_keys"),
+        F.when(is_first, n_keys).otherwise(F.coalesce(F.col("inserted"), F.lit(0))).cast("bigint").alias("inserted"),
+        *[F.when(is_first, 0).otherwise(F.coalesce(F.col(k), F.lit(0))).cast("bigint").alias(k)
+          for k in kinds_list[1:]],
+    )
 
 
 def timestamp_only_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys whose source ``updated_at`` moved while every other column stayed equal."""
-    parts = []
-    for spec in SOURCE_TABLES:
-        df = read_source(spark, source_dir, spec)
-        cols = tracked_columns(spec) + list(AUDIT)
-        p = paired_versions(df, spec.key, cols).where((F.col("cur_n") == 1) & (F.col("prev_n") == 1))
-        same = F.lit(True)
-        for c in tracked_columns(spec) + ["created_at"]:
-            same = same & F.col(f"prev.{c}").eqNullSafe(F.col(f"cur.{c}"))
-        moved = ~F.col("prev.updated_at").eqNullSafe(F.col("cur.updated_at"))
-        parts.append(p.where(same & moved).select(
-            F.lit(spec.source_name).alias("table_name"),
-            key_text(spec.key).alias("key_value"),
-            TS,
-            F.col("prev.updated_at").alias("previous_updated_at"),
-            F.col("cur.updated_at").alias("updated_at"),
-        ))
-    return _union(parts)
+    p = paired_versions(_long(spark, source_dir, AUDIT), AUDIT).where((F.col("cur_n") == 1) & (F.col("prev_n") == 1))
+    same = F.forall(F.arrays_zip(F.col("prev.vals").alias("a"), F.col("cur.vals").alias("b")),
+                    lambda x: x["a"].eqNullSafe(x["b"]))
+    same = same & F.col("prev.created_at").eqNullSafe(F.col("cur.created_at"))
+    moved = ~F.col("prev.updated_at").eqNullSafe(F.col("cur.updated_at"))
+    return p.where(same & moved).select(
+        "table_name", "key_value", TS,
+        F.col("prev.updated_at").alias("previous_updated_at"),
+        F.col("cur.updated_at").alias("updated_at"),
+    )
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys that first appear in an extract although created before the previous extract."""
-    parts = []
-    for spec in SOURCE_TABLES:
-        df = read_source(spark, source_dir, spec).where(F.col(spec.key).isNotNull())
-        seq = extract_sequence(df)
-        first = df.groupBy(spec.key).agg(
-            F.min_by(F.struct(F.col(TS), F.col("created_at")), F.struct(F.col(TS), F.col("created_at"))).alias("f")
-        ).select(spec.key, F.col(f"f.{TS}").alias(TS), F.col("f.created_at").alias("created_at"))
-        joined = first.join(F.broadcast(seq), on=TS, how="inner")
-        late = joined.where(F.col("prev_ts").isNotNull() & (F.col("created_at") < F.col("prev_ts")))
-        parts.append(late.select(
-            F.lit(spec.source_name).alias("table_name"),
-            key_text(spec.key).alias("key_value"),
-            F.col(TS).alias("first_extract_ts"),
-            "created_at",
-            (F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col(TS)) / F.lit(3_600_000_000.0))
-            .alias("lateness_hours"),
-        ))
-    return _union(parts)
+    rows = _union([
+        read_source(spark, source_dir, spec).where(F.col(spec.key).isNotNull()).select(
+            F.lit(spec.source_name).alias("table_name"), key_text(spec.key).alias("key_value"), TS, "created_at")
+        for spec in SOURCE_TABLES
+    ])
+    seq = extract_sequence(rows, ["table_name"])
+    first = rows.groupBy("table_name", "key_value").agg(
+        F.min_by(F.struct(F.col(TS), F.col("created_at")), F.struct(F.col(TS), F.col("created_at"))).alias("f")
+    ).select("table_name", "key_value", F.col(f"f.{TS}").alias(TS), F.col("f.created_at").alias("created_at"))
+    joined = first.join(F.broadcast(seq), on=["table_name", TS], how="inner")
+    late = joined.where(F.col("prev_ts").isNotNull() & (F.col("created_at") < F.col("prev_ts")))
+    return late.select(
+        "table_name",
+        "key_value",
+        F.col(TS).alias("first_extract_ts"),
+        "created_at",
+        (F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col(TS)) / F.lit(3_600_000_000.0))
+        .alias("lateness_hours"),
+    )
 
 
 # -- profiles ----------------------------------------------------------------------------
@@ -196,14 +202,15 @@ def _as_text(column: str, dtype) -> F.Column:
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs, distinct values, extremes and longest text of every column, per extract.
 
-    Extremes come from one wide aggregate in each column's own type, so
-    numbers and times compare by value and text by code point.  Distinct
-    counts are exact: values are unpivoted to (column, value) and
-    deduplicated, partially on the map side.
+    Extremes come from one wide aggregate per table in each column's own
+    type, so numbers and times compare by value and text by code point.
+    Distinct counts are exact: every value of every table is unpivoted to
+    ``(table, extract, column, value as text)`` and all tables share one
+    distinct aggregation, reduced map-side.
     """
     from pyspark.sql import types as T
 
-    parts = []
+    wide_parts, value_parts = [], []
     for spec in SOURCE_TABLES:
         df = read_source(spark, source_dir, spec)
         fields = df.schema.fields
@@ -214,7 +221,7 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
             *[F.max(f.name).alias(f"hi__{f.name}") for f in fields],
             *[F.max(F.length(f.name)).alias(f"len__{f.name}") for f in fields if isinstance(f.dataType, T.StringType)],
         )
-        long = wide.select(TS, "__rows", F.inline(F.array(*[
+        wide_parts.append(wide.select(TS, "__rows", F.lit(spec.source_name).alias("table_name"), F.inline(F.array(*[
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.col(f"n__{f.name}").cast("bigint").alias("null_count"),
@@ -224,27 +231,26 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                 .alias("max_length"),
             )
             for f in fields
-        ])))
-        values = df.select(TS, F.inline(F.array(*[
+        ]))))
+        value_parts.append(df.select(F.lit(spec.source_name).alias("table_name"), TS, F.inline(F.array(*[
             F.struct(F.lit(f.name).alias("column_name"), _as_text(f.name, f.dataType).alias("value"))
             for f in fields
-        ])))
-        distinct = values.where(F.col("value").isNotNull()).groupBy(TS, "column_name").agg(
-            F.count_distinct("value").alias("distinct_count")
-        )
-        prof = long.join(distinct, on=[TS, "column_name"], how="left")
-        parts.append(prof.select(
-            F.lit(spec.source_name).alias("table_name"),
-            TS,
-            "column_name",
-            F.col("__rows").cast("bigint").alias("row_count"),
-            "null_count",
-            F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
-            "min_value",
-            "max_value",
-            "max_length",
-        ))
-    return _union(parts)
+        ]))))
+    distinct = _union(value_parts).where(F.col("value").isNotNull()).groupBy("table_name", TS, "column_name").agg(
+        F.count_distinct("value").alias("distinct_count")
+    )
+    prof = _union(wide_parts).join(distinct, on=["table_name", TS, "column_name"], how="left")
+    return prof.select(
+        "table_name",
+        TS,
+        "column_name",
+        F.col("__rows").cast("bigint").alias("row_count"),
+        "null_count",
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
+        "min_value",
+        "max_value",
+        "max_length",
+    )
 
 
 def status_variants(spark: SparkSession, source_dir: str) -> DataFrame:

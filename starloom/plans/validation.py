@@ -227,10 +227,15 @@ def value_bounds_report(tables: dict[str, DataFrame], by: Sequence[str] = ("extr
     return out.select("table_name", *by, "key_value", "column_name", "rule", "max_length", "length")
 
 
-def violation_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per extract, table and rule: violating rows, and whether the whole extract may load."""
+def violation_report(tables: dict[str, DataFrame], counts: DataFrame | None = None) -> DataFrame:
+    """Per extract, table and rule: violating rows, and whether the whole extract may load.
+
+    ``counts`` (``extract_ts, table_name, rule, violating_rows``, non-zero
+    only) may come from an existing quarantine; otherwise it is computed.
+    """
     by = ("extract_ts",)
-    counts = violation_counts(tables, by)
+    if counts is None:
+        counts = violation_counts(tables, by)
     frame = None
     for df in tables.values():
         t = df.select("extract_ts").distinct()
