@@ -138,3 +138,68 @@ def approx_quantity_quantiles(spark: SparkSession, source_dir: str, accuracy: in
     )
     return q.select("category_name", F.col("q")[0].cast("double").alias("p50"),
                     F.col("q")[1].cast("double").alias("p90"))
+
+
+# -- reference SQL (DuckDB, over the star tables fct_order, dim_date, dim_product and
+# dim_customer registered as views) --------------------------------------------------------
+
+_STAR_LINES = """
+WITH lines AS (
+  SELECT f.*, d.date_actual, d.year_actual, d.month_actual, d.quarter_actual, d.week_of_year_iso,
+         d.first_day_of_week, d.weekend_indr, p.product_nk, p.name AS product_name, p.category_name
+  FROM fct_order f JOIN dim_date d ON d.date_id = f.date_id JOIN dim_product p ON p.product_id = f.product_id
+)
+"""
+
+QUANTITY_BY_MONTH_CATEGORY_SQL = _STAR_LINES + """
+SELECT year_actual AS year, month_actual AS month, category_name, COUNT(*) AS lines,
+       CAST(SUM(quantity) AS BIGINT) AS quantity
+FROM lines GROUP BY ALL
+"""
+
+WEEKEND_WEEKDAY_QUANTITY_SQL = _STAR_LINES + """
+SELECT *, quantity / SUM(quantity) OVER (PARTITION BY category_name) AS share FROM (
+  SELECT category_name, weekend_indr, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS quantity
+  FROM lines GROUP BY category_name, weekend_indr)
+"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = _STAR_LINES + """
+SELECT category_name, CAST(rank AS INTEGER) AS rank, product_nk, product_name, quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_name ORDER BY quantity DESC, product_nk) AS rank
+  FROM (SELECT category_name, product_nk, product_name, CAST(SUM(quantity) AS BIGINT) AS quantity
+        FROM lines GROUP BY category_name, product_nk, product_name)
+) WHERE rank <= 10
+"""
+
+CUSTOMER_ACTIVITY_SQL = _STAR_LINES + """
+SELECT c.customer_nk, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS quantity, MIN(date_actual) AS first_date,
+       MAX(date_actual) AS last_date, COUNT(DISTINCT date_actual) AS active_days
+FROM lines l JOIN dim_customer c ON c.customer_id = l.customer_id GROUP BY c.customer_nk
+"""
+
+STATUS_MIX_BY_MONTH_SQL = _STAR_LINES + """
+SELECT year_actual AS year, month_actual AS month, status, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS quantity
+FROM lines GROUP BY ALL
+"""
+
+ISO_WEEK_QUANTITY_SQL = _STAR_LINES + """
+SELECT week_of_year_iso, first_day_of_week, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS quantity
+FROM lines GROUP BY ALL
+"""
+
+QUARTERLY_CATEGORY_GROWTH_SQL = _STAR_LINES + """,
+q AS (SELECT category_name, year_actual AS year, quarter_actual AS quarter, CAST(SUM(quantity) AS BIGINT) AS quantity
+      FROM lines GROUP BY ALL)
+SELECT a.category_name, a.year, a.quarter, a.quantity, CAST(COALESCE(b.quantity, 0) AS BIGINT) AS previous_quantity,
+       CASE WHEN COALESCE(b.quantity, 0) = 0 THEN NULL
+            ELSE (a.quantity - b.quantity) / CAST(b.quantity AS DOUBLE) END AS growth
+FROM q a LEFT JOIN q b ON b.category_name = a.category_name AND b.year * 4 + b.quarter = a.year * 4 + a.quarter - 1
+"""
+
+FIRST_ORDER_COHORTS_SQL = _STAR_LINES + """,
+m AS (SELECT DISTINCT customer_id, date_trunc('month', date_actual) AS month FROM lines),
+c AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY customer_id)
+SELECT strftime(c.cohort, '%Y-%m') AS cohort_month,
+       CAST(date_diff('month', c.cohort, m.month) AS INTEGER) AS months_since, COUNT(*) AS customers
+FROM m JOIN c USING (customer_id) GROUP BY ALL
+"""
