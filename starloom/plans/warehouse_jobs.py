@@ -324,3 +324,47 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     by_id = unique_violations(fact, ["order_id"], "order_id", "order_id")
     by_tuple = unique_violations(fact, tuple_cols, "order_id", "business_tuple")
     return by_id.unionByName(by_tuple)
+
+
+def staging_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract and staging table, what loading every extract in order would do,
+    computed in one pass without writing anything.
+
+    Extracts that break a load rule are found for all extracts at once; each
+    staging table is then rebuilt from the accepted extracts by a single
+    replay partitioned by key, and the per-extract inserts and touches come
+    from the same pass.  The result equals the load statistics of the hourly
+    refresh, so it previews a backfill or audits a warehouse.
+    """
+    from pyspark.sql import Window
+
+    from starloom.plans.staging import replay_staging
+
+    sources = read_sources(spark, source_dir)
+    times = None
+    for df in sources.values():
+        t = df.select("extract_ts").where(F.col("extract_ts").isNotNull()).distinct()
+        times = t if times is None else times.union(t)
+    times = times.distinct()
+    rejected = rule_evidence(sources, ("extract_ts",)).select("extract_ts").distinct()
+    accepted = times.join(rejected, on="extract_ts", how="left_anti")
+    parts = []
+    for spec in SOURCE_TABLES:
+        rows = sources[spec.name].join(accepted, on="extract_ts", how="left_semi")
+        _, per_extract = replay_staging(rows, spec)
+        frame = times.join(accepted.withColumn("loaded", F.lit(True)), on="extract_ts", how="left")
+        stats = frame.join(per_extract, on="extract_ts", how="left").select(
+            "extract_ts",
+            F.lit(spec.name).alias("table_name"),
+            F.coalesce(F.col("loaded"), F.lit(False)).alias("loaded"),
+            F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint").alias("inserted"),
+            F.coalesce(F.col("touched"), F.lit(0)).cast("bigint").alias("touched"),
+        )
+        parts.append(stats)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    running = Window.partitionBy("table_name").orderBy("extract_ts").rowsBetween(Window.unboundedPreceding, 0)
+    return out.withColumn("staging_rows", F.sum("inserted").over(running).cast("bigint")).select(
+        "extract_ts", "table_name", "loaded", "staging_rows", "inserted", "touched"
+    )

@@ -79,3 +79,9 @@ def test_fact_laws(spark, refreshed):
     stg = wj.current_staging(wj.refreshed(spark, folder))["order_detail"]
     joined = fact.join(stg.selectExpr("order_detail_id", "id AS line_id"), "order_detail_id")
     assert joined.where("order_id <> line_id").count() == 0
+
+
+def test_one_pass_backfill_equals_the_hourly_loads(spark, refreshed):
+    folder, (_, _, load_stats, _) = refreshed
+    cols = ["extract_ts", "table_name", "loaded", "staging_rows", "inserted", "touched"]
+    assert _rows(wj.staging_backfill(spark, folder), cols) == Counter(load_stats)
