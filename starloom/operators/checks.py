@@ -50,6 +50,42 @@ def rows_with_null(columns: Sequence[str]) -> Column:
     return result
 
 
+# Missing parent values are broadcast to the child rows only below this many rows;
+# a larger set is joined with a shuffle instead.
+BROADCAST_MISSING_ROWS = 200_000
+
+
+def missing_parent_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+                          by: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-NULL values of ``column`` with no parent in their batch, with the
+    number of child rows holding each (``__rows``).
+
+    The child is reduced to its distinct values with counts before the
+    shuffle, so a value held by a third of all rows costs one row per map
+    task, and the anti join only sees distinct values on both sides.
+    """
+    values = child.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count(F.lit(1)).alias("__rows"))
+    parents = parent.select(*by, F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    return values.join(parents, on=[*by, column], how="left_anti")
+
+
+def attach_missing(child: DataFrame, column: str, missing: DataFrame, marker: str, by: Sequence[str] = ()):
+    """``child`` with a boolean ``marker`` column joined from ``missing`` values.
+
+    ``missing`` is counted first.  None (the usual case) needs no join; a
+    set below :data:`BROADCAST_MISSING_ROWS` is broadcast, so the child rows
+    are never shuffled; a larger set is joined with a shuffle.  Returns the
+    frame and whether any value is missing.
+    """
+    missing = missing.select(*by, column, F.lit(True).alias(marker)).persist()
+    n = missing.count()
+    if n == 0:
+        missing.unpersist()
+        return child.withColumn(marker, F.lit(None).cast("boolean")), False
+    side = F.broadcast(missing) if n <= BROADCAST_MISSING_ROWS else missing
+    return child.join(side, on=[*by, column], how="left"), True
+
+
 def foreign_key_violations(
     child: DataFrame,
     column: str,
@@ -61,12 +97,13 @@ def foreign_key_violations(
     """Child rows whose non-NULL ``column`` has no parent in the same batch.
 
     Returns ``by..., child_key, missing_value`` as text, one row per child
-    row.  A left anti join on the batch columns and the foreign key does the
-    work; parent keys are deduplicated first.  Adaptive execution splits a
-    hot child key (one product on a tenth of all lines) across tasks.
+    row.  The missing values are found on distinct values first
+    (:func:`missing_parent_values`) and then joined back to the child rows
+    (:func:`attach_missing`), so a hot key is never shuffled row by row.
     """
-    parents = parent.select(*by, F.col(parent_column).alias(column)).distinct()
-    orphans = child.where(F.col(column).isNotNull()).join(parents, on=[*by, column], how="left_anti")
+    missing = missing_parent_values(child, column, parent, parent_column, by)
+    flagged, any_missing = attach_missing(child, column, missing, "__orphan", by)
+    orphans = flagged.where(F.col("__orphan").isNotNull()) if any_missing else flagged.limit(0)
     return orphans.select(*by, key_text(child_key).alias("child_key"), key_text(column).alias("missing_value"))
 
 

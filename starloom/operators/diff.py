@@ -67,11 +67,11 @@ def paired_versions(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     seq = extract_sequence(rows, ["table_name"])
     ver = versions(rows, extra)
     later = seq.where(F.col("prev_ts").isNotNull()).select("table_name", TS)
-    cur = ver.join(F.broadcast(later), on=["table_name", TS], how="left_semi").select(
+    cur = ver.join(later, on=["table_name", TS], how="left_semi").select(
         *GROUP, F.col("n").alias("cur_n"), F.col("v").alias("cur")
     )
     shift = seq.where(F.col("next_ts").isNotNull()).select("table_name", TS, "next_ts")
-    prev = ver.join(F.broadcast(shift), on=["table_name", TS], how="inner").select(
+    prev = ver.join(shift, on=["table_name", TS], how="inner").select(
         "table_name", F.col("next_ts").alias(TS), "key_value", F.col("n").alias("prev_n"), F.col("v").alias("prev")
     )
     return cur.join(prev, on=GROUP, how="full_outer")

@@ -175,7 +175,7 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     first = rows.groupBy("table_name", "key_value").agg(
         F.min_by(F.struct(F.col(TS), F.col("created_at")), F.struct(F.col(TS), F.col("created_at"))).alias("f")
     ).select("table_name", "key_value", F.col(f"f.{TS}").alias(TS), F.col("f.created_at").alias("created_at"))
-    joined = first.join(F.broadcast(seq), on=["table_name", TS], how="inner")
+    joined = first.join(seq, on=["table_name", TS], how="inner")
     late = joined.where(F.col("prev_ts").isNotNull() & (F.col("created_at") < F.col("prev_ts")))
     return late.select(
         "table_name",

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import (
+    attach_missing,
     foreign_key_violations,
+    missing_parent_values,
     not_null_violations,
     primary_key_violations,
     rows_over_limits,
@@ -26,46 +28,15 @@ from starloom.spec import DIM_CUSTOMER_LIMITS, SOURCE_TABLES, SOURCES, TableSpec
 RULES = ("primary_key", "not_null", "foreign_key", "value_bounds")
 
 
-# Missing foreign-key values are broadcast only below this many rows; a larger set
-# is joined with a shuffle instead.
-BROADCAST_MISSING_ROWS = 1_000_000
-
-
-def missing_parents(df: DataFrame, column: str, parent: DataFrame, parent_column: str,
-                    by: Sequence[str]) -> DataFrame:
-    """Distinct non-NULL values of ``column`` with no parent in their batch, and how
-    many child rows hold each (``__rows``).
-
-    The child is reduced to its distinct values with counts before the
-    shuffle, so a value held by a third of all rows costs one row per map
-    task, and the anti join only sees distinct values on both sides.
-    """
-    values = df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count(F.lit(1)).alias("__rows"))
-    parents = parent.select(*by, F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return values.join(parents, on=[*by, column], how="left_anti")
-
-
 def _fk_flag(df: DataFrame, spec: TableSpec, tables: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    """Adds ``__fk_bad``: the row's non-NULL foreign key has no parent in its batch.
-
-    The missing values are found first and counted.  None (the usual case)
-    means no join at all; a set below :data:`BROADCAST_MISSING_ROWS` is
-    broadcast to the child rows, which are then never shuffled; a larger one
-    is joined with a shuffle.
-    """
+    """Adds ``__fk_bad``: the row's non-NULL foreign key has no parent in its batch."""
     flag = F.lit(False)
     for i, fk in enumerate(spec.foreign_keys):
         marker = f"__missing_{i}"
-        missing = missing_parents(df, fk.column, tables[fk.parent], fk.parent_column, by).select(
-            *by, fk.column, F.lit(True).alias(marker)
-        ).persist()
-        n = missing.count()
-        if n == 0:
-            missing.unpersist()
-            continue
-        side = F.broadcast(missing) if n <= BROADCAST_MISSING_ROWS else missing
-        df = df.join(side, on=[*by, fk.column], how="left")
-        flag = flag | F.col(marker).isNotNull()
+        missing = missing_parent_values(df, fk.column, tables[fk.parent], fk.parent_column, by)
+        df, any_missing = attach_missing(df, fk.column, missing, marker, by)
+        if any_missing:
+            flag = flag | F.col(marker).isNotNull()
     return df.withColumn("__fk_bad", flag)
 
 
@@ -152,7 +123,7 @@ def rule_evidence(tables: dict[str, DataFrame], by: Sequence[str] = ()) -> DataF
             F.struct(F.lit("value_bounds").alias("rule"), F.col("value_bounds").cast("bigint").alias("evidence")),
         ))))
         for fk in spec.foreign_keys:
-            miss = missing_parents(df, fk.column, tables[fk.parent], fk.parent_column, by)
+            miss = missing_parent_values(df, fk.column, tables[fk.parent], fk.parent_column, by)
             parts.append(miss.groupBy(*by).agg(F.sum("__rows").alias("evidence")).select(
                 *by, F.lit(spec.name).alias("table_name"), F.lit("foreign_key").alias("rule"), "evidence"))
     out = _union(parts)
