@@ -20,7 +20,6 @@ from starloom.plans.star import TRANSFORM, run_transform
 from starloom.plans.warehouse import FAILED, SUCCESS, Warehouse
 from starloom.sources.extracts import extract_times, read_sources
 from starloom.sources.snapshot import SnapshotError, read_snapshot, snapshot_extract
-from starloom.spec import SOURCE_TABLES
 
 EXTRACT = "Extract"
 
@@ -74,5 +73,3 @@ def elt_refresh(spark: SparkSession, source_dir: str, root: str) -> Warehouse:
     """Refresh the warehouse at ``root`` from the extracts in ``source_dir``."""
     return refresh_sources(spark, read_sources(spark, source_dir), root)
 
-
-__all__ = ["EXTRACT", "LOAD", "TRANSFORM", "SOURCE_TABLES", "elt_refresh", "refresh_sources", "run_extract"]

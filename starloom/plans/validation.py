@@ -245,16 +245,3 @@ def _union(parts: list[DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-__all__ = [
-    "RULES",
-    "flagged_rows",
-    "foreign_key_report",
-    "not_null_report",
-    "primary_key_report",
-    "quarantine",
-    "table_rule_counts",
-    "value_bounds_report",
-    "violation_counts",
-    "violation_report",
-]

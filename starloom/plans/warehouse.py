@@ -19,7 +19,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,10 +148,17 @@ class Warehouse:
                                                         [dict(zip(STAT_TYPE.names, s)) for s in row[7]])
 
     def history(self) -> DataFrame:
-        """The run history: one row per stage run with its run time."""
+        """The run history: one row per stage run with its run time.
+
+        Should two writers ever commit the same stage, only the first
+        commit counts, as it does for every reader of the log.
+        """
+        first = Window.partitionBy("run_ts", "task").orderBy("timestamp")
         return (
             self.log()
             .where(F.col("task").isin(*STAGES))
+            .withColumn("__n", F.row_number().over(first))
+            .where(F.col("__n") == 1)
             .select("run_ts", "timestamp", "task", "status", "execution_time")
         )
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.time import ts_literal
 from starloom.operators.checks import rows_over_limits
-from starloom.plans.refresh import EXTRACT, elt_refresh, refresh_sources
+from starloom.plans.refresh import EXTRACT, elt_refresh
 from starloom.plans.staging import LOAD, staging_tables, stg_table, upsert_staging
 from starloom.plans.star import (
     TRANSFORM,
@@ -26,13 +26,12 @@ from starloom.plans.star import (
     fact_rows,
     final_tables,
     star_schema,
-    upsert_star,
 )
 from starloom.plans.validation import rule_evidence
 from starloom.plans.warehouse import SUCCESS, Warehouse
 from starloom.session import warehouse_root
 from starloom.sources.extracts import earliest_extract, extract_times, one_extract, read_source, read_sources
-from starloom.spec import DIM_CUSTOMER, DIM_CUSTOMER_LIMITS, DIM_PRODUCT, FCT_ORDER, SOURCE_TABLES, SOURCES
+from starloom.spec import DIM_CUSTOMER_LIMITS, FCT_ORDER, SOURCE_TABLES, SOURCES
 from starloom.functions.calendar import dim_date
 
 FACT_OUTPUT = ["order_detail_id", "order_id", "product_id", "customer_id", "date_id", "quantity", "status",
@@ -205,28 +204,6 @@ def stg_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stg(spark, source_dir, "order_detail")
 
 
-__all__ = [
-    "DIM_CUSTOMER",
-    "DIM_PRODUCT",
-    "EXTRACT",
-    "build_star",
-    "dim_customer",
-    "dim_product",
-    "elt_refresh_history",
-    "elt_refresh_restart",
-    "fct_order",
-    "first_fact_load",
-    "load_staging",
-    "refresh_sources",
-    "stg_category",
-    "stg_customer",
-    "stg_order_detail",
-    "stg_orders",
-    "stg_product",
-    "stg_subcategory",
-    "upsert_star",
-]
-
 
 def run_history_union(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored run history followed by the rows the refresh added, matched by name."""
