@@ -103,31 +103,44 @@ def rule_evidence(tables: dict[str, DataFrame], by: Sequence[str] = ()) -> DataF
     it breaks, and a clean batch gets none, so this decides whether an
     extract may load.  Key, NULL and length counts are exact row counts;
     foreign keys count child rows per missing value, so a row missing two
-    parents counts twice.  Each table is scanned once for the row rules and
-    once per key or foreign key for a shuffle of that one column, reduced
-    map-side.
+    parents counts twice.
+
+    Each table is grouped once by its key, which yields duplicate keys, the
+    row-rule counts and the parent key set for its children in one shuffle;
+    each foreign key adds one shuffle of the child's distinct values,
+    reduced map-side, against that key set.
     """
+    keyed = {}
     parts = []
     for spec in SOURCE_TABLES:
         df = tables[spec.name]
-        keyed = df.groupBy(*by, spec.key).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(keyed.where(F.col(spec.key).isNull() | (F.col("n") > 1)).groupBy(*by).agg(
-            F.sum("n").alias("evidence")).select(*by, F.lit(spec.name).alias("table_name"),
-                                                 F.lit("primary_key").alias("rule"), "evidence"))
-        row_rules = df.groupBy(*by).agg(
-            F.count_if(rows_with_null(spec.required_columns)).alias("not_null"),
-            F.count_if(rows_over_limits(spec.limits)).alias("value_bounds"),
+        keyed[spec.name] = df.groupBy(*by, spec.key).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(rows_with_null(spec.required_columns)).alias("nn"),
+            F.count_if(rows_over_limits(spec.limits)).alias("vb"),
+        )
+    for spec in SOURCE_TABLES:
+        k = keyed[spec.name]
+        bad_key = F.col(spec.key).isNull() | (F.col("n") > 1)
+        per_batch = k.groupBy(*by).agg(
+            F.sum(F.when(bad_key, F.col("n")).otherwise(0)).alias("primary_key"),
+            F.sum("nn").alias("not_null"),
+            F.sum("vb").alias("value_bounds"),
         )
-        parts.append(row_rules.select(*by, F.lit(spec.name).alias("table_name"), F.inline(F.array(
-            F.struct(F.lit("not_null").alias("rule"), F.col("not_null").cast("bigint").alias("evidence")),
-            F.struct(F.lit("value_bounds").alias("rule"), F.col("value_bounds").cast("bigint").alias("evidence")),
-        ))))
+        parts.append(per_batch.select(*by, F.lit(spec.name).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("evidence"))
+            for r in ("primary_key", "not_null", "value_bounds")
+        ]))))
         for fk in spec.foreign_keys:
-            miss = missing_parent_values(df, fk.column, tables[fk.parent], fk.parent_column, by)
-            parts.append(miss.groupBy(*by).agg(F.sum("__rows").alias("evidence")).select(
+            parent_keys = keyed[fk.parent].select(*by, F.col(fk.parent_column).alias("__parent"))
+            values = tables[spec.name].where(F.col(fk.column).isNotNull()).groupBy(*by, fk.column).agg(
+                F.count(F.lit(1)).alias("__rows"))
+            cond = [values[c] == parent_keys[c] for c in by] + [values[fk.column] == parent_keys["__parent"]]
+            miss = values.join(parent_keys, on=cond, how="left_anti")
+            parts.append(miss.groupBy(*by).agg(F.sum("__rows").cast("bigint").alias("evidence")).select(
                 *by, F.lit(spec.name).alias("table_name"), F.lit("foreign_key").alias("rule"), "evidence"))
     out = _union(parts)
-    return out.where(F.col("evidence") > 0).withColumn("evidence", F.col("evidence").cast("bigint"))
+    return out.where(F.col("evidence") > 0)
 
 
 def quarantine(tables: dict[str, DataFrame], by: Sequence[str] = ()) -> dict[str, DataFrame]:
