@@ -71,6 +71,16 @@ def calendar_columns(d: Column) -> list[Column]:
     ]
 
 
+def calendar_of(dates: DataFrame, column: str = "d") -> DataFrame:
+    """The calendar rows of caller-supplied dates, one per distinct date, sorted.
+
+    Unlike :func:`dim_date`, the input may repeat a date, so it is
+    deduplicated first.
+    """
+    days = dates.select(F.col(column).cast("date").alias("d")).where(F.col("d").isNotNull()).distinct()
+    return days.select(*calendar_columns(F.col("d"))).orderBy("date_id")
+
+
 def dim_date(
     spark: SparkSession,
     start: dt.date = CALENDAR_START,

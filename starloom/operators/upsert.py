@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.change import any_changed
+from starloom.functions.change import any_changed, conditional_touch
 from starloom.functions.time import ts_literal
 
 _IN_T = "__in_target"
@@ -83,9 +83,8 @@ def upsert(
         else:
             out.append(F.col(f"t.{c}").alias(c))
     out.append(F.when(in_t, F.col("t.created_at")).otherwise(run).alias("created_at"))
-    out.append(
-        F.when(~in_t, run).when(in_s & changed, run).otherwise(F.col("t.updated_at")).alias("updated_at")
-    )
+    touched = conditional_touch(in_s & changed, F.col("t.updated_at"), run)
+    out.append(F.when(~in_t, run).otherwise(touched).alias("updated_at"))
     return joined.select(*out)
 
 

@@ -48,3 +48,15 @@ def test_calendar_spot_values(spark):
 def test_stored_calendar_is_sorted(spark):
     ids = [r[0] for r in dim_date(spark, sort=True).select("date_id").collect()]
     assert ids == sorted(ids)
+
+
+def test_calendar_of_supplied_dates_removes_repeats(spark):
+    from starloom.functions.calendar import calendar_of
+
+    # made-up dates, one repeated and one NULL
+    dates = spark.createDataFrame(
+        [(dt.date(2024, 3, 30),), (dt.date(2024, 3, 30),), (None,), (dt.date(1999, 1, 1),)], "d date"
+    )
+    rows = calendar_of(dates).collect()
+    assert [r["date_id"] for r in rows] == [19990101, 20240330]
+    assert rows[0]["week_of_year_iso"] == "1998-W53"
