@@ -255,8 +255,9 @@ WHERE (SELECT ok FROM ok)
 FIRST_FACT_LOAD_SQL = _first_fact_load_sql()
 
 
-def snapshot_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Snapshot the latest extract to CSV, one dataset per table, as the refresh's Extract stage.
+def snapshot_extract(spark: SparkSession, source_dir: str, extract_ts: dt.datetime | None = None) -> DataFrame:
+    """Snapshot one extract (by default the latest) to CSV, one dataset per table,
+    as the refresh's Extract stage.
 
     When the warehouse already snapshotted that extract, its committed
     result is reported instead of writing it again.
@@ -266,14 +267,14 @@ def snapshot_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
     sources = read_sources(spark, source_dir)
     wh = Warehouse(spark, warehouse_root(spark, source_dir))
-    latest = latest_extract(sources)
+    latest = extract_ts or latest_extract(sources)
     rec = wh.records().get((latest, EXTRACT)) or run_extract(wh, latest, sources)
     rows = [(s["table_name"], s["rows"]) for s in rec.stats]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def landing_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace landing with the latest extract and return landing's order lines.
+def landing_full_refresh(spark: SparkSession, source_dir: str, extract_ts: dt.datetime | None = None) -> DataFrame:
+    """Replace landing with one extract (by default the latest) and return landing's order lines.
 
     An extract that breaks a load rule fails the refresh: nothing is written
     and no rows are returned.
@@ -282,7 +283,7 @@ def landing_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from starloom.sources.extracts import latest_extract
 
     sources = read_sources(spark, source_dir)
-    latest = latest_extract(sources)
+    latest = extract_ts or latest_extract(sources)
     extract = {name: one_extract(df, latest).drop("extract_ts") for name, df in sources.items()}
     wh = Warehouse(spark, warehouse_root(spark, source_dir))
     rec = refresh_landing(wh, latest, extract)

@@ -43,8 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """The warehouse folder for the extracts in ``source_dir``, under the checkpoint folder.
 
-    The name is derived from the source folder, so every job reading the same
-    extracts finds, resumes and reuses the same warehouse.
+    The name is derived from the source folder and the library version, so
+    every job of this version reading the same extracts finds, resumes and
+    reuses the same warehouse, and a new version starts a fresh one.
     """
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    from starloom import __version__
+
+    digest = hashlib.sha1(f"{source_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/warehouse-{digest}"

@@ -17,7 +17,9 @@ from starloom.streaming.refresh import source_stream, stream_refresh, stream_ups
 
 
 def _root(spark: SparkSession, folder: str, kind: str) -> str:
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    from starloom import __version__
+
+    digest = hashlib.sha1(f"{folder.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/{kind}-{digest}"
 
 

@@ -76,3 +76,16 @@ def test_snapshot_and_landing(spark):
     assert list(counts) == ["category", "subcategory", "customer", "orders", "product", "order_detail"]
     landing = wj.landing_full_refresh(spark, folder)
     assert landing.count() == counts["order_detail"]
+
+
+def test_landing_refresh_refuses_an_extract_that_breaks_a_rule(spark):
+    import datetime as dt
+
+    folder = data_dir("sf0.01")
+    lines = read_source(spark, folder, SOURCES["order_detail"])
+    times = sorted(r[0] for r in lines.select("extract_ts").distinct().collect())
+    # the middle extract repeats line keys, so it may not land
+    assert wj.landing_full_refresh(spark, folder, extract_ts=times[1]).count() == 0
+    first = wj.landing_full_refresh(spark, folder, extract_ts=times[0])
+    assert first.count() == lines.where(lines.extract_ts == times[0]).count()
+    assert isinstance(times[0], dt.datetime)
