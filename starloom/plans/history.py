@@ -71,7 +71,7 @@ def failed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.where(F.col("__failures") > 0).select("hour_start", "failed_task", "stages_recorded")
 
 
-def append_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+def union_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Stored history rows followed by new ones, matched by column name.
 
     Every row is kept, repeats included; a column missing from the new rows
@@ -81,6 +81,20 @@ def append_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
                               allowMissingColumns=True)
 
 
+def append_history(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
+    """Append stage rows to the stored history at ``path`` by column name; return the history.
+
+    The append only adds files, so rows already stored are never rewritten,
+    and a column missing from the new rows is stored as NULL.
+    """
+    aligned = new_rows.select(*[
+        (F.col(f.name) if f.name in new_rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in RUN_HISTORY_SCHEMA.fields
+    ])
+    aligned.write.mode("append").parquet(path)
+    return read_history(spark, path)
+
+
 # -- reference SQL (DuckDB, over run_summary registered as a view) --------------------------
 
 HISTORY_DEDUP_SQL = """

@@ -206,11 +206,20 @@ def stg_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_history_union(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored run history followed by the rows the refresh added, matched by name."""
+    """The stored run history with the rows the refresh added appended by column name.
+
+    A copy of the stored history is kept under the checkpoint folder and the
+    refresh's stage rows are appended to it, leaving the stored rows as they
+    are; the result is read back from there.
+    """
+    import uuid
+
     from starloom.plans.history import append_history, read_history
+    from starloom.session import checkpoint_dir
 
-    stored = read_history(spark, f"{source_dir}/run_summary.parquet")
-    return append_history(stored, refreshed(spark, source_dir).history().drop("run_ts"))
+    path = f"{checkpoint_dir(spark)}/run-history-{uuid.uuid4().hex}"
+    read_history(spark, f"{source_dir}/run_summary.parquet").write.mode("errorifexists").parquet(path)
+    return append_history(spark, path, refreshed(spark, source_dir).history().drop("run_ts"))
 
 
 # -- reference SQL (DuckDB, over the source tables registered as views) ---------------------

@@ -89,3 +89,15 @@ def test_landing_refresh_refuses_an_extract_that_breaks_a_rule(spark):
     first = wj.landing_full_refresh(spark, folder, extract_ts=times[0])
     assert first.count() == lines.where(lines.extract_ts == times[0]).count()
     assert isinstance(times[0], dt.datetime)
+
+
+def test_run_history_union_keeps_every_stored_row(spark):
+    from collections import Counter
+
+    from starloom.plans.history import read_history
+
+    folder = data_dir("sf0.01")
+    stored = Counter(tuple(r) for r in read_history(spark, f"{folder}/run_summary.parquet").collect())
+    added = Counter(tuple(r)[1:] for r in wj.elt_refresh_history(spark, folder).collect())
+    got = Counter(tuple(r) for r in wj.run_history_union(spark, folder).collect())
+    assert got == stored + added
