@@ -12,6 +12,8 @@ is the target table itself.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import logging
 import time
 from collections.abc import Callable
 
@@ -25,6 +27,8 @@ from starloom.plans.validation import table_rule_counts
 from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, TableSpec
 
+LOG = logging.getLogger(__name__)
+
 
 def source_stream(spark: SparkSession, folder: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
     """A stream of the extract files of one source table in ``folder``.
@@ -59,7 +63,9 @@ def apply_extract(wh: Warehouse, spec: TableSpec, rows: DataFrame, run_ts: dt.da
     attempt = wh.new_attempt()
     bad = table_rule_counts({spec.name: rows}, spec, ()).first()
     if bad is not None and bad["violations"]:
-        wh.commit(run_ts, task, FAILED, 0.0, attempt, f"rejected: {bad['violations']} rows break load rules")
+        reason = f"rejected: {bad['violations']} rows break load rules"
+        LOG.warning("extract %s of %s %s", run_ts, spec.name, reason)
+        wh.commit(run_ts, task, FAILED, 0.0, attempt, reason)
         return wh.records()[(run_ts, task)]
     previous = wh.last_success(task, before=run_ts)
     current = wh.read("staging", previous, spec.name, spec.staging_schema()) if previous else None
@@ -81,6 +87,7 @@ def table_batch_handler(wh: Warehouse, spec: TableSpec) -> Callable[[DataFrame,
                     continue
                 applied = [t for (t, k), r in done.items() if k == task and t is not None]
                 if applied and run_ts < max(applied):
+                    LOG.warning("extract %s of %s arrived after a later extract; rejected", run_ts, spec.name)
                     wh.commit(run_ts, task, FAILED, 0.0, wh.new_attempt(), "rejected: arrived after a later extract")
                     continue
                 apply_extract(wh, spec, batch.where(F.col(EXTRACT_TS) == F.lit(run_ts)), run_ts)
@@ -141,40 +148,48 @@ def refresh_batch_handler(wh: Warehouse, transform: bool) -> Callable[[DataFrame
     """The ``foreachBatch`` function of the six-table stream.
 
     Rows are first kept in an inbox (Parquet, partitioned by extract time and
-    table), committed once per micro-batch.  Then every extract present in
-    all six tables and not yet loaded is loaded, oldest first, stopping at the
-    first extract still incomplete; with ``transform`` each successful load
-    is followed by the star build.
+    table), committed once per micro-batch together with the list of
+    (table, extract) pairs the batch brought, so completeness is decided from
+    the run log alone.  Then every extract present in all six tables and not
+    yet loaded is loaded, oldest first, stopping at the first extract still
+    incomplete; its rows are read only from the inbox batches that hold it,
+    pruned to its partition.  With ``transform`` each successful load is
+    followed by the star build.
     """
     spark = wh.spark
     inbox = f"{wh.root}/{INBOX}"
 
+    def epoch_path(epoch: str, attempt: str) -> str:
+        return f"{inbox}/epoch={epoch}/attempt={attempt}"
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if (None, _inbox_task(epoch_id)) not in wh.records():
             attempt = wh.new_attempt()
-            batch.write.mode("errorifexists").partitionBy(EXTRACT_TS, "table_name").parquet(
-                f"{inbox}/epoch={epoch_id}/attempt={attempt}"
-            )
-            wh.commit(None, _inbox_task(epoch_id), SUCCESS, 0.0, attempt)
-        committed = [
-            f"{inbox}/epoch={t.split()[1]}/attempt={r.attempt}"
-            for (ts, t), r in wh.records().items()
-            if ts is None and t.startswith("Inbox ")
-        ]
-        if not committed:
-            return
-        arrived = spark.read.option("basePath", inbox).parquet(*committed)
-        present = (
-            arrived.select(EXTRACT_TS, "table_name").distinct().groupBy(EXTRACT_TS)
-            .agg(F.count(F.lit(1)).alias("tables")).collect()
-        )
-        for row in sorted(present, key=lambda r: r[EXTRACT_TS]):
-            run_ts = row[EXTRACT_TS]
-            if row["tables"] < len(SOURCE_TABLES):
+            batch.persist()
+            try:
+                pairs = sorted({(r["table_name"], r[EXTRACT_TS].isoformat())
+                                for r in batch.select("table_name", EXTRACT_TS).distinct().collect()
+                                if r[EXTRACT_TS] is not None})
+                batch.write.mode("errorifexists").partitionBy(EXTRACT_TS, "table_name").parquet(
+                    epoch_path(str(epoch_id), attempt))
+            finally:
+                batch.unpersist()
+            wh.commit(None, _inbox_task(epoch_id), SUCCESS, 0.0, attempt, json.dumps(pairs))
+        arrived: dict[dt.datetime, set[str]] = {}
+        holders: dict[dt.datetime, list[str]] = {}
+        for (ts, task), rec in wh.records().items():
+            if ts is not None or not task.startswith("Inbox "):
+                continue
+            for table, when in json.loads(rec.detail or "[]"):
+                t = dt.datetime.fromisoformat(when)
+                arrived.setdefault(t, set()).add(table)
+                holders.setdefault(t, []).append(epoch_path(task.split()[1], rec.attempt))
+        for run_ts in sorted(arrived):
+            if len(arrived[run_ts]) < len(SOURCE_TABLES):
                 break
-            done = wh.records()
-            if (run_ts, LOAD) not in done:
-                rows = arrived.where(F.col(EXTRACT_TS) == F.lit(run_ts))
+            if (run_ts, LOAD) not in wh.records():
+                paths = sorted(set(holders[run_ts]))
+                rows = spark.read.option("basePath", inbox).parquet(*paths).where(F.col(EXTRACT_TS) == F.lit(run_ts))
                 extract = {
                     spec.name: rows.where(F.col("table_name") == spec.name).select(*spec.landing_schema().names)
                     for spec in SOURCE_TABLES
