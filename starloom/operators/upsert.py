@@ -1,6 +1,6 @@
 """Type-1 upserts with audit stamps, for one run or for a whole history of runs.
 
-The contract, for a key and a run at ``run_ts``:
+The rules, for a key and a run at ``run_ts``:
 
 * key only in the incoming rows: inserted, ``created_at = updated_at = run_ts``
   and a new surrogate id;

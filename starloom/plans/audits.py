@@ -316,7 +316,7 @@ def order_basket_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, over the source tables registered as views) ---------------------
+# -- SQL stating the same results (DuckDB, over the source tables registered as views) ---------------------
 # These state independently what the audits above return; tests compare both.
 
 CHECK_PRIMARY_KEY_SQL = """

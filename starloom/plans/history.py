@@ -95,7 +95,7 @@ def append_history(spark: SparkSession, path: str, new_rows: DataFrame) -> DataF
     return read_history(spark, path)
 
 
-# -- reference SQL (DuckDB, over run_summary registered as a view) --------------------------
+# -- SQL stating the same results (DuckDB, over run_summary registered as a view) --------------------------
 
 HISTORY_DEDUP_SQL = """
 SELECT DISTINCT timestamp, task, status, execution_time FROM run_summary

@@ -140,7 +140,7 @@ def approx_quantity_quantiles(spark: SparkSession, source_dir: str, accuracy: in
                     F.col("q")[1].cast("double").alias("p90"))
 
 
-# -- reference SQL (DuckDB, over the star tables fct_order, dim_date, dim_product and
+# -- SQL stating the same results (DuckDB, over the star tables fct_order, dim_date, dim_product and
 # dim_customer registered as views) --------------------------------------------------------
 
 _STAR_LINES = """

@@ -217,7 +217,7 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
     return wh.records()[(run_ts, LOAD)]
 
 
-# -- reference SQL (DuckDB, over the source tables registered as views) ---------------------
+# -- SQL stating the same results (DuckDB, over the source tables registered as views) ---------------------
 # Each states one staging table after applying, oldest first, every extract that the
 # table's own rules accept: a key compared with its previous accepted version moves
 # updated_at when a tracked value changed between two non-NULL values.

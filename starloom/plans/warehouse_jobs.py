@@ -222,7 +222,7 @@ def run_history_union(spark: SparkSession, source_dir: str) -> DataFrame:
     return append_history(spark, path, refreshed(spark, source_dir).history().drop("run_ts"))
 
 
-# -- reference SQL (DuckDB, over the source tables registered as views) ---------------------
+# -- SQL stating the same results (DuckDB, over the source tables registered as views) ---------------------
 
 def _first_fact_load_sql() -> str:
     from starloom.plans.audits import VIOLATION_REPORT_SQL

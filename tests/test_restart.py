@@ -29,7 +29,7 @@ def _tables(spark, root):
 @pytest.fixture(scope="module")
 def uninterrupted(spark):
     folder = data_dir("sf0.001")
-    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), "restart-reference")
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), "restart-uninterrupted")
     elt_refresh(spark, folder, root)
     return folder, _tables(spark, root)
 

@@ -1,4 +1,4 @@
-"""The upsert contract on small tables built in the test, including odd rows."""
+"""The upsert rules on small tables built in the test, including odd rows."""
 
 from __future__ import annotations
 
