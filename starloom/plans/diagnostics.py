@@ -175,3 +175,35 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         ))
     return _union(parts)
 
+
+
+def dim_product_category_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension products whose category or subcategory name differs from the
+    hierarchy of the latest extract.
+
+    A subcategory keeps the category it arrived with, and a product that
+    stops reaching a category keeps its old dimension row, so the dimension
+    can disagree with the source; this lists where, for products the latest
+    extract still places in the hierarchy.
+    """
+    from starloom.plans.star import product_hierarchy_rows
+
+    wh = refreshed(spark, source_dir)
+    dp = current_star(wh)["dim_product"].select(
+        "product_nk", F.col("category_name").alias("dim_category_name"),
+        F.col("subcategory_name").alias("dim_subcategory_name"),
+    )
+    sources = read_sources(spark, source_dir)
+    latest = latest_extract(sources)
+    now = {name: one_extract(df, latest) for name, df in sources.items()}
+    flat = product_hierarchy_rows(now["product"].select("product_id", "subcategory_id"), now["subcategory"],
+                                  now["category"]).select(
+        F.col("product_id").alias("product_nk"),
+        F.col("category_name").alias("source_category_name"),
+        F.col("subcategory_name").alias("source_subcategory_name"),
+    )
+    moved = value_changed(F.col("dim_category_name"), F.col("source_category_name"), null_safe=True) | value_changed(
+        F.col("dim_subcategory_name"), F.col("source_subcategory_name"), null_safe=True)
+    return dp.join(flat, on="product_nk", how="inner").where(moved).select(
+        "product_nk", "dim_category_name", "source_category_name", "dim_subcategory_name", "source_subcategory_name"
+    )

@@ -134,3 +134,27 @@ def test_layer_reconciliation(spark, replay):
     got = {tuple(r) for r in diagnostics.layer_reconciliation(spark, folder).collect()}
     assert got == expected
 
+
+
+def test_dim_product_category_moves(spark, replay):
+    folder, (_, star, _, _), data = replay
+    latest = max(r["extract_ts"] for t in model.ORDER for r in data[t])
+    now = {t: [r for r in data[t] if r["extract_ts"] == latest] for t in ("product", "subcategory", "category")}
+    subs = {r["subcategory_id"]: r for r in now["subcategory"]}
+    cats = {r["category_id"]: r for r in now["category"]}
+    flat = {}
+    for p in now["product"]:
+        s = subs.get(p["subcategory_id"]) if p["subcategory_id"] is not None else None
+        c = cats.get(s["category_id"]) if s is not None and s["category_id"] is not None else None
+        if c is not None:
+            flat[p["product_id"]] = (c["name"], s["name"])
+    expected = Counter()
+    for d in star["dim_product"].values():
+        if d["product_nk"] in flat:
+            cat, sub = flat[d["product_nk"]]
+            if (d["category_name"], d["subcategory_name"]) != (cat, sub):
+                expected[(d["product_nk"], d["category_name"], cat, d["subcategory_name"], sub)] += 1
+    got = _rows(diagnostics.dim_product_category_moves(spark, folder),
+                ["product_nk", "dim_category_name", "source_category_name", "dim_subcategory_name",
+                 "source_subcategory_name"])
+    assert got == expected and len(got) > 0
