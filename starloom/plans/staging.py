@@ -88,7 +88,7 @@ def staging_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: boo
     out = {}
     for spec in SOURCE_TABLES:
         if record is not None:
-            out[spec.name] = wh.read("staging", record, spec.name, spec.staging_schema())
+            out[spec.name] = wh.read("staging", record, spec.name, spec.staging_schema(), bucket_by=spec.key)
         else:
             out[spec.name] = None if empty_as_none else wh.empty(spec.staging_schema())
     return out
@@ -209,7 +209,8 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
     current = staging_tables(wh, previous, empty_as_none=True)
     metrics = run_all([
         (lambda spec=spec: wh.write(upsert_staging(current[spec.name], landed[spec.name], spec, run_ts),
-                                    "staging", run_ts, attempt, spec.name, observe=audit_metrics(run_ts)))
+                                    "staging", run_ts, attempt, spec.name, observe=audit_metrics(run_ts),
+                                    bucket_by=spec.key))
         for spec in SOURCE_TABLES
     ])
     stats = [{"table_name": spec.name, **m} for spec, m in zip(SOURCE_TABLES, metrics)]

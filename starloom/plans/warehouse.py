@@ -15,6 +15,7 @@ A warehouse expects one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -32,9 +33,14 @@ STAT_TYPE = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("inserted", T.LongType()),
         T.StructField("touched", T.LongType()),
+        T.StructField("buckets", T.IntegerType()),
     ]
 )
 
+# Session setting for the number of key buckets of stored staging and star tables;
+# by default the session's shuffle partitions.
+BUCKETS_CONF = "spark.starloom.buckets"
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.TimestampNTZType()),
@@ -140,7 +146,8 @@ class Warehouse:
             run_ts,
             attempt,
             detail,
-            [(s["table_name"], s.get("rows"), s.get("inserted"), s.get("touched")) for s in (stats or [])],
+            [(s["table_name"], s.get("rows"), s.get("inserted"), s.get("touched"), s.get("buckets"))
+             for s in (stats or [])],
         )
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         if self._records is not None and (run_ts, task) not in self._records:
@@ -175,21 +182,54 @@ class Warehouse:
         return best
 
     # -- tables ----------------------------------------------------------------
+    @property
+    def buckets(self) -> int:
+        """Key buckets for stored staging and star tables."""
+        return int(self.spark.conf.get(BUCKETS_CONF, None) or self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    @staticmethod
+    def _table_name(path: str) -> str:
+        return "starloom_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+
     def write(self, df: DataFrame, layer: str, run_ts: dt.datetime | None, attempt: str, table: str,
-              observe: list | None = None) -> dict:
+              observe: list | None = None, bucket_by: str | None = None) -> dict:
         """Write one table of an attempt; returns the ``observe`` aggregates, computed
-        while writing so that no second pass over the rows is needed."""
+        while writing so that no second pass over the rows is needed.
+
+        With ``bucket_by`` the table is stored hash-bucketed on that key
+        (:attr:`buckets` buckets, reported back as ``buckets``), so the next
+        upsert on the key reads it already partitioned and shuffles only the
+        incoming rows.
+        """
         path = f"{self.attempt_path(layer, run_ts, attempt)}/{table}"
-        if not observe:
-            df.write.mode("errorifexists").parquet(path)
-            return {}
-        obs = Observation(f"{layer}-{table}-{attempt}")
-        df.observe(obs, *observe).write.mode("errorifexists").parquet(path)
-        return dict(obs.get)
-
-    def read(self, layer: str, record: StageRecord, table: str, schema: T.StructType) -> DataFrame:
+        obs = Observation(f"{layer}-{table}-{attempt}") if observe else None
+        data = df.observe(obs, *observe) if observe else df
+        writer = data.write.mode("errorifexists")
+        if bucket_by:
+            n = self.buckets
+            writer.format("parquet").bucketBy(n, bucket_by).option("path", path).saveAsTable(self._table_name(path))
+        else:
+            writer.parquet(path)
+        result = dict(obs.get) if obs is not None else {}
+        if bucket_by:
+            result["buckets"] = n
+        return result
+
+    def read(self, layer: str, record: StageRecord, table: str, schema: T.StructType,
+             bucket_by: str | None = None) -> DataFrame:
+        """One committed table; a bucketed one is read with its bucketing when ``bucket_by`` names its key."""
         path = f"{self.attempt_path(layer, record.run_ts, record.attempt)}/{table}"
-        return self.spark.read.schema(schema).parquet(path)
+        stat = record.stat(table)
+        n = stat.get("buckets") if stat else None
+        if not (bucket_by and n):
+            return self.spark.read.schema(schema).parquet(path)
+        name = self._table_name(path)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+            f"CLUSTERED BY (`{bucket_by}`) INTO {int(n)} BUCKETS LOCATION '{path}'"
+        )
+        return self.spark.table(name)
 
     def empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
