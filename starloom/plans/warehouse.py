@@ -7,7 +7,9 @@ each layer from the latest committed attempt, so a stage stopped half-way
 leaves nothing visible and the previous layer stays readable.  Nothing is
 ever overwritten or deleted.  The log also serves as the run history (one
 row per stage run: end time, task, status, seconds) and holds the per-table
-statistics of each stage.
+statistics of each stage, including the bucket count of bucketed tables;
+readers register such a table in the session catalog over its folder to
+read it with its bucketing.
 
 A warehouse expects one writer at a time.
 """

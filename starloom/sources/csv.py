@@ -13,8 +13,8 @@ These options keep every value:
   fit its type fails the read instead of turning into NULL.
 
 The one text that cannot be told from NULL is the two characters ``\\N``
-themselves; :func:`write_csv` refuses a dataset holding it rather than
-changing it silently.
+themselves; :func:`count_for_csv` and the snapshot writer detect it and fail
+rather than changing it silently.
 """
 
 from __future__ import annotations
