@@ -43,17 +43,23 @@ def extract_times(sources: dict[str, DataFrame]) -> list[dt.datetime]:
     return sorted(r[0] for r in times.distinct().collect())
 
 
+def _bound(sources: dict[str, DataFrame], agg) -> dt.datetime:
+    """One aggregate of the extract time over every table: a single pass, no shuffle of values."""
+    parts = [df.agg(agg(EXTRACT_TS).alias("t")) for df in sources.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    value = out.agg(agg("t")).first()[0]
+    if value is None:
+        raise ValueError("the source tables hold no extract")
+    return value
+
+
 def latest_extract(sources: dict[str, DataFrame]) -> dt.datetime:
     """The most recent extract time of any source table."""
-    times = extract_times(sources)
-    if not times:
-        raise ValueError("the source tables hold no extract")
-    return times[-1]
+    return _bound(sources, F.max)
 
 
 def earliest_extract(sources: dict[str, DataFrame]) -> dt.datetime:
     """The first extract time of any source table."""
-    times = extract_times(sources)
-    if not times:
-        raise ValueError("the source tables hold no extract")
-    return times[0]
+    return _bound(sources, F.min)
