@@ -108,7 +108,8 @@ class Warehouse:
     def log(self) -> DataFrame:
         """Every committed stage row, or an empty frame before the first commit."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(
+                f"{self.root}/_log")
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
@@ -139,7 +140,11 @@ class Warehouse:
         detail: str | None = None,
         stats: list[dict] | None = None,
     ) -> None:
-        """Append one stage row to the log; this makes the stage's output visible."""
+        """Append one stage row to the log; this makes the stage's output visible.
+
+        Each row goes to a folder of its own under ``_log``, so two writers
+        never share a temporary folder and a half-written row is never read.
+        """
         row = (
             now(),
             task,
@@ -151,7 +156,8 @@ class Warehouse:
             [(s["table_name"], s.get("rows"), s.get("inserted"), s.get("touched"), s.get("buckets"))
              for s in (stats or [])],
         )
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/_log/{uuid.uuid4().hex}")
         if self._records is not None and (run_ts, task) not in self._records:
             self._records[(run_ts, task)] = StageRecord(run_ts, task, status, attempt, detail,
                                                         [dict(zip(STAT_TYPE.names, s)) for s in row[7]])
