@@ -1,0 +1 @@
+"""Jobs of the warehouse: validation, staging, the star, the refresh, reports and audits."""
