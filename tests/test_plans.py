@@ -34,3 +34,20 @@ def test_extract_filter_and_columns_reach_the_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(extract_ts), EqualTo(extract_ts" in plan
     assert "ReadSchema: struct<order_id:string,quantity:int,price:decimal(10,2),extract_ts:timestamp_ntz>" in plan
+
+
+def test_upsert_reads_the_stored_side_bucketed(spark):
+    import datetime as dt
+
+    from starloom.plans.star import fact_rows, upsert_star
+    from starloom.spec import FCT_ORDER
+
+    wh = wj.refreshed(spark, data_dir("sf0.001"))
+    stg, star = wj.current_staging(wh), wj.current_star(wh)
+    rows = fact_rows(stg["order_detail"], stg["orders"], star["dim_customer"], star["dim_product"], wh.dim_date())
+    plan = upsert_star(star["fct_order"], rows, FCT_ORDER, dt.datetime(2100, 1, 1))._jdf.queryExecution()
+    text = plan.sparkPlan().toString()
+    # the stored fact is the only scan reading date_id together with the audit stamps
+    stored = [line for line in text.splitlines()
+              if "FileScan" in line and "date_id:int" in line and "updated_at" in line]
+    assert len(stored) == 1 and "Bucketed: true" in stored[0]
