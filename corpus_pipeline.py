@@ -1,17 +1,69 @@
-"""The corpus pipeline: clean a table of documents and turn it into tokens.
+"""The corpus pipeline: from a table of raw documents to tokens for training.
 
-Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps;
-its result is written as Parquet and read again before the next one.
+Documents of low quality are rejected, one of each group of near copies stays,
+documents that quote a benchmark go, personal data is masked, and the rest is
+encoded.  Each stage takes ``(spark, docs, folder)``, where ``folder`` holds
+the tables it learns from or compares with, and returns a DataFrame.  All but
+the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.llm import bpe, decontamination, personal, quality, simhash
+from starloom.session import checkpoint_dir
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Reject documents whose text and place speak for low quality."""
+    return quality.keep_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies."""
+    return simhash.keep_first_copies(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that share a passage with a benchmark item."""
+    return decontamination.remove_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    masked = personal.redact(docs, personal.learn_personal_data(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of each text, little-endian with 32 bits each, and the text they decode to."""
+    encoded = bpe.encode_documents(docs, bpe.vocabulary_file())
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "ids",
+        F.col("decoded").cast("string").alias("text"),
+    )
 
-from starloom.llm import bpe, decontamination, simhash
 
-STAGES = []
+STAGES = [
+    ("quality", keep_good_quality),
+    ("near copies", drop_near_copies),
+    ("benchmark", drop_benchmark_leaks),
+    ("personal data", mask_personal_data),
+    ("tokens", encode_tokens),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    """Apply all stages to ``documents.parquet``; results lie in a new folder under the checkpoint folder."""
+    root = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, folder).write.parquet(f"{root}/{number}")
+        docs = spark.read.parquet(f"{root}/{number}")
+    return docs
