@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import CALENDAR_END, CALENDAR_START
 from starloom.functions.change import null_transition, value_changed
 from starloom.functions.keys import key_text
+from starloom.functions.time import ts_literal
 from starloom.plans.staging import LOAD, landing_tables
 from starloom.plans.warehouse import SUCCESS
 from starloom.plans.warehouse_jobs import current_star, current_staging, refreshed
@@ -121,7 +122,7 @@ def null_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = read_sources(spark, source_dir)
     parts = []
     for spec in SOURCE_TABLES:
-        rows = sources[spec.name].where(F.col(EXTRACT_TS).isin(*loaded)) if loaded else sources[spec.name].limit(0)
+        rows = sources[spec.name].where(F.col(EXTRACT_TS).isin(*map(ts_literal, loaded))) if loaded else sources[spec.name].limit(0)
         w = Window.partitionBy(spec.key).orderBy(EXTRACT_TS)
         prev = {c: F.lag(c).over(w) for c in spec.track}
         ev = rows.select(spec.key, EXTRACT_TS, *[F.col(c) for c in spec.track],

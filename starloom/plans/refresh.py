@@ -11,15 +11,20 @@ with exactly the tables of an uninterrupted one.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.staging import LOAD, run_load
+from starloom.plans.staging import LOAD, run_load, unchanged_stats
 from starloom.plans.star import TRANSFORM, run_transform
-from starloom.plans.warehouse import FAILED, SUCCESS, Warehouse
+from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.sources.extracts import extract_times, read_sources
 from starloom.sources.snapshot import SnapshotError, read_snapshot, snapshot_extract
+from starloom.spec import SOURCE_TABLES, STAR_TABLES
+
+LOG = logging.getLogger(__name__)
 
 EXTRACT = "Extract"
 
@@ -40,6 +45,28 @@ def run_extract(wh: Warehouse, run_ts: dt.datetime, sources: dict[str, DataFrame
     return wh.records()[(run_ts, EXTRACT)]
 
 
+def recorded(wh: Warehouse, run_ts: dt.datetime, task: str, tables: list[str], stage: Callable[[], StageRecord]) -> StageRecord:
+    """Run a stage; an error in it is committed as a failed stage, which leaves all tables as they were."""
+    try:
+        return stage()
+    except Exception as exc:
+        LOG.exception("%s of run %s failed", task, run_ts)
+        detail = f"{type(exc).__name__}: {exc}"[:1000]
+        stats = unchanged_stats(wh.last_success(task, before=run_ts), tables)
+        wh.commit(run_ts, task, FAILED, 0.0, wh.new_attempt(), detail, stats)
+        return wh.records()[(run_ts, task)]
+
+
+def load_run(wh: Warehouse, run_ts: dt.datetime, extract: Callable[[], dict[str, DataFrame]]) -> StageRecord:
+    """The Load stage of one run, failed if its extract can't be read or loaded."""
+    return recorded(wh, run_ts, LOAD, [s.name for s in SOURCE_TABLES], lambda: run_load(wh, run_ts, extract()))
+
+
+def transform_run(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
+    """The Transform stage of one run, failed if the star can't be built."""
+    return recorded(wh, run_ts, TRANSFORM, [s.name for s in STAR_TABLES], lambda: run_transform(wh, run_ts))
+
+
 def refresh_sources(
     spark: SparkSession,
     sources: dict[str, DataFrame],
@@ -60,12 +87,12 @@ def refresh_sources(
             continue
         rec_load = done.get((run_ts, LOAD))
         if rec_load is None:
-            snapshot = read_snapshot(spark, wh.attempt_path("extract", run_ts, rec.attempt))
-            rec_load = run_load(wh, run_ts, snapshot)
+            path = wh.attempt_path("extract", run_ts, rec.attempt)
+            rec_load = load_run(wh, run_ts, lambda path=path: read_snapshot(spark, path))
         if rec_load.status != SUCCESS:
             continue
         if done.get((run_ts, TRANSFORM)) is None:
-            run_transform(wh, run_ts)
+            transform_run(wh, run_ts)
     return wh
 
 

@@ -15,8 +15,8 @@ from starloom.operators.topk import top_k_per_group
 from starloom.plans.warehouse_jobs import current_star, refreshed
 
 
-def star_lines(spark: SparkSession, source_dir: str, with_customer: bool = False) -> DataFrame:
-    """Fact rows with their calendar columns and product attributes.
+def star_lines(spark: SparkSession, source_dir: str, with_product: bool = True, with_customer: bool = False) -> DataFrame:
+    """Fact rows with their calendar columns and, as asked for, those of products and customers.
 
     Every fact row joins: the fact only holds keys the dimensions had when it
     was built, and dimension rows are never removed.
@@ -27,10 +27,12 @@ def star_lines(spark: SparkSession, source_dir: str, with_customer: bool = False
         "date_id", "date_actual", "year_actual", "month_actual", "quarter_actual", "week_of_year_iso",
         "first_day_of_week", "weekend_indr",
     ))
-    dp = star["dim_product"].select(
-        "product_id", "product_nk", F.col("name").alias("product_name"), "category_name"
-    )
-    lines = star["fct_order"].join(dd, on="date_id", how="inner").join(dp, on="product_id", how="inner")
+    lines = star["fct_order"].join(dd, on="date_id", how="inner")
+    if with_product:
+        dp = star["dim_product"].select(
+            "product_id", "product_nk", F.col("name").alias("product_name"), "category_name"
+        )
+        lines = lines.join(dp, on="product_id", how="inner")
     if with_customer:
         dc = star["dim_customer"].select("customer_id", "customer_nk")
         lines = lines.join(dc, on="customer_id", how="inner")
@@ -68,7 +70,7 @@ def top_products_by_category(spark: SparkSession, source_dir: str, k: int = 10)
 
 def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, quantity, first and last order date and active days per customer."""
-    return star_lines(spark, source_dir, with_customer=True).groupBy("customer_nk").agg(
+    return star_lines(spark, source_dir, with_product=False, with_customer=True).groupBy("customer_nk").agg(
         *_lines_quantity(),
         F.min("date_actual").alias("first_date"),
         F.max("date_actual").alias("last_date"),
@@ -78,14 +80,14 @@ def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and quantity per month and status as stored in the fact."""
-    return star_lines(spark, source_dir).groupBy(
+    return star_lines(spark, source_dir, with_product=False).groupBy(
         F.col("year_actual").alias("year"), F.col("month_actual").alias("month"), "status"
     ).agg(*_lines_quantity())
 
 
 def iso_week_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and quantity per ISO week label, with the week's Monday."""
-    return star_lines(spark, source_dir).groupBy("week_of_year_iso", "first_day_of_week").agg(*_lines_quantity())
+    return star_lines(spark, source_dir, with_product=False).groupBy("week_of_year_iso", "first_day_of_week").agg(*_lines_quantity())
 
 
 def quarterly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +111,7 @@ def quarterly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame
 
 def first_order_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers active in each month after their first fact month, per cohort month."""
-    months = star_lines(spark, source_dir).select(
+    months = star_lines(spark, source_dir, with_product=False).select(
         "customer_id", F.trunc("date_actual", "month").alias("month")
     ).distinct()
     cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
@@ -122,7 +124,7 @@ def first_order_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ordering customers per month (HyperLogLog++, relative error ``rsd``)."""
-    return star_lines(spark, source_dir).groupBy(
+    return star_lines(spark, source_dir, with_product=False).groupBy(
         F.col("year_actual").alias("year"), F.col("month_actual").alias("month")
     ).agg(F.approx_count_distinct("customer_id", rsd=rsd).cast("double").alias("approx_customers"))
 

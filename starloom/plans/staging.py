@@ -94,8 +94,10 @@ def staging_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: boo
     return out
 
 
-def landing_tables(wh: Warehouse, record: StageRecord) -> dict[str, DataFrame]:
-    """The six landing tables committed by a load."""
+def landing_tables(wh: Warehouse, record: StageRecord | None) -> dict[str, DataFrame]:
+    """The six landing tables committed by a load, empty before the first one."""
+    if record is None:
+        return {spec.name: wh.empty(spec.landing_schema()) for spec in SOURCE_TABLES}
     return {spec.name: wh.read("landing", record, spec.name, spec.landing_schema()) for spec in SOURCE_TABLES}
 
 
@@ -210,7 +212,7 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
     metrics = run_all([
         (lambda spec=spec: wh.write(upsert_staging(current[spec.name], landed[spec.name], spec, run_ts),
                                     "staging", run_ts, attempt, spec.name, observe=audit_metrics(run_ts),
-                                    bucket_by=spec.key))
+                                    bucket_by=spec.key, first=current[spec.name] is None))
         for spec in SOURCE_TABLES
     ])
     stats = [{"table_name": spec.name, **m} for spec, m in zip(SOURCE_TABLES, metrics)]

@@ -194,16 +194,16 @@ def run_transform(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
                      dim_product_rows(stg["product"], stg["subcategory"], stg["category"]), DIM_PRODUCT, run_ts)
     dims = run_all([
         lambda: wh.write(dc, "final", run_ts, attempt, "dim_customer", observe=audit_metrics(run_ts),
-                         bucket_by="customer_id"),
+                         bucket_by="customer_id", first=current["dim_customer"] is None),
         lambda: wh.write(dp, "final", run_ts, attempt, "dim_product", observe=audit_metrics(run_ts),
-                         bucket_by="product_id"),
+                         bucket_by="product_id", first=current["dim_product"] is None),
     ])
     written_dc = wh.spark.read.schema(star_schema(DIM_CUSTOMER)).parquet(f"{path}/dim_customer")
     written_dp = wh.spark.read.schema(star_schema(DIM_PRODUCT)).parquet(f"{path}/dim_product")
     rows = fact_rows(stg["order_detail"], stg["orders"], written_dc, written_dp, wh.dim_date())
     fact = upsert_star(current["fct_order"], rows, FCT_ORDER, run_ts)
     facts = wh.write(fact, "final", run_ts, attempt, "fct_order", observe=audit_metrics(run_ts),
-                     bucket_by="order_id")
+                     bucket_by="order_id", first=current["fct_order"] is None)
     stats = [{"table_name": name, **m} for name, m in zip(names, [*dims, facts])]
     wh.commit(run_ts, TRANSFORM, SUCCESS, time.monotonic() - started, attempt, None, stats)
     return wh.records()[(run_ts, TRANSFORM)]

@@ -57,6 +57,10 @@ LOG_SCHEMA = T.StructType(
 )
 
 BOOTSTRAP = "Bootstrap"
+
+# Tasks that may run again for the same extract, each time replacing their result.
+REPEATED_TASKS = {"Landing"}
+
 SUCCESS = "Success"
 FAILED = "Failed"
 
@@ -114,7 +118,7 @@ class Warehouse:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def records(self) -> dict[tuple[dt.datetime | None, str], StageRecord]:
-        """The first committed record per (run time, task).
+        """The first committed record per (run time, task); the last one of ``REPEATED_TASKS``.
 
         The log has a few rows per hourly run, so it is read to the driver,
         once per commit of this object.
@@ -125,7 +129,7 @@ class Warehouse:
         out: dict[tuple[dt.datetime | None, str], StageRecord] = {}
         for r in rows:
             k = (r["run_ts"], r["task"])
-            if k not in out:
+            if k not in out or r["task"] in REPEATED_TASKS:
                 out[k] = StageRecord(r["run_ts"], r["task"], r["status"], r["attempt"], r["detail"], r["stats"] or [])
         self._records = out
         return out
@@ -158,7 +162,7 @@ class Warehouse:
         )
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/_log/{uuid.uuid4().hex}")
-        if self._records is not None and (run_ts, task) not in self._records:
+        if self._records is not None and ((run_ts, task) not in self._records or task in REPEATED_TASKS):
             self._records[(run_ts, task)] = StageRecord(run_ts, task, status, attempt, detail,
                                                         [dict(zip(STAT_TYPE.names, s)) for s in row[7]])
 
@@ -200,16 +204,18 @@ class Warehouse:
         return "starloom_" + hashlib.sha1(path.encode()).hexdigest()[:20]
 
     def write(self, df: DataFrame, layer: str, run_ts: dt.datetime | None, attempt: str, table: str,
-              observe: list | None = None, bucket_by: str | None = None) -> dict:
+              observe: list | None = None, bucket_by: str | None = None, first: bool = False) -> dict:
         """Write one table of an attempt; returns the ``observe`` aggregates, computed
         while writing so that no second pass over the rows is needed.
 
         With ``bucket_by`` the table is stored hash-bucketed on that key
         (:attr:`buckets` buckets, reported back as ``buckets``), so the next
         upsert on the key reads it already partitioned and shuffles only the
-        incoming rows.
+        incoming rows.  The ``first`` version of a table is dealt by key before
+        it is written, so that each bucket is one file; later ones already are.
         """
         path = f"{self.attempt_path(layer, run_ts, attempt)}/{table}"
+        df = df.repartition(self.buckets, bucket_by) if first and bucket_by else df
         obs = Observation(f"{layer}-{table}-{attempt}") if observe else None
         data = df.observe(obs, *observe) if observe else df
         writer = data.write.mode("errorifexists")

@@ -10,6 +10,8 @@ committed tables.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ from starloom.plans.star import (
     star_schema,
 )
 from starloom.plans.validation import rule_evidence
-from starloom.plans.warehouse import SUCCESS, Warehouse
-from starloom.session import warehouse_root
+from starloom.plans.warehouse import FAILED, SUCCESS, Warehouse
+from starloom.session import checkpoint_dir, warehouse_root
 from starloom.sources.extracts import earliest_extract, extract_times, one_extract, read_source, read_sources
 from starloom.spec import DIM_CUSTOMER_LIMITS, FCT_ORDER, SOURCE_TABLES, SOURCES
 from starloom.functions.calendar import dim_date
@@ -170,8 +172,11 @@ def elt_refresh_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- staging tables, one source table at a time ---------------------------------------
 def _stg(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Write one staging table under a folder of its own and return it as read back."""
     spec = SOURCES[name]
-    return stg_table(read_source(spark, source_dir, spec), spec)
+    path = f"{checkpoint_dir(spark)}/stg-{uuid.uuid4().hex}/{name}"
+    stg_table(read_source(spark, source_dir, spec), spec).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(spec.staging_schema()).parquet(path)
 
 
 def stg_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,10 +217,7 @@ def run_history_union(spark: SparkSession, source_dir: str) -> DataFrame:
     refresh's stage rows are appended to it, leaving the stored rows as they
     are; the result is read back from there.
     """
-    import uuid
-
     from starloom.plans.history import append_history, read_history
-    from starloom.session import checkpoint_dir
 
     path = f"{checkpoint_dir(spark)}/run-history-{uuid.uuid4().hex}"
     read_history(spark, f"{source_dir}/run_summary.parquet").write.mode("errorifexists").parquet(path)
@@ -265,20 +267,25 @@ FIRST_FACT_LOAD_SQL = _first_fact_load_sql()
 
 
 def snapshot_extract(spark: SparkSession, source_dir: str, extract_ts: dt.datetime | None = None) -> DataFrame:
-    """Snapshot one extract (by default the latest) to CSV, one dataset per table,
-    as the refresh's Extract stage.
+    """Snapshot one extract (by default the latest) to CSV, one dataset per table.
 
-    When the warehouse already snapshotted that extract, its committed
-    result is reported instead of writing it again.
+    The datasets lie in a folder of this job, where they replace those of
+    earlier calls, and each call adds an Extract row to the run log there.
     """
-    from starloom.plans.refresh import run_extract
+    from starloom.sources import snapshot
     from starloom.sources.extracts import latest_extract
 
     sources = read_sources(spark, source_dir)
-    wh = Warehouse(spark, warehouse_root(spark, source_dir))
+    wh = Warehouse(spark, f"{warehouse_root(spark, source_dir)}-snapshot")
     latest = extract_ts or latest_extract(sources)
-    rec = wh.records().get((latest, EXTRACT)) or run_extract(wh, latest, sources)
-    rows = [(s["table_name"], s["rows"]) for s in rec.stats]
+    started = time.monotonic()
+    try:
+        rows = snapshot.snapshot_extract(sources, latest, f"{wh.root}/extract")
+    except snapshot.SnapshotError as exc:
+        wh.commit(latest, EXTRACT, FAILED, 0.0, wh.new_attempt(), f"failed table: {exc.table}")
+        raise
+    stats = [{"table_name": name, "rows": n} for name, n in rows]
+    wh.commit(latest, EXTRACT, SUCCESS, time.monotonic() - started, wh.new_attempt(), None, stats)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -335,6 +342,10 @@ def staging_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     times = times.distinct()
     rejected = rule_evidence(sources, ("extract_ts",)).select("extract_ts").distinct()
     accepted = times.join(rejected, on="extract_ts", how="left_anti")
+    # One row an extract: read once, instead of validating again for every table.
+    times, accepted = (
+        spark.createDataFrame([tuple(r) for r in df.collect()], "extract_ts timestamp_ntz") for df in (times, accepted)
+    )
     parts = []
     for spec in SOURCE_TABLES:
         rows = sources[spec.name].join(accepted, on="extract_ts", how="left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job of this library relies on.
 SESSION_CONF = {
@@ -43,11 +44,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """The warehouse folder for the extracts in ``source_dir``, under the checkpoint folder.
 
-    The name is derived from the source folder and the library version, so
-    every job of this version reading the same extracts finds, resumes and
-    reuses the same warehouse, and a new version starts a fresh one.
+    Jobs reading the same extracts find, resume and reuse the same warehouse.
+    """
+    return f"{checkpoint_dir(spark)}/warehouse-{source_digest(spark, source_dir)}"
+
+
+def source_digest(spark: SparkSession, source_dir: str) -> str:
+    """A name for the state of the extracts in ``source_dir`` and the library version.
+
+    It covers number, size and times of the files, which Spark lists without
+    reading them, so extracts changed in place get a name of their own.
     """
     from starloom import __version__
+    from starloom.spec import SOURCE_TABLES
 
-    digest = hashlib.sha1(f"{source_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/warehouse-{digest}"
+    paths = [f"{source_dir}/{spec.source_name}.parquet" for spec in SOURCE_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.count("*"), F.sum("length"), F.max(F.unix_micros("modificationTime"))).first()
+    text = f"{source_dir.rstrip('/')}|{__version__}|{tuple(state)}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]

@@ -12,14 +12,15 @@ These options keep every value:
 * reads use the declared schema and ``FAILFAST``, so a value that does not
   fit its type fails the read instead of turning into NULL.
 
-The one text that cannot be told from NULL is the two characters ``\\N``
-themselves; :func:`count_for_csv` and the snapshot writer detect it and fail
-rather than changing it silently.
+A text that begins with a backslash is written with one more, so the text
+``\\N`` is never taken for NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,36 +44,19 @@ WRITE_OPTIONS = {**_COMMON, "quoteAll": True, "emptyValue": '""'}
 READ_OPTIONS = {**_COMMON, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
 
-class CsvValueError(ValueError):
-    """A value cannot be written to CSV without loss."""
-
-
-def holds_marker(df: DataFrame):
-    """Column that is true for a row holding the NULL marker as real text."""
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    cond = F.lit(False)
-    for c in text_cols:
-        cond = cond | F.coalesce(F.col(c) == NULL_MARKER, F.lit(False))
-    return cond
-
-
-def count_for_csv(df: DataFrame) -> int:
-    """Row count of ``df``, failing if any text equals the NULL marker.
-
-    One aggregate gives both answers, so checking costs no extra scan when
-    the caller needs the count anyway.
-    """
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(holds_marker(df)).alias("bad")).first()
-    if row["bad"]:
-        raise CsvValueError(f"{row['bad']} rows hold the text {NULL_MARKER!r}, which would read back as NULL")
-    return int(row["n"])
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with every text column that begins with a backslash changed."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.startswith(F.col(c), F.lit("\\")), change(F.col(c))).otherwise(F.col(c)) for c in names})
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a CSV dataset with a header at ``path``."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    escaped = _texts(df, lambda c: F.concat(F.lit("\\"), c))
+    escaped.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV dataset written by :func:`write_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    written = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return _texts(written, lambda c: F.substring(c, 2, 2**31 - 1))

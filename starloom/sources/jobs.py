@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import checkpoint_dir
-from starloom.sources.csv import count_for_csv, read_csv, write_csv
+from starloom.sources.csv import read_csv, write_csv
 from starloom.sources.extracts import extract_times, one_extract, read_source
 from starloom.sources.tables import append_by_name, create_table
 from starloom.spec import SOURCE_TABLES, SOURCES
@@ -23,7 +23,6 @@ def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     back = {}
     for spec in SOURCE_TABLES:
         df = read_source(spark, source_dir, spec)
-        count_for_csv(df)
         write_csv(df, f"{root}/{spec.source_name}", mode="errorifexists")
         back[spec.name] = read_csv(spark, f"{root}/{spec.source_name}", spec.source_schema())
     return back["customer"]

@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans.parallel import run_all
-from starloom.sources.csv import NULL_MARKER, CsvValueError, holds_marker, read_csv, write_csv
+from starloom.sources.csv import read_csv, write_csv
 from starloom.sources.extracts import one_extract
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, SOURCES
 
@@ -30,38 +29,27 @@ def snapshot_extract(
 ) -> list[tuple[str, int]]:
     """Write every row of one extract, all columns but ``extract_ts``, as CSV.
 
-    Each table goes to ``<out_dir>/<table>``, replacing earlier output
-    there; the six writes run as concurrent jobs.  Nothing is validated or
-    removed: repeated rows are written repeatedly.  Returns
-    ``[(table, rows written)]`` in table order (category ... order_detail);
-    if any table fails, a :class:`SnapshotError` names the first failing
-    one in that order and lists the tables before it.
+    Each table goes to ``<out_dir>/<table>``, replacing earlier output there.
+    Nothing is validated or removed: repeated rows are written repeatedly.
+    Tables are written in order (category ... order_detail), and the first
+    that fails ends the snapshot with a :class:`SnapshotError` that names it
+    and lists the tables before it.  Returns ``[(table, rows written)]``.
     """
-    rows = {spec.name: one_extract(sources[spec.name], extract_ts).drop(EXTRACT_TS) for spec in SOURCE_TABLES}
-    jobs = [(lambda name=name: _write_one(rows[name], f"{out_dir}/{name}")) for name in rows]
-    outcomes = run_all([(lambda job=job: _outcome(job)) for job in jobs])
-    written = []
-    for spec, (n, err) in zip(SOURCE_TABLES, outcomes):
-        if err is not None:
-            raise SnapshotError(spec.name, err, written) from err
-        written.append((spec.name, n))
+    written: list[tuple[str, int]] = []
+    for spec in SOURCE_TABLES:
+        try:
+            rows = one_extract(sources[spec.name], extract_ts).drop(EXTRACT_TS)
+            written.append((spec.name, _write_one(rows, f"{out_dir}/{spec.name}")))
+        except Exception as exc:
+            raise SnapshotError(spec.name, exc, written) from exc
     return written
 
 
 def _write_one(df: DataFrame, path: str) -> int:
-    """Write one table and return its row count, both in a single pass.
-
-    The count and the check that no text equals the NULL marker are
-    observed while writing; a dataset that fails the check is written but
-    reported as failed, so its folder is never used.
-    """
+    """Write one table and return its row count, both in a single pass."""
     obs = Observation(f"snapshot-{path}")
-    observed = spread(df).observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(holds_marker(df)).alias("bad"))
-    write_csv(observed, path)
-    result = obs.get
-    if result["bad"]:
-        raise CsvValueError(f"{result['bad']} rows hold the text {NULL_MARKER!r}, which would read back as NULL")
-    return int(result["rows"])
+    write_csv(spread(df).observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return int(obs.get["rows"])
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -75,13 +63,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def _outcome(job):
-    try:
-        return job(), None
-    except Exception as exc:  # reported per table, in table order, by the caller
-        return None, exc
-
-
 def read_snapshot(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The six tables of a snapshot, typed as their landing declarations."""
     return {name: read_csv(spark, f"{out_dir}/{name}", spec.landing_schema()) for name, spec in SOURCES.items()}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +9,13 @@ from starloom.plans.staging import LOAD, staging_tables
 from starloom.plans.star import TRANSFORM, final_tables
 from starloom.plans.warehouse import Warehouse
 from starloom.plans.warehouse_jobs import STAGE_STATS_SCHEMA, fact_with_line_keys, stage_stats
-from starloom.session import checkpoint_dir
+from starloom.session import checkpoint_dir, source_digest
 from starloom.spec import SOURCE_TABLES, SOURCES
 from starloom.streaming.refresh import source_stream, stream_refresh, stream_upsert, streamed_table
 
 
 def _root(spark: SparkSession, folder: str, kind: str) -> str:
-    from starloom import __version__
-
-    digest = hashlib.sha1(f"{folder.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/{kind}-{digest}"
+    return f"{checkpoint_dir(spark)}/{kind}-{source_digest(spark, folder)}"
 
 
 def run_stream_upsert(spark: SparkSession, folder: str, table: str = "order_detail") -> DataFrame:
@@ -40,9 +35,7 @@ def stream_upsert_order_detail(spark: SparkSession, folder: str) -> DataFrame:
 def _run_refresh(spark: SparkSession, folder: str, transform: bool) -> Warehouse:
     root = _root(spark, folder, "stream-refresh" if transform else "stream-staging")
     streams = {spec.name: source_stream(spark, folder, spec) for spec in SOURCE_TABLES}
-    q = stream_refresh(streams, root, f"{root}/_checkpoint", transform)
-    q.awaitTermination()
-    return Warehouse(spark, root)
+    return stream_refresh(streams, root, f"{root}/_checkpoint", transform)
 
 
 def stream_staging_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,12 +17,15 @@ import logging
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.plans.staging import LOAD, run_load, upsert_staging
-from starloom.plans.star import TRANSFORM, run_transform
+from starloom.functions.time import ts_literal
+from starloom.plans.refresh import load_run, transform_run
+from starloom.plans.staging import LOAD, unchanged_stats, upsert_staging
+from starloom.plans.star import TRANSFORM
 from starloom.plans.validation import table_rule_counts
 from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, TableSpec
@@ -33,12 +36,13 @@ LOG = logging.getLogger(__name__)
 def source_stream(spark: SparkSession, folder: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
     """A stream of the extract files of one source table in ``folder``.
 
-    Files named ``src_<table>*.parquet`` are picked up as they appear.
+    Whatever is named ``src_<table>*.parquet`` is picked up as it appears: single
+    files, and the part files of folders that Spark wrote.
     """
-    reader = spark.readStream.schema(spec.source_schema()).option("pathGlobFilter", f"{spec.source_name}*.parquet")
+    reader = spark.readStream.schema(spec.source_schema())
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{spec.source_name}*.parquet")
 
 
 def _times(batch: DataFrame) -> list[dt.datetime]:
@@ -90,7 +94,7 @@ def table_batch_handler(wh: Warehouse, spec: TableSpec) -> Callable[[DataFrame,
                     LOG.warning("extract %s of %s arrived after a later extract; rejected", run_ts, spec.name)
                     wh.commit(run_ts, task, FAILED, 0.0, wh.new_attempt(), "rejected: arrived after a later extract")
                     continue
-                apply_extract(wh, spec, batch.where(F.col(EXTRACT_TS) == F.lit(run_ts)), run_ts)
+                apply_extract(wh, spec, batch.where(F.col(EXTRACT_TS) == ts_literal(run_ts)), run_ts)
         finally:
             batch.unpersist()
 
@@ -144,73 +148,97 @@ def _inbox_task(epoch_id: int) -> str:
     return f"Inbox {epoch_id}"
 
 
-def refresh_batch_handler(wh: Warehouse, transform: bool) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the six-table stream.
+def _late_task(epoch_id: int) -> str:
+    return f"Late {epoch_id}"
 
-    Rows are first kept in an inbox (Parquet, partitioned by extract time and
-    table), committed once per micro-batch together with the list of
-    (table, extract) pairs the batch brought, so completeness is decided from
-    the run log alone.  Then every extract present in all six tables and not
-    yet loaded is loaded, oldest first, stopping at the first extract still
-    incomplete; its rows are read only from the inbox batches that hold it,
-    pruned to its partition.  With ``transform`` each successful load is
-    followed by the star build.
-    """
-    spark = wh.spark
-    inbox = f"{wh.root}/{INBOX}"
 
-    def epoch_path(epoch: str, attempt: str) -> str:
-        return f"{inbox}/epoch={epoch}/attempt={attempt}"
+def inbox_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of the six-table stream: keep each micro-batch in an inbox.
+
+    The inbox is Parquet, partitioned by extract time and table.  Each batch is
+    committed once, with the list of (table, extract) pairs it brought.  Rows
+    of an extract that was loaded before they came are kept but reported as
+    late (see :func:`late_rows`).
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if (None, _inbox_task(epoch_id)) not in wh.records():
-            attempt = wh.new_attempt()
-            batch.persist()
-            try:
-                pairs = sorted({(r["table_name"], r[EXTRACT_TS].isoformat())
-                                for r in batch.select("table_name", EXTRACT_TS).distinct().collect()
-                                if r[EXTRACT_TS] is not None})
-                batch.write.mode("errorifexists").partitionBy(EXTRACT_TS, "table_name").parquet(
-                    epoch_path(str(epoch_id), attempt))
-            finally:
-                batch.unpersist()
-            wh.commit(None, _inbox_task(epoch_id), SUCCESS, 0.0, attempt, json.dumps(pairs))
-        arrived: dict[dt.datetime, set[str]] = {}
-        holders: dict[dt.datetime, list[str]] = {}
-        for (ts, task), rec in wh.records().items():
-            if ts is not None or not task.startswith("Inbox "):
-                continue
-            for table, when in json.loads(rec.detail or "[]"):
-                t = dt.datetime.fromisoformat(when)
-                arrived.setdefault(t, set()).add(table)
-                holders.setdefault(t, []).append(epoch_path(task.split()[1], rec.attempt))
-        for run_ts in sorted(arrived):
-            if len(arrived[run_ts]) < len(SOURCE_TABLES):
-                break
-            if (run_ts, LOAD) not in wh.records():
-                paths = sorted(set(holders[run_ts]))
-                rows = spark.read.option("basePath", inbox).parquet(*paths).where(F.col(EXTRACT_TS) == F.lit(run_ts))
-                extract = {
-                    spec.name: rows.where(F.col("table_name") == spec.name).select(*spec.landing_schema().names)
-                    for spec in SOURCE_TABLES
-                }
-                run_load(wh, run_ts, extract)
-            load = wh.records().get((run_ts, LOAD))
-            if transform and load is not None and load.status == SUCCESS and (run_ts, TRANSFORM) not in wh.records():
-                run_transform(wh, run_ts)
+        if (None, _inbox_task(epoch_id)) in wh.records():
+            return
+        attempt = wh.new_attempt()
+        path = f"{wh.root}/{INBOX}/epoch={epoch_id}/attempt={attempt}"
+        batch.write.mode("errorifexists").partitionBy(EXTRACT_TS, "table_name").parquet(path)
+        try:
+            written = wh.spark.read.parquet(path).select("table_name", F.col(EXTRACT_TS).cast("timestamp_ntz")).distinct()
+            pairs = sorted((table, ts.isoformat()) for table, ts in written.collect() if ts is not None)
+        except AnalysisException:  # the batch had no rows
+            pairs = []
+        for when in sorted({when for _, when in pairs}):
+            run_ts = dt.datetime.fromisoformat(when)
+            if (run_ts, LOAD) in wh.records():
+                tables = ", ".join(table for table, own in pairs if own == when)
+                wh.commit(run_ts, _late_task(epoch_id), FAILED, 0.0, attempt, f"arrived after the load: rows of {tables}")
+        wh.commit(None, _inbox_task(epoch_id), SUCCESS, 0.0, attempt, json.dumps(pairs))
 
     return handle
 
 
-def stream_refresh(streams: dict[str, DataFrame], root: str, checkpoint: str, transform: bool) -> StreamingQuery:
-    """Start loading (and with ``transform``, building the star from) the six streams."""
+def late_rows(wh: Warehouse) -> DataFrame:
+    """Extracts of which rows came after their load, and what came; these rows are not loaded."""
+    return wh.log().where(F.col("task").startswith("Late ")).select("run_ts", "detail")
+
+
+def load_inbox(wh: Warehouse, transform: bool) -> None:
+    """Load what the inbox holds, oldest extract first, each followed by the star build with ``transform``.
+
+    An extract waits until all six tables have rows of it, or until a later one
+    is complete: then nothing more is expected of it, and a table without rows
+    is empty.  An extract older than one already loaded is recorded as failed.
+    """
+    inbox = f"{wh.root}/{INBOX}"
+    arrived: dict[dt.datetime, set[str]] = {}
+    holders: dict[dt.datetime, set[str]] = {}
+    for (ts, task), rec in wh.records().items():
+        if ts is None and task.startswith("Inbox "):
+            for table, when in json.loads(rec.detail or "[]"):
+                run_ts = dt.datetime.fromisoformat(when)
+                arrived.setdefault(run_ts, set()).add(table)
+                holders.setdefault(run_ts, set()).add(f"{inbox}/epoch={task.split()[1]}/attempt={rec.attempt}")
+    complete = [run_ts for run_ts, tables in arrived.items() if len(tables) == len(SOURCE_TABLES)]
+    for run_ts in sorted(t for t in arrived if complete and t <= max(complete)):
+        if (run_ts, LOAD) not in wh.records():
+            names = [spec.name for spec in SOURCE_TABLES]
+            last = max((ts for ts, task in wh.records() if task == LOAD), default=run_ts)
+            if run_ts < last:
+                stats = unchanged_stats(wh.last_success(LOAD, before=run_ts), names)
+                wh.commit(run_ts, LOAD, FAILED, 0.0, wh.new_attempt(), "arrived after a later extract", stats)
+                continue
+            rows = wh.spark.read.option("basePath", inbox).parquet(*sorted(holders[run_ts]))
+            rows = rows.where(F.col(EXTRACT_TS) == ts_literal(run_ts))
+            extract = {
+                spec.name: rows.where(F.col("table_name") == spec.name).select(*spec.landing_schema().names)
+                for spec in SOURCE_TABLES
+            }
+            load_run(wh, run_ts, lambda extract=extract: extract)
+        if transform and wh.records()[(run_ts, LOAD)].status == SUCCESS and (run_ts, TRANSFORM) not in wh.records():
+            transform_run(wh, run_ts)
+
+
+def stream_refresh(streams: dict[str, DataFrame], root: str, checkpoint: str, transform: bool) -> Warehouse:
+    """Take in all that the six streams hold by now, then load it (and with ``transform``, build the star).
+
+    Loading waits for the streams to catch up, so an extract may be spread over
+    any number of micro-batches.
+    """
     spark = next(iter(streams.values())).sparkSession
     wh = Warehouse(spark, root)
     if transform:
         wh.bootstrap()
-    return (
-        tagged_union(streams).writeStream.foreachBatch(refresh_batch_handler(wh, transform))
+    query = (
+        tagged_union(streams).writeStream.foreachBatch(inbox_handler(wh))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    query.awaitTermination()
+    load_inbox(wh, transform)
+    return wh

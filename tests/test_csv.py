@@ -8,7 +8,7 @@ import decimal
 import pytest
 from pyspark.sql import types as T
 
-from starloom.sources.csv import CsvValueError, count_for_csv, read_csv, write_csv
+from starloom.sources.csv import read_csv, write_csv
 
 SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -31,23 +31,19 @@ ODD = [
     (9, '"', None, None, None),
     (10, " ", None, None, None),
     (10, " ", None, None, None),
+    (11, "\\N", None, None, None),
+    (12, "\\", None, None, None),
+    (13, "\\\\N and \\more", None, None, None),
 ]
 
 
 def test_round_trip_keeps_every_value(spark, scratch_dir):
     df = spark.createDataFrame(ODD, SCHEMA)
-    assert count_for_csv(df) == len(ODD)
     write_csv(df, f"{scratch_dir}/t")
     back = read_csv(spark, f"{scratch_dir}/t", SCHEMA)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(ODD, key=repr)
 
 
-def test_text_equal_to_null_marker_is_refused(spark):
-    df = spark.createDataFrame([(1, "\\N", None, None, None)], SCHEMA)
-    with pytest.raises(CsvValueError):
-        count_for_csv(df)
-
-
 def test_value_that_does_not_fit_fails_the_read(spark, scratch_dir):
     bad = spark.createDataFrame([("x1", "a")], "id string, s string")
     write_csv(bad, f"{scratch_dir}/bad")

@@ -101,3 +101,53 @@ def test_run_history_union_keeps_every_stored_row(spark):
     added = Counter(tuple(r)[1:] for r in wj.elt_refresh_history(spark, folder).collect())
     got = Counter(tuple(r) for r in wj.run_history_union(spark, folder).collect())
     assert got == stored + added
+
+
+def test_a_second_landing_replaces_the_first(spark, scratch_dir):
+    from starloom.plans.staging import refresh_landing
+    from starloom.plans.warehouse import Warehouse
+    from starloom.sources.extracts import earliest_extract, one_extract, read_sources
+    from starloom.spec import SOURCE_TABLES
+
+    sources = read_sources(spark, data_dir("sf0.001"))
+    first = earliest_extract(sources)
+    extract = {name: one_extract(df, first).drop("extract_ts") for name, df in sources.items()}
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    refresh_landing(wh, first, extract)
+    extract["order_detail"] = extract["order_detail"].withColumn("quantity", extract["order_detail"].quantity + 1)
+    for reader in (wh, Warehouse(spark, wh.root)):
+        record = refresh_landing(reader, first, extract)
+        assert _same(reader.read("landing", record, "order_detail", SOURCES["order_detail"].landing_schema()),
+                     extract["order_detail"].select(*SOURCES["order_detail"].landing_schema().names))
+    assert len(SOURCE_TABLES) == 6
+
+
+def test_snapshot_stops_at_the_first_failing_table(spark, scratch_dir):
+    import os
+
+    from starloom.sources.extracts import earliest_extract, read_sources
+    from starloom.sources.snapshot import SnapshotError, snapshot_extract
+
+    sources = read_sources(spark, data_dir("sf0.001"))
+    first = earliest_extract(sources)
+    sources["customer"] = sources["customer"].selectExpr("*", "raise_error('made up for this test') AS broken")
+    with pytest.raises(SnapshotError) as failure:
+        snapshot_extract(sources, first, f"{scratch_dir}/csv")
+    assert failure.value.table == "customer"
+    assert not os.path.exists(f"{scratch_dir}/csv/orders")
+
+
+def test_staging_queries_store_their_table(spark):
+    import os
+
+    table = wj.stg_category(spark, data_dir("sf0.001"))
+    assert table.count() > 0
+    assert all(os.path.exists(f.removeprefix("file://")) for f in table.inputFiles())
+
+
+def test_unique_check_finds_repeated_rows(spark):
+    from starloom.operators.checks import unique_violations
+
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), (None, 2), (None, 2)], "order_id string, n int")
+    assert unique_violations(rows, ["order_id"], "order_id", "order_id").count() >= 1
+    assert unique_violations(rows.where("order_id = 'b'"), ["order_id"], "order_id", "order_id").count() == 0

@@ -13,8 +13,8 @@ from starloom.plans.refresh import elt_refresh
 from starloom.plans.warehouse import Warehouse
 
 
-class Stop(Exception):
-    """Stands for the job being killed."""
+class Stop(BaseException):
+    """Stands for the job being killed, which no error handling sees."""
 
 
 def _tables(spark, root):
@@ -75,3 +75,34 @@ def test_stop_between_stages_and_resume(spark, uninterrupted, monkeypatch):
     monkeypatch.setattr(Warehouse, "commit", original)
     elt_refresh(spark, folder, root)
     assert _tables(spark, root) == expected
+
+
+@pytest.mark.parametrize("stage", ["run_load", "run_transform"])
+def test_an_error_in_a_stage_is_recorded_and_later_runs_happen(spark, uninterrupted, monkeypatch, stage):
+    from starloom.plans import refresh
+
+    folder, _ = uninterrupted
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"error-{stage}")
+    original, failed = getattr(refresh, stage), []
+
+    def broken_once(wh, run_ts, *rest):
+        if not failed:
+            failed.append(run_ts)
+            raise ValueError("made up for this test")
+        return original(wh, run_ts, *rest)
+
+    monkeypatch.setattr(refresh, stage, broken_once)
+    wh = elt_refresh(spark, folder, root)
+    task = {"run_load": "Load", "run_transform": "Transform"}[stage]
+    record = wh.records()[(failed[0], task)]
+    assert (record.status, record.detail) == ("Failed", "ValueError: made up for this test")
+    assert wh.last_success(task).run_ts > failed[0]
+
+
+def test_first_load_writes_one_file_for_each_bucket(spark, uninterrupted):
+    folder, _ = uninterrupted
+    wh = Warehouse(spark, os.path.join(spark.conf.get("spark.checkpoint.dir"), "restart-uninterrupted"))
+    first = min(ts for (ts, task), r in wh.records().items() if task == "Load" and r.status == "Success")
+    record = wh.records()[(first, "Load")]
+    path = f"{wh.attempt_path('staging', first, record.attempt)}/order_detail"
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) <= wh.buckets

@@ -15,7 +15,7 @@ from starloom.plans.staging import LOAD, staging_tables
 from starloom.plans.star import TRANSFORM, final_tables
 from starloom.plans.warehouse import Warehouse
 from starloom.spec import SOURCE_TABLES, SOURCES
-from starloom.streaming.refresh import source_stream, stream_refresh, stream_upsert, streamed_table
+from starloom.streaming.refresh import late_rows, source_stream, stream_refresh, stream_upsert, streamed_table
 
 
 def _extract_times(folder):
@@ -71,7 +71,7 @@ def test_stream_refresh_matches_batch_refresh(spark, scratch_dir):
 
     def run():
         streams = {spec.name: source_stream(spark, inbox, spec) for spec in SOURCE_TABLES}
-        stream_refresh(streams, root, f"{root}/_ck", transform=True).awaitTermination()
+        stream_refresh(streams, root, f"{root}/_ck", transform=True)
 
     run()
     wh = Warehouse(spark, root)
@@ -94,3 +94,28 @@ def test_stream_refresh_matches_batch_refresh(spark, scratch_dir):
     exp_star = wj.current_star(batch)
     for name in got_star:
         assert _rows(got_star[name]) == _rows(exp_star[name]), name
+
+
+def test_tables_stored_as_folders_stream_in_several_batches(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    for spec in SOURCE_TABLES:
+        rows = spark.read.parquet(f"{folder}/src_{spec.name}.parquet")
+        rows.repartition(3).write.parquet(f"{scratch_dir}/in/src_{spec.name}.parquet")
+    streams = {spec.name: source_stream(spark, f"{scratch_dir}/in", spec, max_files=1) for spec in SOURCE_TABLES}
+    wh = stream_refresh(streams, f"{scratch_dir}/wh", f"{scratch_dir}/ck", transform=False)
+    assert late_rows(wh).count() == 0
+    expected = wj.current_staging(wj.refreshed(spark, folder))
+    for name, got in staging_tables(wh, wh.last_success(LOAD)).items():
+        assert _rows(got) == _rows(expected[name]), name
+
+
+def test_rows_after_the_load_are_reported(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    os.makedirs(f"{scratch_dir}/in")
+    first = _extract_times(folder)[0]
+    for n in (0, 1):
+        for spec in SOURCE_TABLES[: 6 if n == 0 else 1]:
+            _drop_extract(folder, f"{scratch_dir}/in", spec.name, first, n)
+        streams = {spec.name: source_stream(spark, f"{scratch_dir}/in", spec) for spec in SOURCE_TABLES}
+        wh = stream_refresh(streams, f"{scratch_dir}/wh", f"{scratch_dir}/ck", transform=False)
+    assert [tuple(r) for r in late_rows(wh).collect()] == [(first, "arrived after the load: rows of category")]
