@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.staging import LOAD, run_load, unchanged_stats
 from starloom.plans.star import TRANSFORM, run_transform
-from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
+from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse, now
 from starloom.sources.extracts import extract_times, read_sources
+from starloom.sources.jdbc import read_database
 from starloom.sources.snapshot import SnapshotError, read_snapshot, snapshot_extract
 from starloom.spec import SOURCE_TABLES, STAR_TABLES
 
@@ -100,3 +101,30 @@ def elt_refresh(spark: SparkSession, source_dir: str, root: str) -> Warehouse:
     """Refresh the warehouse at ``root`` from the extracts in ``source_dir``."""
     return refresh_sources(spark, read_sources(spark, source_dir), root)
 
+
+def refresh_database(
+    spark: SparkSession,
+    url: str,
+    root: str,
+    run_ts: dt.datetime | None = None,
+    tables: dict[str, str] | None = None,
+    num_partitions: int = 8,
+    options: dict | None = None,
+) -> Warehouse:
+    """Refresh the warehouse at ``root`` from a database as it stands now.
+
+    The Extract stage reads each table once; the later stages read its
+    snapshot.  A database that can't be read fails the Extract stage.  Calling
+    again with the ``run_ts`` of a run that was cut off resumes that run.
+    """
+    run_ts = run_ts or now()
+    wh = Warehouse(spark, root)
+    sources: dict[str, DataFrame] = {}
+    if (run_ts, EXTRACT) not in wh.records():
+        try:
+            sources = read_database(spark, url, run_ts, tables, num_partitions, options)
+        except Exception as exc:
+            LOG.exception("%s of run %s failed", EXTRACT, run_ts)
+            wh.commit(run_ts, EXTRACT, FAILED, 0.0, wh.new_attempt(), f"{type(exc).__name__}: {exc}"[:1000])
+            return wh
+    return refresh_sources(spark, sources, root, [run_ts])

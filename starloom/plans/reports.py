@@ -1,100 +1,108 @@
 """Reports over the star schema after the refresh.
 
-Every report starts from the fact joined to the calendar (broadcast, fixed
-size) and, where needed, to the product and customer dimensions.  Facts are
-aggregated before anything is ranked or compared, so windows only ever see
-one row per group of the result.
+Facts are joined to the calendar (broadcast, fixed size) and added up by their
+own keys.  Only these sums meet the product and customer dimensions, so a
+product or customer on a large part of all lines costs one row a day at most.
+Windows see one row per group of the result.
+
+Every report takes the folder of the extracts and refreshes their warehouse
+first; with ``wh``, it reads that warehouse as it stands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.topk import top_k_per_group
+from starloom.plans.warehouse import Warehouse
 from starloom.plans.warehouse_jobs import current_star, refreshed
 
 
-def star_lines(spark: SparkSession, source_dir: str, with_product: bool = True, with_customer: bool = False) -> DataFrame:
-    """Fact rows with their calendar columns and, as asked for, those of products and customers.
+def dated_lines(wh: Warehouse) -> DataFrame:
+    """Fact rows with the calendar columns that reports group by."""
+    days = wh.dim_date().select(
+        "date_id", "date_actual", F.col("year_actual").alias("year"), F.col("month_actual").alias("month"),
+        F.col("quarter_actual").alias("quarter"), "week_of_year_iso", "first_day_of_week", "weekend_indr",
+    )
+    return current_star(wh)["fct_order"].join(F.broadcast(days), on="date_id", how="inner")
+
+
+def line_sums(lines: DataFrame, *by: str) -> DataFrame:
+    """Number of lines and their quantity per group."""
+    return lines.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"))
 
-    Every fact row joins: the fact only holds keys the dimensions had when it
-    was built, and dimension rows are never removed.
+
+def with_products(wh: Warehouse, sums: DataFrame) -> DataFrame:
+    """Sums per ``product_id`` with the product's own columns.
+
+    Every row joins: the fact only holds keys the dimension had when it was
+    built, and dimension rows are never removed.
     """
-    wh = refreshed(spark, source_dir)
-    star = current_star(wh)
-    dd = F.broadcast(wh.dim_date().select(
-        "date_id", "date_actual", "year_actual", "month_actual", "quarter_actual", "week_of_year_iso",
-        "first_day_of_week", "weekend_indr",
-    ))
-    lines = star["fct_order"].join(dd, on="date_id", how="inner")
-    if with_product:
-        dp = star["dim_product"].select(
-            "product_id", "product_nk", F.col("name").alias("product_name"), "category_name"
-        )
-        lines = lines.join(dp, on="product_id", how="inner")
-    if with_customer:
-        dc = star["dim_customer"].select("customer_id", "customer_nk")
-        lines = lines.join(dc, on="customer_id", how="inner")
-    return lines
-
-
-def _lines_quantity():
-    return [F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity")]
-
-
-def quantity_by_month_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    products = current_star(wh)["dim_product"]
+    return sums.join(products.select("product_id", "product_nk", F.col("name").alias("product_name"), "category_name"), "product_id")
+
+
+def added(column: str) -> Column:
+    return F.sum(column).cast("bigint").alias(column)
+
+
+def quantity_by_month_category(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Lines and quantity per calendar month and product category."""
-    return star_lines(spark, source_dir).groupBy(
-        F.col("year_actual").alias("year"), F.col("month_actual").alias("month"), "category_name"
-    ).agg(*_lines_quantity())
+    wh = wh or refreshed(spark, source_dir)
+    sums = with_products(wh, line_sums(dated_lines(wh), "year", "month", "product_id"))
+    return sums.groupBy("year", "month", "category_name").agg(added("lines"), added("quantity"))
 
 
-def weekend_weekday_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekend_weekday_quantity(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Weekend against weekday lines and quantity per category, with each part's share."""
-    parts = star_lines(spark, source_dir).groupBy("category_name", "weekend_indr").agg(*_lines_quantity())
+    wh = wh or refreshed(spark, source_dir)
+    sums = with_products(wh, line_sums(dated_lines(wh), "weekend_indr", "product_id"))
+    parts = sums.groupBy("category_name", "weekend_indr").agg(added("lines"), added("quantity"))
     total = F.sum("quantity").over(Window.partitionBy("category_name"))
     return parts.withColumn("share", F.col("quantity").cast("double") / total)
 
 
-def top_products_by_category(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source_dir: str, k: int = 10, wh: Warehouse | None = None) -> DataFrame:
     """The ``k`` products with the largest quantity in each category; ties by product key."""
-    per_product = star_lines(spark, source_dir).groupBy("category_name", "product_nk", "product_name").agg(
-        F.sum("quantity").cast("bigint").alias("quantity")
-    )
+    wh = wh or refreshed(spark, source_dir)
+    per_product = with_products(wh, line_sums(dated_lines(wh), "product_id"))
     ranked = top_k_per_group(
-        per_product, ["category_name"], [F.col("quantity").desc(), F.col("product_nk").asc()], k, "product_nk"
+        per_product.select("category_name", "product_nk", "product_name", "quantity"),
+        ["category_name"], [F.col("quantity").desc(), F.col("product_nk").asc()], k, "product_nk",
     )
     return ranked.select("category_name", "rank", "product_nk", "product_name", "quantity")
 
 
-def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_activity(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Lines, quantity, first and last order date and active days per customer."""
-    return star_lines(spark, source_dir, with_product=False, with_customer=True).groupBy("customer_nk").agg(
-        *_lines_quantity(),
+    wh = wh or refreshed(spark, source_dir)
+    per_customer = line_sums(dated_lines(wh), "customer_id", "date_actual").groupBy("customer_id").agg(
+        added("lines"),
+        added("quantity"),
         F.min("date_actual").alias("first_date"),
         F.max("date_actual").alias("last_date"),
-        F.count_distinct("date_actual").alias("active_days"),
+        F.count("date_actual").alias("active_days"),
     )
+    customers = current_star(wh)["dim_customer"].select("customer_id", "customer_nk")
+    return per_customer.join(customers, "customer_id").select("customer_nk", *per_customer.columns[1:])
 
 
-def status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def status_mix_by_month(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Lines and quantity per month and status as stored in the fact."""
-    return star_lines(spark, source_dir, with_product=False).groupBy(
-        F.col("year_actual").alias("year"), F.col("month_actual").alias("month"), "status"
-    ).agg(*_lines_quantity())
+    return line_sums(dated_lines(wh or refreshed(spark, source_dir)), "year", "month", "status")
 
 
-def iso_week_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+def iso_week_quantity(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Lines and quantity per ISO week label, with the week's Monday."""
-    return star_lines(spark, source_dir, with_product=False).groupBy("week_of_year_iso", "first_day_of_week").agg(*_lines_quantity())
+    return line_sums(dated_lines(wh or refreshed(spark, source_dir)), "week_of_year_iso", "first_day_of_week")
 
 
-def quarterly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarterly_category_growth(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Quantity per category and quarter against the immediately preceding quarter."""
-    per_q = star_lines(spark, source_dir).groupBy(
-        "category_name", F.col("year_actual").alias("year"), F.col("quarter_actual").alias("quarter")
-    ).agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    wh = wh or refreshed(spark, source_dir)
+    sums = with_products(wh, line_sums(dated_lines(wh), "year", "quarter", "product_id"))
+    per_q = sums.groupBy("category_name", "year", "quarter").agg(added("quantity"))
     idx = F.col("year") * 4 + F.col("quarter") - 1
     cur = per_q.withColumn("__q", idx)
     prev = per_q.select("category_name", (idx + 1).alias("__q"), F.col("quantity").alias("previous_quantity"))
@@ -109,9 +117,9 @@ def quarterly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame
                          growth.alias("growth"))
 
 
-def first_order_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+def first_order_cohorts(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Customers active in each month after their first fact month, per cohort month."""
-    months = star_lines(spark, source_dir, with_product=False).select(
+    months = dated_lines(wh or refreshed(spark, source_dir)).select(
         "customer_id", F.trunc("date_actual", "month").alias("month")
     ).distinct()
     cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
@@ -122,24 +130,34 @@ def first_order_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("customers"))
 
 
-def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_month(
+    spark: SparkSession, source_dir: str, rsd: float = 0.01, wh: Warehouse | None = None
+) -> DataFrame:
     """Estimated distinct ordering customers per month (HyperLogLog++, relative error ``rsd``)."""
-    return star_lines(spark, source_dir, with_product=False).groupBy(
-        F.col("year_actual").alias("year"), F.col("month_actual").alias("month")
-    ).agg(F.approx_count_distinct("customer_id", rsd=rsd).cast("double").alias("approx_customers"))
+    return dated_lines(wh or refreshed(spark, source_dir)).groupBy("year", "month").agg(
+        F.approx_count_distinct("customer_id", rsd=rsd).cast("double").alias("approx_customers")
+    )
 
 
-def approx_quantity_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of line quantity per category.
+def approx_quantity_quantiles(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Median and 90th percentile of line quantity per category.
 
-    ``percentile_approx`` keeps a mergeable summary per partition, so the
-    rank error is at most ``1 / accuracy`` without gathering any group.
+    Lines are counted per product and quantity first, so the ranks are found
+    among distinct quantities, of which there are few.
     """
-    q = star_lines(spark, source_dir).groupBy("category_name").agg(
-        F.percentile_approx("quantity", [0.5, 0.9], accuracy).alias("q")
+    wh = wh or refreshed(spark, source_dir)
+    counts = current_star(wh)["fct_order"].groupBy("product_id", "quantity").agg(F.count("quantity").alias("lines"))
+    counts = with_products(wh, counts).groupBy("category_name", "quantity").agg(added("lines"))
+    category = Window.partitionBy("category_name")
+    ranks = counts.select(
+        "category_name", "quantity", F.sum("lines").over(category).alias("all"),
+        F.sum("lines").over(category.orderBy("quantity")).alias("up_to"),
+    )
+    at = {"p50": 0.5, "p90": 0.9}
+    return ranks.groupBy("category_name").agg(
+        *(F.min(F.when(F.col("up_to") >= share * F.col("all"), F.col("quantity"))).cast("double").alias(name)
+          for name, share in at.items())
     )
-    return q.select("category_name", F.col("q")[0].cast("double").alias("p50"),
-                    F.col("q")[1].cast("double").alias("p90"))
 
 
 # -- SQL stating the same results (DuckDB, over the star tables fct_order, dim_date, dim_product and

@@ -31,11 +31,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs keep their warehouses and intermediate tables there, so it must be
     a folder every executor can reach.  When it is unset, the session's
     ``spark.sql.warehouse.dir``, the other shared location a cluster names,
-    is used instead.
+    is used instead, unless it is a local folder and the executors run elsewhere.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir", None)
+        if path and path.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local"):
+            path = None
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")

@@ -9,11 +9,12 @@ import pytest
 
 from conftest import data_dir
 from starloom.plans import warehouse_jobs as wj
-from starloom.sources.extracts import read_source
+from starloom.plans.refresh import refresh_database, refresh_sources
+from starloom.sources.extracts import extract_times, one_extract, read_source, read_sources
 from starloom.sources.jdbc import jdbc_append, jdbc_table_scan
 from starloom.sources.jobs import table_append
 from starloom.sources.tables import SchemaMismatch, append_by_name, create_table
-from starloom.spec import SOURCES
+from starloom.spec import SOURCE_TABLES, SOURCES
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -70,6 +71,32 @@ def test_jdbc_scan_with_text_key_predicates(spark):
     assert _same(got, src)
 
 
+def test_refresh_from_a_database_equals_one_from_extracts(spark, scratch_dir):
+    sources = read_sources(spark, data_dir("sf0.001"))
+    run_ts = extract_times(sources)[0]
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    for spec in SOURCE_TABLES:
+        jdbc_append(one_extract(sources[spec.name], run_ts).drop("extract_ts"), url, f"src_{spec.name}", DERBY, spec.landing_schema())
+    names = {spec.name: f"src_{spec.name}" for spec in SOURCE_TABLES}
+    live = refresh_database(spark, url, f"{scratch_dir}/live", run_ts, names, options=DERBY)
+    stored = refresh_sources(spark, sources, f"{scratch_dir}/stored", [run_ts])
+    assert [r.status for r in live.records().values()] == ["Success"] * 4
+    for name, rows in wj.current_star(stored).items():
+        assert rows.count() and _same(wj.current_star(live)[name], rows)
+
+
+def test_a_database_without_the_tables_fails_the_extract(spark, scratch_dir):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    wh = refresh_database(spark, url, scratch_dir, options=DERBY)
+    assert [(task, r.status) for (_, task), r in wh.records().items()] == [("Extract", "Failed")]
+
+
+def test_a_database_append_refuses_unknown_columns(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    with pytest.raises(SchemaMismatch):
+        jdbc_append(spark.range(1), url, "CATEGORY", DERBY, SOURCES["category"].landing_schema())
+
+
 def test_snapshot_and_landing(spark):
     folder = data_dir("sf0.01")
     counts = {r["table_name"]: r["row_count"] for r in wj.snapshot_extract(spark, folder).collect()}

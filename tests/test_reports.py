@@ -10,6 +10,8 @@ from compare import normalized
 from conftest import data_dir
 from starloom.plans import reports
 from starloom.plans import warehouse_jobs as wj
+from starloom.plans.refresh import refresh_sources
+from starloom.sources.extracts import extract_times, read_sources
 
 SQL = {
     "quantity_by_month_category": reports.QUANTITY_BY_MONTH_CATEGORY_SQL,
@@ -77,3 +79,17 @@ def test_approximate_quantiles_within_rank_error(spark, star_db):
             assert v in values
             assert sum(1 for x in values if x <= v) >= (q - 0.01) * n
             assert sum(1 for x in values if x < v) <= (q + 0.01) * n
+
+
+@pytest.mark.parametrize("name", ["quantity_by_month_category", "top_products_by_category", "customer_activity"])
+def test_lines_are_added_up_before_they_join_a_dimension(spark, star_db, name):
+    folder, _ = star_db
+    plan = getattr(reports, name)(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Join Inner"):]
+
+
+def test_a_report_reads_the_warehouse_it_is_given(spark, scratch_dir):
+    sources = read_sources(spark, data_dir("sf0.001"))
+    wh = refresh_sources(spark, sources, scratch_dir, extract_times(sources)[:1])
+    lines = reports.status_mix_by_month(spark, "unused", wh=wh).agg({"lines": "sum"}).first()[0]
+    assert lines == wj.current_star(wh)["fct_order"].count() > 0
