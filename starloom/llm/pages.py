@@ -317,9 +317,10 @@ def labels(page: Page) -> np.ndarray | None:
 
 def learn_layouts(pages: DataFrame) -> BoostedTrees:
     """Trees that tell articles from what surrounds them, from a bounded sample of ``html``."""
-    rows = pages.where("html is not null").select("html")
+    rows = pages.where("html is not null").select("page_id", "html")
     share = min(1.0, SAMPLE_PAGES / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000)
+    # By id and page, so that many copies of one page are never chosen together.
+    chosen = rows.where(F.pmod(F.xxhash64("page_id", "html"), F.lit(1_000_000)) < share * 1_000_000)
     sources = sorted(row.html for row in chosen.select(F.substring("html", 1, 50_000).alias("html")).toLocalIterator())
     real = [parse(source) for source in sources]
     texts = [" ".join(words for _, words, _ in page.blocks) for page in real]

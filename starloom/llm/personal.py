@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,6 +36,9 @@ KINDS = ("email", "ip", "card", "phone")
 #: Documents with exact finds from which the trees learn, at most about.
 SAMPLE_DOCUMENTS = 1500
 
+#: Characters at the start of such a document from which they learn.
+SAMPLE_CHARACTERS = 100_000
+
 #: Share of true finds that the threshold must reach on examples kept from training.
 PRECISION = 0.995
 
@@ -95,6 +99,30 @@ def exact_spans(text: str) -> list[Span]:
     return found
 
 
+class Occupied:
+    """Places that spans take up, kept as sorted stretches that touch nowhere, for quick tests in long texts."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for span in sorted(spans, key=lambda s: s.start):
+            if self.ends and span.start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], span.end)
+            else:
+                self.starts.append(span.start)
+                self.ends.append(span.end)
+
+    def touches(self, span: Span) -> bool:
+        at = bisect(self.ends, span.start)
+        return at < len(self.starts) and self.starts[at] < span.end
+
+    def add(self, span: Span) -> None:
+        """Take up a span that touches no other."""
+        at = bisect(self.ends, span.start)
+        self.starts.insert(at, span.start)
+        self.ends.insert(at, span.end)
+
+
 def propose_spans(text: str) -> list[Span]:
     """Places that may hold personal data in another form; they may overlap."""
     found = []
@@ -178,8 +206,9 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[list[float], int]]
                     whole = abs(proposed.start - len(before)) <= 1 and abs(proposed.end - len(before) - len(written)) <= 1
                     valid = proposed.kind != "card" or passes_luhn(digits_of(written))
                     yield describe(changed, proposed), int(label and whole and proposed.kind == span.kind and valid)
+    occupied = Occupied(exact)
     for span in propose_spans(text):
-        if not any(span.start < e.end and e.start < span.end for e in exact):
+        if not occupied.touches(span):
             yield describe(text, span), 0
 
 
@@ -195,7 +224,7 @@ def learn_personal_data(documents: DataFrame) -> PersonalDataModel | None:
         for batch in batches:
             x, y = [], []
             for text in batch.column(0).to_pylist():
-                for features, label in examples(text[:100_000], random.Random(len(text))):
+                for features, label in examples(text[:SAMPLE_CHARACTERS], random.Random(len(text))):
                     x.append(features)
                     y.append(label)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int32())], names=["x", "y"])
@@ -204,7 +233,8 @@ def learn_personal_data(documents: DataFrame) -> PersonalDataModel | None:
     likely = documents.where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]{13}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]"))
     count = likely.count()
     share = min(1.0, SAMPLE_DOCUMENTS / max(count, 1))
-    chosen = likely.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    # By id and text, so that many copies of one text are never chosen together.
+    chosen = likely.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
     rows = chosen.select("text").mapInArrow(run, "x array<double>, y int").toArrow()
     y = rows["y"].to_numpy()
     if not y.any() or y.all():
@@ -225,15 +255,16 @@ def learn_personal_data(documents: DataFrame) -> PersonalDataModel | None:
 def find_spans(text: str, model: PersonalDataModel | None) -> tuple[list[Span], list[Span]]:
     """Exact finds, and those that the trees add, by kind and place."""
     exact = exact_spans(text)
-    proposed = propose_spans(text) if model else []
-    proposed = [s for s in proposed if not any(s.start < e.end and e.start < s.end for e in exact)]
+    occupied = Occupied(exact)
+    proposed = [s for s in propose_spans(text) if not occupied.touches(s)] if model else []
     if not proposed:
         return exact, []
     scores = model.trees.probabilities(np.array([describe(text, span) for span in proposed]))
     added: list[Span] = []
     for i in np.argsort(-scores, kind="stable"):
         span = proposed[i]
-        if scores[i] >= model.threshold and not any(span.start < e.end and e.start < span.end for e in added):
+        if scores[i] >= model.threshold and not occupied.touches(span):
+            occupied.add(span)
             added.append(span)
     return exact, sorted(added, key=lambda s: (KINDS.index(s.kind), s.start))
 

@@ -106,6 +106,18 @@ def test_personal_data(spark):
     assert personal.personal_data(table, None).count() == table.count()
 
 
+def test_overlaps_are_found_as_by_comparing_all_spans():
+    rng = random.Random(6)
+    spans = [personal.Span("card", a, a + rng.randint(1, 9)) for a in rng.choices(range(400), k=60)]
+    occupied = personal.Occupied(spans[:30])
+    taken = spans[:30]
+    for span in spans[30:]:
+        assert occupied.touches(span) == any(span.start < e.end and e.start < span.end for e in taken)
+        if not occupied.touches(span):
+            occupied.add(span)
+            taken.append(span)
+
+
 def test_pages(spark):
     rng = random.Random(5)
     texts = [" ".join(rng.choice(["river", "stone", "light", "of", "the", "old."]) for _ in range(300)) for _ in range(20)]
