@@ -4,11 +4,11 @@ Every table is first brought to one long shape: ``table_name, extract_ts,
 key_value`` (the key as text) and ``vals``, the tracked columns as an array of
 text.  Each type has one canonical text form (plain digits, two-place
 decimals, ISO dates), so two values are equal exactly when their texts are.
-Rows are reduced to one per (table, extract, key), which also marks keys
-repeated inside an extract; the earlier extract is then shifted onto the
-later one's time and a single full outer join pairs every key with its
-previous version.  Per table, extract and key there is at most one row on
-each side, so no key is hot, and all tables share the same two shuffles.
+Rows are dealt by table and key, once, and reduced to one per (table, extract,
+key), which also marks keys repeated inside an extract.  Each version of a key
+then meets the one before it, and a version that the next extract lacks gives a
+deleted key there.  A key has one version an extract, so no key is hot, and
+all tables share one shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import key_text
 
 TS = "extract_ts"
-GROUP = ["table_name", TS, "key_value"]
+
+# Extract times (of all tables, a few MB) up to which every task gets the whole list.
+BROADCAST_EXTRACTS = 100_000
 
 
 def as_text(column: str) -> Column:
@@ -52,7 +54,8 @@ def extract_sequence(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def versions(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per table, extract and key: ``n`` rows hold it, ``v`` is one of them."""
-    return rows.groupBy(*GROUP).agg(
+    dealt = rows.repartition("table_name", "key_value")
+    return dealt.groupBy("table_name", "key_value", TS).agg(
         F.count(F.lit(1)).alias("n"),
         F.first(F.struct("vals", *[F.col(c) for c in extra])).alias("v"),
     )
@@ -64,17 +67,28 @@ def paired_versions(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     Returns ``table_name, extract_ts, key_value, cur_n, cur, prev_n, prev``; a
     side is NULL when the key is missing from that extract.
     """
-    seq = extract_sequence(rows, ["table_name"])
-    ver = versions(rows, extra)
-    later = seq.where(F.col("prev_ts").isNotNull()).select("table_name", TS)
-    cur = ver.join(later, on=["table_name", TS], how="left_semi").select(
-        *GROUP, F.col("n").alias("cur_n"), F.col("v").alias("cur")
+    times = extract_sequence(rows, ["table_name"])
+    steps = times.collect()  # one row per table and extract
+    times = rows.sparkSession.createDataFrame(steps, times.schema)
+    times = F.broadcast(times) if len(steps) <= BROADCAST_EXTRACTS else times
+    key = Window.partitionBy("table_name", "key_value").orderBy(TS)
+    version = F.struct(F.col(TS).alias("ts"), "n", "v")
+    ver = versions(rows, extra).select(
+        "*", F.lag(version).over(key).alias("before"), F.lead(TS).over(key).alias("after")
+    ).join(times, on=["table_name", TS])
+    before = F.when(F.col("before.ts") == F.col("prev_ts"), F.col("before"))
+    here = F.struct(F.col(TS), F.struct("n", "v").alias("cur"), F.struct(before["n"].alias("n"), before["v"].alias("v")).alias("prev"))
+    gone = F.struct(F.col("next_ts").alias(TS), F.lit(None).alias("cur"), F.struct("n", "v").alias("prev"))
+    pairs = F.array(
+        F.when(F.col("prev_ts").isNotNull(), here),
+        F.when(F.col("next_ts").isNotNull() & ~F.col("after").eqNullSafe(F.col("next_ts")), gone),
     )
-    shift = seq.where(F.col("next_ts").isNotNull()).select("table_name", TS, "next_ts")
-    prev = ver.join(shift, on=["table_name", TS], how="inner").select(
-        "table_name", F.col("next_ts").alias(TS), "key_value", F.col("n").alias("prev_n"), F.col("v").alias("prev")
+    found = ver.select("table_name", "key_value", F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p"))
+    return found.select(
+        "table_name", F.col(f"p.{TS}").alias(TS), "key_value",
+        F.col("p.cur.n").alias("cur_n"), F.col("p.cur.v").alias("cur"),
+        F.col("p.prev.n").alias("prev_n"), F.col("p.prev.v").alias("prev"),
     )
-    return cur.join(prev, on=GROUP, how="full_outer")
 
 
 def _any_pair(a: Column, b: Column, test) -> Column:

@@ -45,6 +45,28 @@ def test_calendar_spot_values(spark):
     assert r["month_name"] == "March" and r["month_name_abbreviated"] == "Mar" and r["day_of_year"] == 90
 
 
+def calendar_row(d: dt.date) -> tuple:
+    """All columns of one day by Python's own calendar."""
+    year, week, weekday = d.isocalendar()
+    quarter = (d.month + 2) // 3
+    suffix = "th" if d.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(d.day % 10, "th")
+    next_month = dt.date(d.year + d.month // 12, d.month % 12 + 1, 1)
+    next_quarter = dt.date(d.year + quarter // 4, quarter % 4 * 3 + 1, 1)
+    day = dt.timedelta(days=1)
+    return (
+        int(f"{d:%Y%m%d}"), d, f"{d.day}{suffix}", f"{d:%A}", d.timetuple().tm_yday, (d.day + 6) // 7, week,
+        f"{year}-W{week:02}", d.month, f"{d:%B}", f"{d:%b}", quarter, ["First", "Second", "Third", "Fourth"][quarter - 1], d.year,
+        d - day * (weekday - 1), d + day * (7 - weekday), d.replace(day=1), next_month - day,
+        dt.date(d.year, quarter * 3 - 2, 1), next_quarter - day, dt.date(d.year, 1, 1), dt.date(d.year, 12, 31),
+        f"{d:%m%Y}", f"{d:%m%d%Y}", "weekend" if weekday > 5 else "weekday",
+    )
+
+
+def test_every_column_of_every_day(spark):
+    rows = dim_date(spark, sort=True).collect()
+    assert [tuple(r) for r in rows] == [calendar_row(dt.date(1998, 1, 1) + dt.timedelta(days=i)) for i in range(29_220)]
+
+
 def test_stored_calendar_is_sorted(spark):
     ids = [r[0] for r in dim_date(spark, sort=True).select("date_id").collect()]
     assert ids == sorted(ids)
