@@ -53,7 +53,15 @@ SPELLED = re.compile(
     r"(?: ?[\[({<] ?(?:at|AT|@) ?[\])}>] ?| (?:at|AT) )[A-Za-z0-9-]+"
     r"(?:(?: ?[\[({<] ?(?:dot|DOT|\.) ?[\])}>] ?| (?:dot|DOT) |\.)[A-Za-z0-9-]+)+"
 )
-NUMBER = re.compile(r"[(\[]?[0-9](?:[ ()\[\]./_-]{0,3}[0-9]){3,24}")
+#: Groups of digits that may belong together, however many.
+NUMBERS = re.compile(r"[0-9]++(?:[ ()\[\]./_-]{1,3}[0-9]++)*+")
+GROUP = re.compile(r"[0-9]+")
+CARD_DIGITS = range(13, 20)
+PHONE_DIGITS = range(7, 16)
+#: What stands between a span and a number next to it.
+LEFT = re.compile(r"[0-9]([ ()\[\]./_-]{1,3})$")
+RIGHT = re.compile(r"([ ()\[\]./_-]{1,3})[0-9]")
+DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-/. ])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/. ])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
 CUE = re.compile(r"(?i)(mail|contact|write|tel|phone|call|fax|mobile|card|visa|credit|pay|ip|host|server|address)\W{0,3}(?:\w{1,6}\W{1,2})?$")
 
 
@@ -123,6 +131,31 @@ class Occupied:
         self.ends.insert(at, span.end)
 
 
+def number_spans(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
+    """Every run of neighbouring groups of digits that can be a card, a telephone number or an IP address.
+
+    Cards need a valid check digit, and IP addresses four numbers up to 255.
+    """
+    for first, (start, _) in enumerate(groups):
+        digits = ""
+        for last in range(first, len(groups)):
+            own, end = groups[last]
+            if len(digits) + end - own >= CARD_DIGITS.stop:
+                break
+            digits += text[own:end]
+            if len(digits) < 4:
+                continue
+            opened = start
+            if text[start - 1 : start] == "+" or (text[start - 1 : start] in {"(", "["} and re.search(r"[)\]]", text[start:end])):
+                opened -= 1
+            if last - first == 3 and all(int(text[a:b]) <= 255 for a, b in groups[first : last + 1]):
+                yield Span("ip", start, end)
+            if len(digits) in CARD_DIGITS and passes_luhn(digits):
+                yield Span("card", start, end)
+            if len(digits) in PHONE_DIGITS:
+                yield Span("phone", opened, end)
+
+
 def propose_spans(text: str) -> list[Span]:
     """Places that may hold personal data in another form; they may overlap."""
     found = []
@@ -132,18 +165,25 @@ def propose_spans(text: str) -> list[Span]:
             start -= 1
         if start < m.start():
             found.append(Span("email", start, m.end()))
-    for m in NUMBER.finditer(text):
-        found += [Span(kind, *m.span()) for kind in ("ip", "card", "phone")]
+    for m in NUMBERS.finditer(text):
+        if m.end() - m.start() >= 4:
+            found += number_spans(text, [g.span() for g in GROUP.finditer(text, *m.span())])
     return found
 
 
+def beside(gap: str, own: str) -> float:
+    """How a span is set apart from the number next to it: 0 without one, 2 by a sign that it also holds, else 1."""
+    return 0.0 if not gap else 1.0 + (gap in own)
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Format and context of a proposed span as numbers."""
     own, digits = text[span.start : span.end], digits_of(text[span.start : span.end])
-    groups = re.findall(r"[0-9]+", own)
+    groups = GROUP.findall(own)
     sizes = [len(g) for g in groups] or [0]
     before, after = text[max(0, span.start - 24) : span.start], text[span.end : span.end + 2]
     cue = CUE.search(before)
+    left, right = LEFT.search(before), RIGHT.match(text, span.end)
     return [
         KINDS.index(span.kind),
         len(digits),
@@ -151,6 +191,12 @@ def describe(text: str, span: Span) -> list[float]:
         max(sizes),
         min(sizes),
         sizes[-1],
+        sizes[0],
+        sizes[len(sizes) // 2],
+        float(digits[:1] == "0"),
+        float(DATE.search(own) is not None),
+        beside(left[1] if left else "", own),
+        beside(right[1] if right else "", own),
         float(len(groups) == 4 and all(int(g) <= 255 for g in groups)),
         float(12 < len(digits) < 20 and passes_luhn(digits)),
         own.count("."),
@@ -189,7 +235,7 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[list[float], int]]
     """Described spans made from the exact finds of a text, and whether each is personal data."""
     exact = exact_spans(text)
     for span in exact:
-        before, after = text[max(0, span.start - 30) : span.start], text[span.end : span.end + 5]
+        around = text[max(0, span.start - 30) : span.start], text[span.end : span.end + 5]
         own = rewritten(span.kind, text[span.start : span.end], rng)
         other = re.sub(r"[0-9]", lambda _: rng.choice("0123456789"), own) if span.kind == "card" else None
         # Made-up numbers of everyday use: dates, amounts, versions and counters.
@@ -198,8 +244,14 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[list[float], int]]
         if span.kind == "email":
             plain = rng.choice(["look at this dot there", "was at home.Then", "met at noon dot com"])
         for written, label in ((own, 1), (other, 0), (plain, 0)):
+            before, after = around
             if written is None:
                 continue
+            if span.kind != "email" and rng.random() < 0.4:  # numbers also stand next to each other
+                if label and rng.random() < 0.3:
+                    written = text[span.start : span.end].lstrip("+")
+                near = rng.choice(["12", "7", "2024-05-01", "1999", "10:30", written, written])
+                before, after = rng.choice([(f"{before}{near} ", after), (before, f" {near}{after}")])
             changed = before + written + after
             for proposed in propose_spans(changed):
                 if proposed.start < len(before) + len(written) and proposed.end > len(before):
@@ -261,7 +313,7 @@ def find_spans(text: str, model: PersonalDataModel | None) -> tuple[list[Span],
         return exact, []
     scores = model.trees.probabilities(np.array([describe(text, span) for span in proposed]))
     added: list[Span] = []
-    for i in np.argsort(-scores, kind="stable"):
+    for i in np.lexsort(([s.start - s.end for s in proposed], -scores)):  # of equals the longest
         span = proposed[i]
         if scores[i] >= model.threshold and not occupied.touches(span):
             occupied.add(span)

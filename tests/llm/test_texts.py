@@ -106,6 +106,19 @@ def test_personal_data(spark):
     assert personal.personal_data(table, None).count() == table.count()
 
 
+# Made-up numbers that stand next to each other.
+@pytest.mark.parametrize(("text", "kind", "parts"), [
+    ("415-555-0100 415-555-0101", "phone", ["415-555-0100", "415-555-0101"]),
+    ("12 (415) 555-0100", "phone", ["(415) 555-0100"]),
+    ("2024-05-01 415-555-0100", "phone", ["415-555-0100"]),
+    ("4111111111111111 5500005555555559 " + "7 " * 40, "card", ["4111111111111111", "5500005555555559"]),
+    ("12 10[.]0[.]0[.]7 12", "ip", ["10[.]0[.]0[.]7"]),
+])
+def test_numbers_next_to_others_are_proposed(text, kind, parts):
+    proposed = {text[s.start : s.end] for s in personal.propose_spans(text) if s.kind == kind}
+    assert proposed >= set(parts)
+
+
 def test_overlaps_are_found_as_by_comparing_all_spans():
     rng = random.Random(6)
     spans = [personal.Span("card", a, a + rng.randint(1, 9)) for a in rng.choices(range(400), k=60)]
