@@ -8,8 +8,10 @@ boosted trees judge each by its format and its surroundings, and spans from the
 calibrated threshold up are added, best first, where they touch no other.
 
 The trees learn from the exact finds of a bounded sample of the corpus: rewritten in
-such ways they are the positive examples, other numbers in these texts, and
-finds whose digits were changed, the negative ones.
+such ways they are the positive examples.  Negative ones are parts of them, finds
+whose digits were changed, made-up numbers of everyday use, and whatever in these
+texts is surely harmless, such as dates and amounts.  All else in the texts may be
+personal data and teaches nothing.
 
 Null texts count as empty and hold nothing.  Places are code points, the end
 exclusive.
@@ -22,6 +24,7 @@ import re
 from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -62,9 +65,25 @@ PHONE_DIGITS = range(7, 16)
 LEFT = re.compile(r"[0-9]([ ()\[\]./_-]{1,3})$")
 RIGHT = re.compile(r"([ ()\[\]./_-]{1,3})[0-9]")
 DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-/. ])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/. ])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
+YEARS = re.compile(r"(?:1[5-9]|20)[0-9]{2}(?:[ ()\[\]./_-]{1,3}(?:1[5-9]|20)[0-9]{2})+")
 CUE = re.compile(r"(?i)(mail|contact|write|tel|phone|call|fax|mobile|card|visa|credit|pay|ip|host|server|address)\W{0,3}(?:\w{1,6}\W{1,2})?$")
 
 
+#: How telephone numbers are written within a country, each # being a digit.
+PHONE_FORMS = (
+    "(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####", "(###)###-####", "### ### ####",
+    "0# ## ## ## ##", "0#.##.##.##.##", "0#-##-##-##-##", "0## #### ####", "0### ### ####", "0#### ######", "(0##) #### ####",
+    "0##/#######", "0###-#######", "0## ######", "0#-####-####", "0##-####-####", "0### ### ###", "### ## ## ##", "## ### ## ##",
+    "8 (###) ###-##-##", "##### #####", "1## #### ####", "(##) #####-####", "## ## ## ##", "### ### ###",
+)
+
+#: Numbers of everyday use, each # being a digit: dates, times, amounts, versions, counters and book numbers.
+PLAIN_FORMS = (
+    "20##-0#-1# 1#:30:00", "20##/0#/1#", "1#.0#.20##", "0#/1#/19##", "19##-20##", "19## 19## 20##", "####0000", "########", "##########",
+    "#.#.#.#.2024.1", "#.##.#", "#00 #00 #00 #00", "# # # # # # # # #", "## ## ## ## ## ## ## ##", "#.### #.### #.###", "978-#-##-######-#",
+)
+
+
 class Span(NamedTuple):
     kind: str
     start: int
@@ -224,25 +243,40 @@ def rewritten(kind: str, own: str, rng: random.Random) -> str:
         at, dot = rng.choice([(" (at) ", "."), ("[at]", "[dot]"), (" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] ")])
         return local + at + domain.replace(".", dot)
     if kind == "ip":
-        return own.replace(".", rng.choice(["[.]", "(.)", " . "]))
+        numbers = [rng.choice([n, str(rng.randrange(256))]) for n in own.split(".")]
+        return rng.choice(["[.]", "(.)", " . "]).join(numbers)
     if kind == "card":
         return rng.choice([".", "/", "_", "  "]).join(digits[i : i + 4] for i in range(0, len(digits), 4))
-    area, middle, last = digits[-10:-7], digits[-7:-4], digits[-4:]
-    return rng.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "1-{}-{}-{}", "({}){}-{}", "{} {} {}"]).format(area, middle, last)
+    left = iter(digits[::-1] * 2)
+    return re.sub("#", lambda _: next(left), rng.choice(PHONE_FORMS))
+
 
+def harmless(text: str, span: Span) -> bool:
+    """Whether a proposed span is surely no personal data: a date, years, an amount, a version, or no host name."""
+    own = text[span.start : span.end]
+    if span.kind == "email":
+        return not re.search(r"[^A-Za-z](?:[a-z]{2,}|[A-Z]{2,})$", own)
+    if re.search(r"[$€£¥] ?$|\b(?:v|version|ISBN):? ?$", text[max(0, span.start - 9) : span.start], re.I) or re.match(r" ?[%$€£¥]", text[span.end : span.end + 2]):
+        return True
+    return bool(DATE.match(own) or YEARS.fullmatch(own))
 
-def examples(text: str, rng: random.Random) -> Iterator[tuple[list[float], int]]:
-    """Described spans made from the exact finds of a text, and whether each is personal data."""
+
+def examples(text: str, rng: random.Random) -> Iterator[tuple[int, list[float], int]]:
+    """Described spans made from the exact finds of a text, and whether each is personal data.
+
+    Spans that overlap, of which at most one is right, share the number that comes first.
+    """
     exact = exact_spans(text)
     for span in exact:
         around = text[max(0, span.start - 30) : span.start], text[span.end : span.end + 5]
         own = rewritten(span.kind, text[span.start : span.end], rng)
         other = re.sub(r"[0-9]", lambda _: rng.choice("0123456789"), own) if span.kind == "card" else None
-        # Made-up numbers of everyday use: dates, amounts, versions and counters.
-        plain = rng.choice(["{}-0{}-1{} 1{}:30:00", "{}{}{}{}0000", "{}.{}.{}.{}.2024.1", "20{}{}/0{}/1{}", "{}00 {}00 {}00 {}00", "{}{}{}{}{}{}{}{}"])
-        plain = plain.format(*(rng.randint(1, 9) for _ in range(8)))
+        if other and passes_luhn(digits_of(other)):
+            other = None
+        plain = re.sub("#", lambda _: rng.choice("123456789"), rng.choice(PLAIN_FORMS))
         if span.kind == "email":
-            plain = rng.choice(["look at this dot there", "was at home.Then", "met at noon dot com"])
+            host = text[span.start : span.end].split("@", 1)[1]
+            plain = rng.choice(["look at this dot there", "was at home.Then", "met at noon dot com", f"us at {host}"])
         for written, label in ((own, 1), (other, 0), (plain, 0)):
             before, after = around
             if written is None:
@@ -253,15 +287,16 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[list[float], int]]
                 near = rng.choice(["12", "7", "2024-05-01", "1999", "10:30", written, written])
                 before, after = rng.choice([(f"{before}{near} ", after), (before, f" {near}{after}")])
             changed = before + written + after
+            group = crc32(changed.encode("utf-8", "replace"))
             for proposed in propose_spans(changed):
                 if proposed.start < len(before) + len(written) and proposed.end > len(before):
                     whole = abs(proposed.start - len(before)) <= 1 and abs(proposed.end - len(before) - len(written)) <= 1
                     valid = proposed.kind != "card" or passes_luhn(digits_of(written))
-                    yield describe(changed, proposed), int(label and whole and proposed.kind == span.kind and valid)
+                    yield group, describe(changed, proposed), int(label and whole and proposed.kind == span.kind and valid)
     occupied = Occupied(exact)
     for span in propose_spans(text):
-        if not occupied.touches(span):
-            yield describe(text, span), 0
+        if harmless(text, span) and not occupied.touches(span):
+            yield crc32(text[max(0, span.start - 30) : span.end].encode("utf-8", "replace")), describe(text, span), 0
 
 
 class PersonalDataModel(NamedTuple):
@@ -274,12 +309,14 @@ def learn_personal_data(documents: DataFrame) -> PersonalDataModel | None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = [], []
+            groups, x, y = [], [], []
             for text in batch.column(0).to_pylist():
-                for features, label in examples(text[:SAMPLE_CHARACTERS], random.Random(len(text))):
+                for group, features, label in examples(text[:SAMPLE_CHARACTERS], random.Random(len(text))):
+                    groups.append(group)
                     x.append(features)
                     y.append(label)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int32())], names=["x", "y"])
+            columns = [pa.array(groups, pa.int64()), pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["example", "x", "y"])
 
     # Few documents hold such data: a plain test finds those worth sampling.
     likely = documents.where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]{13}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]"))
@@ -287,18 +324,25 @@ def learn_personal_data(documents: DataFrame) -> PersonalDataModel | None:
     share = min(1.0, SAMPLE_DOCUMENTS / max(count, 1))
     # By id and text, so that many copies of one text are never chosen together.
     chosen = likely.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = chosen.select("text").mapInArrow(run, "x array<double>, y int").toArrow()
+    rows = chosen.select("text").mapInArrow(run, "example long, x array<double>, y int").toArrow()
     y = rows["y"].to_numpy()
     if not y.any() or y.all():
         return None
-    x = np.array(rows["x"].to_pylist())
-    order = np.lexsort(x.T)  # whatever order the tasks end in
-    x, y = x[order], y[order]
-    kept = np.random.default_rng(0).random(len(y)) < 0.25
-    trees = train_trees(x[~kept], y[~kept])
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(y), -1)
+    example = rows["example"].to_numpy()
+    order = np.lexsort((*x.T, example))  # whatever order the tasks end in
+    x, y, example = x[order], y[order], example[order]
+    kept = example % 4 == 0
+    if kept.all() or not kept.any():
+        kept = np.arange(len(y)) % 4 == 0
+    trees = train_trees(x[~kept], y[~kept], trees=100, depth=5)
     scores = trees.probabilities(x[kept])
+    # Of spans that overlap only the best is ever taken, so only these count.  One that takes in
+    # a digit too many or too few still marks personal data.
+    held = np.isin(example[kept], example[y == 1])
     ranked = np.argsort(-scores, kind="stable")
-    precision = np.cumsum(y[kept][ranked]) / np.arange(1, len(ranked) + 1)
+    ranked = ranked[np.sort(np.unique(example[kept][ranked], return_index=True)[1])]
+    precision = np.cumsum(held[ranked]) / np.arange(1, len(ranked) + 1)
     good = np.flatnonzero(precision >= PRECISION)
     threshold = scores[ranked[good[-1]]] if len(good) else 1.0
     return PersonalDataModel(trees, max(0.5, float(threshold)))

@@ -119,6 +119,28 @@ def test_numbers_next_to_others_are_proposed(text, kind, parts):
     assert proposed >= set(parts)
 
 
+def test_numbers_without_a_prefix_in_the_corpus_are_no_counterexamples(spark):
+    rng = random.Random(7)
+
+    def number(form: str) -> str:  # made up
+        return "".join(rng.choice("123456789") if c == "#" else c for c in form)
+
+    forms = ["###-###-####", "0# ## ## ## ##", "(###) ###-####"]
+    filler = ["river", "stone", "light", "of", "the", "old"]
+    rows = []
+    for i in range(500):
+        own = [number("+1 (###) ###-####"), *(number(rng.choice(forms)) for _ in range(4)), number("2### stones")]
+        rows.append((i, " ".join(f"{' '.join(rng.choices(filler, k=5))} {n}" for n in own), "aa", "s"))
+    model = personal.learn_personal_data(documents(spark, rows))
+    found = 0
+    for i in range(300):
+        planted = number(forms[i % 3])
+        text = f"the old river {planted} of light"
+        found += any(text[s.start : s.end] == planted for s in personal.find_spans(text, model)[1])
+    assert found > 240
+    assert not personal.find_spans("the old river 2024-05-01 of light", model)[1]
+
+
 def test_overlaps_are_found_as_by_comparing_all_spans():
     rng = random.Random(6)
     spans = [personal.Span("card", a, a + rng.randint(1, 9)) for a in rng.choices(range(400), k=60)]
