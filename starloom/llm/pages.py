@@ -22,6 +22,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -45,15 +46,27 @@ TAG = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)",
     re.S,
 )
+END = re.compile(r"</([a-zA-Z][^\s/>]*)")
 ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label|itemprop|data-part)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is not text of the page.
 HIDDEN = frozenset("script style noscript template iframe textarea title svg select option button object canvas audio video math".split())
+#: Of these, the ones that hold no markup: they end at their end tag alone, or with the page.
+RAW = frozenset("script style noscript iframe textarea title".split())
+#: Drawings and formulas, the parts of them that hold markup of the page again, and what cannot stand in them otherwise.
+FOREIGN = frozenset("svg math".split())
+FOREIGN_PARTS = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+BREAKS_OUT = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta nobr ol p pre"
+    " ruby s small span strong strike sub sup table tt u ul var".split()
+)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr br input link meta source track area base col embed param nobr".split()
 )
+#: Elements inside drawings whose end tags could be taken for those of elements around them.
+KEPT_FOREIGN = FOREIGN | FOREIGN_PARTS | INLINE | HIDDEN
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening element closes when it is still open, up to the nearest element that bounds it.
 CLOSED_BY = {
@@ -93,6 +106,9 @@ def parse(source: str) -> Page:
     """Read a page as a browser would: whatever is wrong with it, something comes out."""
     page = Page([-1], ["html"], [""])
     stack, pieces, position, linked, in_link = [0], [], 0, 0, 0
+    hidden: list[str] = []  # open elements from the outermost hidden one on
+    inline: Counter[str] = Counter()  # open inline elements around them
+    last_end = {m[1].lower(): m.start() for m in END.finditer(source)}
 
     def close_block() -> None:
         nonlocal linked
@@ -105,7 +121,7 @@ def parse(source: str) -> Page:
     while position < len(source):
         m = TAG.search(source, position)
         piece = source[position : m.start() if m else len(source)]
-        if piece:
+        if piece and not hidden:
             piece = html.unescape(piece) if "&" in piece else piece
             pieces.append(piece)
             linked += in_link and len(piece)
@@ -116,12 +132,40 @@ def parse(source: str) -> Page:
         if not tag:
             continue
         closing = m[1] or m[4]
-        if tag in HIDDEN:
+        if hidden and closing:
+            if tag in hidden:
+                del hidden[len(hidden) - 1 - hidden[::-1].index(tag) :]
+                continue
+            if not inline[tag] and all(page.tags[node] != tag for node in stack[1:]):
+                continue
+            hidden.clear()  # the end of an element around them ends them too
+        inner = next((i for i in range(len(hidden) - 1, -1, -1) if hidden[i] in FOREIGN | FOREIGN_PARTS), None)
+        foreign = inner is not None and hidden[inner] in FOREIGN
+        if foreign and tag in BREAKS_OUT:
+            del hidden[inner:]
+            foreign = False
+        if tag in {"option", "button"} and tag in hidden:
+            del hidden[hidden.index(tag) :]
+        elif hidden == ["option"] and tag not in INLINE | HIDDEN:
+            hidden.clear()
+        if not closing and (foreign or tag in FOREIGN) and (m[3] or m[6] or "").endswith("/"):
+            continue  # only here does a slash end an element
+        if tag in RAW and not foreign:
             if not closing:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(source, position)
                 position = end.end() if end else len(source)
             pieces.append(" ")
+        elif hidden:
+            if tag not in VOID and (not foreign or tag in KEPT_FOREIGN):  # drawings have very many shapes
+                hidden.append(tag)
+        elif tag in HIDDEN:
+            # Without an end tag only an option hides what follows, up to the next option or the end of its parent.
+            if not closing and (tag == "option" or last_end.get(tag, -1) >= position):
+                hidden.append(tag)
+            pieces.append(" ")
         elif tag in INLINE:
+            if tag not in VOID:
+                inline[tag] = max(0, inline[tag] + (-1 if closing else 1))
             if tag == "a":
                 in_link = 0 if closing else 1
             elif tag == "br":

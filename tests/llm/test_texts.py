@@ -177,6 +177,23 @@ def test_broken_markup_is_read():
     assert [text for _, text, _ in page.blocks] == ["One & two", "three four", "x", "y", "end <"]
 
 
+@pytest.mark.parametrize("hidden", [
+    '<svg class="icon"/>',
+    '<svg class="icon"><title>x</title><path d="M0"/></svg>',
+    '<svg class="icon"><path d="M0">',
+    '<datalist><option value="a"></datalist>',
+    "<select><option>x<option>y</select>",
+    "<div><button></div>",
+    "<template><div>x</div><svg/>y</template>",
+    "<object><p>x</p></object>",
+    "<canvas>",
+])
+def test_hidden_elements_end_where_they_should(hidden):
+    for after in ("", "<svg></svg><option></option><button></button>"):
+        page = pages.parse(f"<body>{hidden}<p>Article</p>{after}<p>More</p></body>")
+        assert [text for _, text, _ in page.blocks] == ["Article", "More"]
+
+
 @pytest.mark.parametrize("text", ["", "a", "a" * 50_000 + "@", "1" * 50_000, "+1" + " " * 50_000])
 def test_long_runs_end_quickly(text):
     assert personal.exact_spans(text) == []
