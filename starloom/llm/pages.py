@@ -110,10 +110,20 @@ def parse(source: str) -> Page:
     inline: Counter[str] = Counter()  # open inline elements around them
     last_end = {m[1].lower(): m.start() for m in END.finditer(source)}
 
+    def enter_body() -> None:
+        """What stands outside head and body belongs to the body, whose tags may be left out."""
+        if page.tags[stack[-1]] == "head" or len(stack) == 1:
+            if "body" not in page.tags[:3]:  # only the head can come before it
+                page.parents.append(0)
+                page.tags.append("body")
+                page.attributes.append("")
+            stack[1:] = [page.tags.index("body")]
+
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
+            enter_body()
             page.blocks.append((stack[-1], text, min(linked, len(text))))
         pieces.clear()
         linked = 0
@@ -187,7 +197,18 @@ def parse(source: str) -> Page:
                     break
                 if page.tags[stack[depth]] in BOUNDS:
                     break
-            if tag not in VOID and tag != "html":
+            if tag == "body":
+                enter_body()
+                node = page.tags.index("body")
+                page.attributes[node] = page.attributes[node] or m[3] or m[6] or ""
+            elif tag == "head":
+                if len(page.tags) == 1:
+                    page.parents.append(0)
+                    page.tags.append("head")
+                    page.attributes.append("")
+                    stack.append(1)
+            elif tag not in VOID and tag != "html":
+                enter_body()
                 page.parents.append(stack[-1])
                 page.tags.append(tag)
                 page.attributes.append((m[3] or m[6] or "") if "=" in (m[3] or m[6] or "") else "")
@@ -272,8 +293,8 @@ def main_texts(sources: list[str | None], trees: BoostedTrees) -> list[str]:
     for page in pages:
         stays = choose(page, scores[at : at + len(page.tags)])
         at += len(page.tags)
-        # Text outside all elements is the article only where nothing else is.
-        stays[0] = not stays[1:].any()
+        if not stays[1:].any():  # text right in the body is the article where nothing else is
+            stays |= np.array([tag == "body" for tag in page.tags])
         texts.append("\n".join(words for node, words, _ in page.blocks if stays[node]))
     return texts
 
@@ -324,6 +345,8 @@ def build_page(texts: list[str], rng: random.Random) -> str:
         article = re.sub(r"<(h1|h2|p|ul|blockquote)>", r'<\1 data-main="1">', body)
         if rng.random() < 0.4:
             return article
+        if rng.random() < 0.5:  # its text is in no element of its own
+            return f'<body data-main="1">{re.sub("</?p>", "<br>", body)}' + part("div", "frame", words(3, 30)) * (rng.random() < 0.5)
     else:
         article = part(rng.choice(["article", "article", "main", "div", "section"]), "content", body, 1)
     top = part(rng.choice(["header", "div"]), "frame", words(1, 8) + rng.choice(["", links(3)])) * (rng.random() < 0.6)

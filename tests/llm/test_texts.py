@@ -177,6 +177,23 @@ def test_broken_markup_is_read():
     assert [text for _, text, _ in page.blocks] == ["One & two", "three four", "x", "y", "end <"]
 
 
+def test_text_outside_the_body_belongs_to_it(spark):
+    words = "The river runs past old stones, and light falls on the water. " * 5
+    sources = [
+        f"<title>T</title><h1>Title</h1>{words}<br>more text",
+        f"First part, {words}<p>Second part, {words}",
+        f"<html><head><meta charset=x><h1>Title</h1>{words}</body></html>more text",
+        "only text",
+    ]
+    for source in sources:
+        page = pages.parse(source)
+        assert page.tags.count("body") == 1
+        assert all(node and page.tags[node] != "head" for node, _, _ in page.blocks)
+    trees = pages.learn_layouts(spark.createDataFrame([(i, s) for i, s in enumerate(sources)], "page_id long, html string"))
+    for source, text in zip(sources, pages.main_texts(sources, trees), strict=True):
+        assert text == "\n".join(words for _, words, _ in pages.parse(source).blocks)
+
+
 @pytest.mark.parametrize("hidden", [
     '<svg class="icon"/>',
     '<svg class="icon"><title>x</title><path d="M0"/></svg>',
