@@ -75,13 +75,13 @@ PHONE_FORMS = (
     "0# ## ## ## ##", "0#.##.##.##.##", "0#-##-##-##-##", "0## #### ####", "0### ### ####", "0#### ######", "(0##) #### ####",
     "0##/#######", "0###-#######", "0## ######", "0#-####-####", "0##-####-####", "0### ### ###", "### ## ## ##", "## ### ## ##",
     "8 (###) ###-##-##", "##### #####", "1## #### ####", "(##) #####-####", "## ## ## ##", "### ### ###",
-)
+)
 
 #: Numbers of everyday use, each # being a digit: dates, times, amounts, versions, counters and book numbers.
 PLAIN_FORMS = (
     "20##-0#-1# 1#:30:00", "20##/0#/1#", "1#.0#.20##", "0#/1#/19##", "19##-20##", "19## 19## 20##", "####0000", "########", "##########",
     "#.#.#.#.2024.1", "#.##.#", "#00 #00 #00 #00", "# # # # # # # # #", "## ## ## ## ## ## ## ##", "#.### #.### #.###", "978-#-##-######-#",
-)
+)
 
 
 class Span(NamedTuple):

@@ -113,7 +113,7 @@ def test_personal_data(spark):
     ("2024-05-01 415-555-0100", "phone", ["415-555-0100"]),
     ("4111111111111111 5500005555555559 " + "7 " * 40, "card", ["4111111111111111", "5500005555555559"]),
     ("12 10[.]0[.]0[.]7 12", "ip", ["10[.]0[.]0[.]7"]),
-])
+])
 def test_numbers_next_to_others_are_proposed(text, kind, parts):
     proposed = {text[s.start : s.end] for s in personal.propose_spans(text) if s.kind == kind}
     assert proposed >= set(parts)
@@ -204,7 +204,7 @@ def test_text_outside_the_body_belongs_to_it(spark):
     "<template><div>x</div><svg/>y</template>",
     "<object><p>x</p></object>",
     "<canvas>",
-])
+])
 def test_hidden_elements_end_where_they_should(hidden):
     for after in ("", "<svg></svg><option></option><button></button>"):
         page = pages.parse(f"<body>{hidden}<p>Article</p>{after}<p>More</p></body>")
