@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import checkpoint_dir
+
 #: Members of a bucket that are compared in one block.
 BLOCK_ROWS = 1000
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """The frame, stored in the folder of ``spark.checkpoint.dir`` that all executors share.
-
-    Only where the session names no folder, as on a single machine, a temporary one is set.
-    """
+    """The frame, stored in the folder that all executors share (``starloom.session.checkpoint_dir``)."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        folder = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(checkpoint_dir(frame.sparkSession))
     return frame.checkpoint()
 
 
