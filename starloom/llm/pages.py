@@ -37,6 +37,10 @@ from starloom.llm.boosting import BoostedTrees, train_trees
 SAMPLE_PAGES = 300
 BUILT_PAGES = 700
 
+#: Words, and elements of a known part, that one sampled page gives, chosen at random where it has more.
+SAMPLE_WORDS = 10_000
+SAMPLE_ELEMENTS = 2000
+
 #: Pages judged in one call of the trees.
 PAGES_AT_ONCE = 200
 
@@ -51,19 +55,22 @@ ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label|itemprop|data-part)\s*=\s*(
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is not text of the page.
-HIDDEN = frozenset("script style noscript template iframe textarea title svg select option button object canvas audio video math".split())
+HIDDEN = frozenset("script style noscript template iframe textarea title svg select option button object canvas audio video annotation annotation-xml".split())
 #: Of these, the ones that hold no markup: they end at their end tag alone, or with the page.
 RAW = frozenset("script style noscript iframe textarea title".split())
-#: Drawings and formulas, the parts of them that hold markup of the page again, and what cannot stand in them otherwise.
-FOREIGN = frozenset("svg math".split())
-FOREIGN_PARTS = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+#: Drawings, the parts of them that hold markup of the page again, and what cannot stand in them otherwise.
+FOREIGN = frozenset(["svg"])
+FOREIGN_PARTS = frozenset("foreignobject desc title".split())
 BREAKS_OUT = frozenset(
     "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta nobr ol p pre"
     " ruby s small span strong strike sub sup table tt u ul var".split()
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
-    " strong sub sup time tt u var wbr br input link meta source track area base col embed param nobr".split()
+    " strong sub sup time tt u var wbr br input link meta source track area base col embed param nobr"
+    # Formulas are read as running text.
+    " math semantics mrow mi mo mn ms mtext msup msub msubsup mfrac msqrt mroot mover munder munderover mmultiscripts"
+    " mtable mtr mtd mstyle mspace mpadded mphantom menclose merror mprescripts".split()
 )
 #: Elements inside drawings whose end tags could be taken for those of elements around them.
 KEPT_FOREIGN = FOREIGN | FOREIGN_PARTS | INLINE | HIDDEN
@@ -71,7 +78,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: What an opening element closes when it is still open, up to the nearest element that bounds it.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-}
+}
 BOUNDS = frozenset("ul ol dl table body html div section article".split())
 
 #: Words in attributes that tell what a part of a page is for.
@@ -88,7 +95,7 @@ ROLES = {
 }
 ROLE_OF = {word: i for i, words in enumerate(ROLES.values()) for word in words.split()}
 TAGS = ("article main", "nav menu", "header", "footer", "aside", "form fieldset dialog", "p blockquote pre", "h1", "h2 h3 h4 h5 h6",
-        "ul ol dl", "li dt dd", "table tbody thead tr td th", "section", "div", "figure figcaption", "body html head")
+        "ul ol dl", "li dt dd", "table tbody thead tr td th", "section", "div", "figure figcaption", "body html head")
 TAG_OF = {tag: i for i, tags in enumerate(TAGS) for tag in tags.split()}
 
 
@@ -108,8 +115,17 @@ def parse(source: str) -> Page:
     stack, pieces, position, linked, in_link = [0], [], 0, 0, 0
     hidden: list[str] = []  # open elements from the outermost hidden one on
     inline: Counter[str] = Counter()  # open inline elements around them
+    opened: Counter[str] = Counter()  # the elements in ``stack`` but the first
     last_end = {m[1].lower(): m.start() for m in END.finditer(source)}
 
+    def enter(node: int) -> None:
+        stack.append(node)
+        opened[page.tags[node]] += 1
+
+    def leave(depth: int) -> None:
+        opened.subtract(page.tags[node] for node in stack[depth:])
+        del stack[depth:]
+
     def enter_body() -> None:
         """What stands outside head and body belongs to the body, whose tags may be left out."""
         if page.tags[stack[-1]] == "head" or len(stack) == 1:
@@ -117,7 +133,8 @@ def parse(source: str) -> Page:
                 page.parents.append(0)
                 page.tags.append("body")
                 page.attributes.append("")
-            stack[1:] = [page.tags.index("body")]
+            leave(1)
+            enter(page.tags.index("body"))
 
     def close_block() -> None:
         nonlocal linked
@@ -146,7 +163,7 @@ def parse(source: str) -> Page:
             if tag in hidden:
                 del hidden[len(hidden) - 1 - hidden[::-1].index(tag) :]
                 continue
-            if not inline[tag] and all(page.tags[node] != tag for node in stack[1:]):
+            if not inline[tag] and not opened[tag]:
                 continue
             hidden.clear()  # the end of an element around them ends them too
         inner = next((i for i in range(len(hidden) - 1, -1, -1) if hidden[i] in FOREIGN | FOREIGN_PARTS), None)
@@ -183,17 +200,16 @@ def parse(source: str) -> Page:
         else:
             close_block()
             if closing:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if page.tags[stack[depth]] == tag:
-                        del stack[depth:]
-                        break
+                if opened[tag]:
+                    leave(next(depth for depth in range(len(stack) - 1, 0, -1) if page.tags[stack[depth]] == tag))
                 in_link = 0
                 continue
             if page.tags[stack[-1]] in {"p", "h1", "h2", "h3", "h4", "h5", "h6"}:
-                stack.pop()  # running text holds no blocks
-            for depth in range(len(stack) - 1, 0, -1):
-                if page.tags[stack[depth]] in CLOSED_BY.get(tag, ()):
-                    del stack[depth:]
+                leave(len(stack) - 1)  # running text holds no blocks
+            closed = CLOSED_BY.get(tag, ())
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[t] for t in closed) else ():
+                if page.tags[stack[depth]] in closed:
+                    leave(depth)
                     break
                 if page.tags[stack[depth]] in BOUNDS:
                     break
@@ -206,13 +222,13 @@ def parse(source: str) -> Page:
                     page.parents.append(0)
                     page.tags.append("head")
                     page.attributes.append("")
-                    stack.append(1)
+                    enter(1)
             elif tag not in VOID and tag != "html":
                 enter_body()
                 page.parents.append(stack[-1])
                 page.tags.append(tag)
                 page.attributes.append((m[3] or m[6] or "") if "=" in (m[3] or m[6] or "") else "")
-                stack.append(len(page.tags) - 1)
+                enter(len(page.tags) - 1)
     close_block()
     return page
 
@@ -263,7 +279,7 @@ def describe(page: Page) -> np.ndarray:
     return np.column_stack([
         np.log1p(text), text / total, own / size, links / size, stops / size, paragraphs, np.log1p(inside), text / (inside + 1),
         children, children[parents], text / np.maximum(text[parents], 1), depth, first / max(len(page.blocks), 1), roles, above, kind,
-    ])
+    ])
 
 
 def choose(page: Page, probability: np.ndarray) -> np.ndarray:
@@ -331,7 +347,7 @@ def build_page(texts: list[str], rng: random.Random) -> str:
             lambda: part("div", "notice", rng.choice([words(5, 40), paragraphs(1, 2)]) + "<a href='#'>OK</a>"),
             lambda: part(rng.choice(["form", "div"]), "form", f"<label>{words(1, 4)}</label><input><p>{words(2, 20)}</p>"),
             lambda: part("div", "share", links(3)),
-        ])()
+        ])()
 
     def comments() -> str:
         own = "".join(f'<{t} class="{rng.choice(["comment", "reply", "item"])}">{paragraphs(1, 3)}</{t}>' for t in ["div", "li", "article"] * 2)
@@ -388,14 +404,30 @@ def learn_layouts(pages: DataFrame) -> BoostedTrees:
     share = min(1.0, SAMPLE_PAGES / max(rows.count(), 1))
     # By id and page, so that many copies of one page are never chosen together.
     chosen = rows.where(F.pmod(F.xxhash64("page_id", "html"), F.lit(1_000_000)) < share * 1_000_000)
-    sources = sorted(row.html for row in chosen.select(F.substring("html", 1, 50_000).alias("html")).toLocalIterator())
-    real = [parse(source) for source in sources]
-    texts = [" ".join(words for _, words, _ in page.blocks) for page in real]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for source in batch.column(0).to_pylist():
+                page, rng = parse(source), random.Random(len(source))
+                words = " ".join(words for _, words, _ in page.blocks).split()
+                start = rng.randrange(max(1, len(words) - SAMPLE_WORDS))
+                known = labels(page)
+                own = [] if known is None else np.flatnonzero(known >= 0).tolist()
+                own = sorted(rng.sample(own, SAMPLE_ELEMENTS)) if len(own) > SAMPLE_ELEMENTS else own
+                features = describe(page)[own].tolist() if own else []
+                rows.append((" ".join(words[start : start + SAMPLE_WORDS]), features, known[own].tolist() if own else []))
+            types = (pa.string(), pa.list_(pa.list_(pa.float64())), pa.list_(pa.int32()))
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays(columns, names=["text", "x", "y"])
+
+    real = chosen.select("html").mapInArrow(read, "text string, x array<array<double>>, y array<int>").collect()
+    real.sort()  # whatever order the tasks end in
     rng = random.Random(0)
-    texts = [text for text in texts if text] or ["text"]
-    built = [parse(build_page(texts, rng)) for _ in range(BUILT_PAGES)]
-    x, y = [], []
-    for page in real + built:
+    texts = [row.text for row in real if row.text] or ["text"]
+    x, y = ([np.array(row[i]) for row in real if row.y] for i in ("x", "y"))
+    for _ in range(BUILT_PAGES):
+        page = parse(build_page(texts, rng))
         known = labels(page)
         if known is not None:
             x.append(describe(page)[known >= 0])

@@ -39,8 +39,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Documents with exact finds from which the trees learn, at most about.
 SAMPLE_DOCUMENTS = 1500
 
-#: Characters at the start of such a document from which they learn.
-SAMPLE_CHARACTERS = 100_000
+#: Examples that one document gives, chosen at random where it has more.
+SAMPLE_EXAMPLES = 2000
 
 #: Share of true finds that the threshold must reach on examples kept from training.
 PRECISION = 0.995
@@ -100,6 +100,12 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def fits_address(digits: str) -> bool:
+    """Whether digits, however many, are a number up to 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def exact_spans(text: str) -> list[Span]:
     """Finds in the fixed formats, by kind and place."""
     found, end = [], 0
@@ -114,7 +120,7 @@ def exact_spans(text: str) -> list[Span]:
             found.append(Span("email", start, end))
         at = text.find("@", max(at + 1, end))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
+        if all(map(fits_address, m[0].split("."))):
             found.append(Span("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = digits_of(m[0]) if m.end() - m.start() < 40 else ""
@@ -167,7 +173,7 @@ def number_spans(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
             opened = start
             if text[start - 1 : start] == "+" or (text[start - 1 : start] in {"(", "["} and re.search(r"[)\]]", text[start:end])):
                 opened -= 1
-            if last - first == 3 and all(int(text[a:b]) <= 255 for a, b in groups[first : last + 1]):
+            if last - first == 3 and all(fits_address(text[a:b]) for a, b in groups[first : last + 1]):
                 yield Span("ip", start, end)
             if len(digits) in CARD_DIGITS and passes_luhn(digits):
                 yield Span("card", start, end)
@@ -180,7 +186,7 @@ def propose_spans(text: str) -> list[Span]:
     found = []
     for m in SPELLED.finditer(text):
         start = m.start()
-        while start > 0 and text[start - 1] in LOCAL and m.start() - start < 64:
+        while start > 0 and text[start - 1] in LOCAL:
             start -= 1
         if start < m.start():
             found.append(Span("email", start, m.end()))
@@ -216,7 +222,7 @@ def describe(text: str, span: Span) -> list[float]:
         float(DATE.search(own) is not None),
         beside(left[1] if left else "", own),
         beside(right[1] if right else "", own),
-        float(len(groups) == 4 and all(int(g) <= 255 for g in groups)),
+        float(len(groups) == 4 and all(map(fits_address, groups))),
         float(12 < len(digits) < 20 and passes_luhn(digits)),
         own.count("."),
         own.count("-") + own.count(" "),
@@ -311,7 +317,9 @@ def learn_personal_data(documents: DataFrame) -> PersonalDataModel | None:
         for batch in batches:
             groups, x, y = [], [], []
             for text in batch.column(0).to_pylist():
-                for group, features, label in examples(text[:SAMPLE_CHARACTERS], random.Random(len(text))):
+                rng = random.Random(len(text))
+                own = list(examples(text, rng))
+                for group, features, label in own if len(own) <= SAMPLE_EXAMPLES else rng.sample(own, SAMPLE_EXAMPLES):
                     groups.append(group)
                     x.append(features)
                     y.append(label)

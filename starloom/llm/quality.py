@@ -180,4 +180,4 @@ def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose score reaches ``LEAST_SCORE``.  Rows without ``doc_id`` stay."""
     beta = learn_quality(labelled_sample(documents, labels, "quality", SAMPLE_DOCUMENTS))
     bad = document_scores(documents, beta).where(F.col("score") < LEAST_SCORE).select(F.col("doc_id").alias("bad_id")).distinct()
-    return documents.join(bad.hint("shuffle_hash"), documents["doc_id"] == F.col("bad_id"), "left_anti")
+    return documents.join(bad.hint("shuffle_hash"), documents["doc_id"] == bad["bad_id"], "left_anti")

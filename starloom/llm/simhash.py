@@ -145,4 +145,4 @@ def keep_first_copies(documents: DataFrame) -> DataFrame:
     Of several rows with one ``doc_id`` all stay; rows without one stay.
     """
     copies = near_duplicates(documents).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return documents.join(copies.hint("shuffle_hash"), documents["doc_id"] == F.col("copy_id"), "left_anti")
+    return documents.join(copies.hint("shuffle_hash"), documents["doc_id"] == copies["copy_id"], "left_anti")

@@ -127,7 +127,7 @@ def test_vectors(spark):
         i: {j for j in usable if len(usable[i]) == len(usable[j]) and label_of[i] == label_of[j] and usable[i] @ usable[j] >= 0.98} | {i}
         if i in usable else {i}
         for i in label_of
-    }
+    }
     labels = {i: i for i in near}
     while (lower := {i: min(labels[j] for j in near[i]) for i in near}) != labels:
         labels = lower

@@ -158,7 +158,7 @@ def test_pages(spark):
     texts = [" ".join(rng.choice(["river", "stone", "light", "of", "the", "old."]) for _ in range(300)) for _ in range(20)]
     sources = [pages.build_page(texts, rng) for _ in range(60)]
     table = spark.createDataFrame([(i, f"u{i}", s) for i, s in enumerate(sources)] + [(97, None, None), (98, "u", ""), (99, "u", "<p")],
-                                  "page_id long, url string, html string")
+                                  "page_id long, url string, html string")
     trees = pages.learn_layouts(table)
     got = {r.page_id: r.text for r in pages.extract_pages(table, trees).collect()}
     right = wrong = 0
