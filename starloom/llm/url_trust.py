@@ -37,6 +37,9 @@ DAMPING = 85
 ROUNDS = 5
 SETTLED = 1
 
+#: Parts into which the URLs of a host are dealt when they meet its verdict.
+PARTS = 64
+
 #: Host of an absolute link, in any element.
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>\\]+)"""
 
@@ -130,7 +133,10 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     share = {kind: F.expr(f"{UNIT} * count_if(ruled = '{verdict}') div count(*)") for kind, verdict in (("trust", "allow"), ("distrust", "block"))}
     seeds = urls.where("host != ''").groupBy("host").agg(*(c.alias(kind) for kind, c in share.items()))
     blocked = spread_scores(host_links(pages), seeds).where(f"distrust - trust > {MARGIN}")
-    judged = urls.join(blocked.select("host", F.lit("block").alias("by_host")), "host", "left")
+    # One host may have a third of all URLs, so each host's URLs are dealt into parts.
+    blocked = blocked.select("host", F.lit("block").alias("by_host"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    urls = urls.withColumn("part", F.pmod(F.hash("page_id", "path"), F.lit(PARTS)))
+    judged = urls.join(blocked, ["host", "part"], "left")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", "by_host", F.lit("allow")).alias("verdict"))
 
 
