@@ -54,6 +54,13 @@ def quantity_by_month_category(spark: SparkSession, source_dir: str, wh: Warehou
     return sums.groupBy("year", "month", "category_name").agg(added("lines"), added("quantity"))
 
 
+def daily_sales_calendar(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Every day of the calendar with all its columns and the lines and quantity sold, 0 on days without sales."""
+    wh = wh or refreshed(spark, source_dir)
+    sold = line_sums(current_star(wh)["fct_order"], "date_id")
+    return wh.dim_date().join(sold, "date_id", "left").fillna(0, ["lines", "quantity"])
+
+
 def weekend_weekday_quantity(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Weekend against weekday lines and quantity per category, with each part's share."""
     wh = wh or refreshed(spark, source_dir)

@@ -3,6 +3,8 @@ reports against their exact counterparts within the stated error."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import pytest
 
@@ -93,3 +95,23 @@ def test_a_report_reads_the_warehouse_it_is_given(spark, scratch_dir):
     wh = refresh_sources(spark, sources, scratch_dir, extract_times(sources)[:1])
     lines = reports.status_mix_by_month(spark, "unused", wh=wh).agg({"lines": "sum"}).first()[0]
     assert lines == wj.current_star(wh)["fct_order"].count() > 0
+
+
+def test_daily_sales_calendar_has_every_day(spark, star_db):
+    folder, con = star_db
+    df = reports.daily_sales_calendar(spark, folder)
+    assert df.columns == [*wj.refreshed(spark, folder).dim_date().columns, "lines", "quantity"]
+    rows = {r.date_id: r for r in df.collect()}
+    sold = {d: (n, q) for d, n, q in con.execute("SELECT date_id, COUNT(*), SUM(quantity) FROM fct_order GROUP BY 1").fetchall()}
+    assert len(rows) == df.count() == 29_220
+    assert sold and {d: (r.lines, r.quantity) for d, r in rows.items() if r.lines} == sold
+    assert rows[20240330].asDict() | {"lines": 0, "quantity": 0} == {
+        "date_id": 20240330, "date_actual": dt.date(2024, 3, 30), "day_suffix": "30th", "day_name": "Saturday", "day_of_year": 90,
+        "week_of_month": 5, "week_of_year": 13, "week_of_year_iso": "2024-W13", "month_actual": 3, "month_name": "March",
+        "month_name_abbreviated": "Mar", "quarter_actual": 1, "quarter_name": "First", "year_actual": 2024,
+        "first_day_of_week": dt.date(2024, 3, 25), "last_day_of_week": dt.date(2024, 3, 31),
+        "first_day_of_month": dt.date(2024, 3, 1), "last_day_of_month": dt.date(2024, 3, 31),
+        "first_day_of_quarter": dt.date(2024, 1, 1), "last_day_of_quarter": dt.date(2024, 3, 31),
+        "first_day_of_year": dt.date(2024, 1, 1), "last_day_of_year": dt.date(2024, 12, 31),
+        "mmyyyy": "032024", "mmddyyyy": "03302024", "weekend_indr": "weekend", "lines": 0, "quantity": 0,
+    }
