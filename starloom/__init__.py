@@ -6,4 +6,4 @@ audit stamps, and builds customer, product and calendar dimensions and an
 order-line fact, all with DataFrame operations.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -41,6 +41,7 @@ def upsert(
     id_col: str | None = None,
     new_id: Column | None = None,
     null_safe: bool = False,
+    changed_col: str | None = None,
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``key`` and return the new table.
 
@@ -50,18 +51,22 @@ def upsert(
     source's columns.  The key must be unique on both sides; the load
     validation guarantees it for incoming rows.
 
+    With ``changed_col``, that column (stored in ``target`` too) holds the run
+    that inserted the row or last changed any updated column, to or from NULL
+    included.  Unlike ``updated_at`` it finds every row that a run altered.
+
     One full outer join on the key does the work, so both sides are
     shuffled once on the key and no side is broadcast.  ``target=None``
     stands for an empty table: every row is inserted and no join is planned.
     """
     run = ts_literal(run_ts)
     if target is None:
-        return insert_all(source, columns, run, id_col, new_id)
+        return insert_all(source, columns, run, id_col, new_id, changed_col)
     src_cols = [key] + [c for c in columns if c != key and (c in update or c in insert_only)]
     s = source.select(*[F.col(c) for c in src_cols], F.lit(True).alias(_IN_S))
     if new_id is not None:
         s = s.withColumn("__new_id", new_id)
-    tgt_cols = ([id_col] if id_col else []) + list(columns) + ["created_at", "updated_at"]
+    tgt_cols = ([id_col] if id_col else []) + list(columns) + ["created_at", "updated_at"] + ([changed_col] if changed_col else [])
     t = target.select(*tgt_cols, F.lit(True).alias(_IN_T))
 
     joined = t.alias("t").join(s.alias("s"), on=key, how="full_outer")
@@ -85,17 +90,21 @@ def upsert(
     out.append(F.when(in_t, F.col("t.created_at")).otherwise(run).alias("created_at"))
     touched = conditional_touch(in_s & changed, F.col("t.updated_at"), run)
     out.append(F.when(~in_t, run).otherwise(touched).alias("updated_at"))
+    if changed_col:
+        altered = ~in_t | (in_s & any_changed([(F.col(f"t.{c}"), F.col(f"s.{c}")) for c in update], null_safe=True))
+        out.append(F.when(altered, run).otherwise(F.col(f"t.{changed_col}")).alias(changed_col))
     return joined.select(*out)
 
 
 def insert_all(source: DataFrame, columns: Sequence[str], run: Column, id_col: str | None = None,
-               new_id: Column | None = None) -> DataFrame:
+               new_id: Column | None = None, changed_col: str | None = None) -> DataFrame:
     """Every source row as a new row stamped ``run``: the upsert into an empty table."""
     out: list[Column] = []
     if id_col:
         out.append((new_id if new_id is not None else F.lit(None).cast("string")).alias(id_col))
     out += [F.col(c) for c in columns]
-    return source.select(*out, run.alias("created_at"), run.alias("updated_at"))
+    stamps = ["created_at", "updated_at"] + ([changed_col] if changed_col else [])
+    return source.select(*out, *(run.alias(c) for c in stamps))
 
 
 def replay_upserts(

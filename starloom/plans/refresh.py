@@ -35,6 +35,7 @@ def run_extract(wh: Warehouse, run_ts: dt.datetime, sources: dict[str, DataFrame
     started = time.monotonic()
     attempt = wh.new_attempt()
     out_dir = wh.attempt_path("extract", run_ts, attempt)
+    wh.made.add(out_dir)
     try:
         written = snapshot_extract(sources, run_ts, out_dir)
     except SnapshotError as exc:

@@ -19,13 +19,14 @@ from starloom.functions.time import ts_literal
 from starloom.operators.upsert import replay_upserts, upsert
 from starloom.plans.parallel import run_all
 from starloom.plans.validation import rule_evidence, table_rule_counts
-from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
+from starloom.plans.warehouse import CHANGED_AT, FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, TableSpec
 
 LOAD = "Load"
 
 
-def upsert_staging(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
+def upsert_staging(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime,
+                   changed_col: str | None = None) -> DataFrame:
     """One extract's rows of a table upserted into its staging table (``None``: empty).
 
     Source audit stamps are dropped; staging stamps its own.  New keys get the
@@ -42,6 +43,7 @@ def upsert_staging(target: DataFrame | None, rows: DataFrame, spec: TableSpec, r
         insert_only=spec.insert_only,
         id_col="id",
         new_id=surrogate_key(spec.entity, F.col(spec.key)),
+        changed_col=changed_col,
     )
 
 
@@ -78,7 +80,7 @@ def stg_table(extracts: DataFrame, spec: TableSpec) -> DataFrame:
     return table
 
 
-def staging_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: bool = False) -> dict:
+def staging_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: bool = False, changes: bool = False) -> dict:
     """The six staging tables committed by ``record``.
 
     Before the first load there are none: empty tables are returned, or
@@ -88,7 +90,7 @@ def staging_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: boo
     out = {}
     for spec in SOURCE_TABLES:
         if record is not None:
-            out[spec.name] = wh.read("staging", record, spec.name, spec.staging_schema(), bucket_by=spec.key)
+            out[spec.name] = wh.read("staging", record, spec.name, spec.staging_schema(), bucket_by=spec.key, changes=changes)
         else:
             out[spec.name] = None if empty_as_none else wh.empty(spec.staging_schema())
     return out
@@ -102,8 +104,8 @@ def landing_tables(wh: Warehouse, record: StageRecord | None) -> dict[str, DataF
 
 
 def audit_metrics(run_ts: dt.datetime) -> list:
-    """Aggregates that count, while a table is written, its rows and the keys
-    the run at ``run_ts`` inserted or touched.
+    """Aggregates that count, while a table is written, its rows and those that
+    the run at ``run_ts`` inserted, touched or altered in any way.
 
     Run times only grow, so a key was inserted by this run exactly when its
     ``created_at`` is the run time, and touched when only ``updated_at`` is.
@@ -113,6 +115,7 @@ def audit_metrics(run_ts: dt.datetime) -> list:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("created_at") == run).alias("inserted"),
         F.count_if((F.col("updated_at") == run) & (F.col("created_at") != run)).alias("touched"),
+        F.count_if(F.col(CHANGED_AT) == run).alias("changed"),
     ]
 
 
@@ -208,9 +211,9 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
         wh.commit(run_ts, LOAD, FAILED, 0.0, attempt, detail, unchanged_stats(previous, names))
         return wh.records()[(run_ts, LOAD)]
 
-    current = staging_tables(wh, previous, empty_as_none=True)
+    current = staging_tables(wh, previous, empty_as_none=True, changes=True)
     metrics = run_all([
-        (lambda spec=spec: wh.write(upsert_staging(current[spec.name], landed[spec.name], spec, run_ts),
+        (lambda spec=spec: wh.write(upsert_staging(current[spec.name], landed[spec.name], spec, run_ts, CHANGED_AT),
                                     "staging", run_ts, attempt, spec.name, observe=audit_metrics(run_ts),
                                     bucket_by=spec.key, first=current[spec.name] is None))
         for spec in SOURCE_TABLES

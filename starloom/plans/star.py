@@ -1,10 +1,15 @@
 """The star schema: customer and product dimensions and the order-line fact.
 
-Each build upserts every staging row into the dimensions, then joins every
-staging order line to its order, the order's customer, the line's product and
-the calendar, and upserts the result into the fact.  All joins are inner: a
-NULL or unmatched key leaves the row out of that build, and a row loaded by
-an earlier build keeps its old values.
+Each build upserts every staging row into the dimensions, then joins staging
+order lines to their order, the order's customer, the line's product and the
+calendar, and upserts the result into the fact.  All joins are inner: a NULL
+or unmatched key leaves the row out of that build, and a row loaded by an
+earlier build keeps its old values.
+
+Only the first build joins every line.  Later ones join the lines that can
+give another row than before (:func:`affected_lines`), and when there are none
+the stored fact stays in place.  Fact and product rows that a build inserted
+or altered are also kept on their own, in the ``changes`` layer.
 """
 
 from __future__ import annotations
@@ -16,14 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import CALENDAR_END, CALENDAR_START
+from starloom.functions.time import ts_literal
 from starloom.operators.checks import rows_over_limits
 from starloom.operators.upsert import upsert
 from starloom.plans.parallel import run_all
 from starloom.plans.staging import LOAD, audit_metrics, staging_tables, unchanged_stats
-from starloom.plans.warehouse import FAILED, SUCCESS, StageRecord, Warehouse
+from starloom.plans.warehouse import CHANGED_AT, FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import DIM_CUSTOMER, DIM_CUSTOMER_LIMITS, DIM_PRODUCT, FCT_ORDER, STAR_TABLES, TableSpec
 
 TRANSFORM = "Transform"
+CHANGES = "changes"
+
+# Changed orders up to this number, counted when they were loaded, are broadcast to the lines.
+BROADCAST_KEYS = 200_000
 
 
 def star_schema(spec: TableSpec):
@@ -34,6 +44,21 @@ def star_schema(spec: TableSpec):
     return T.StructType(fields)
 
 
+def stored_schema(spec: TableSpec):
+    """The star table with the column that says which run last altered a row."""
+    return star_schema(spec).add(CHANGED_AT, "timestamp_ntz")
+
+
+def changed_rows(wh: Warehouse, spec: TableSpec) -> DataFrame:
+    """Every version of every row of a star table: each build's inserted and altered rows, with ``CHANGED_AT``.
+
+    Kept for the dimension product and the fact.
+    """
+    builds = [r for (_, task), r in wh.records().items() if task == TRANSFORM and r.status == SUCCESS and r.stat(spec.name)["changed"]]
+    paths = [f"{wh.attempt_path(CHANGES, r.run_ts, r.attempt)}/{spec.name}" for r in builds]
+    return wh.spark.read.schema(stored_schema(spec)).parquet(*paths) if paths else wh.empty(stored_schema(spec))
+
+
 def dim_customer_rows(stg_customer: DataFrame) -> DataFrame:
     """Staging customers renamed to the dimension: the staging id becomes the key."""
     return stg_customer.select(
@@ -89,8 +114,8 @@ def dim_product_rows(stg_product: DataFrame, stg_subcategory: DataFrame, stg_cat
     )
 
 
-def keyed_orders(stg_orders: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Orders with their customer surrogate and calendar ``date_id``.
+def keyed_orders(lines: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Lines with their order's status, customer surrogate and calendar ``date_id``.
 
     Dates outside the calendar are filtered first, so the rows that would
     fall out of the calendar join never reach the shuffles.  The calendar has
@@ -101,7 +126,7 @@ def keyed_orders(stg_orders: DataFrame, dim_customer: DataFrame, dim_date: DataF
     ).select("order_id", "customer_id", "order_date", "status")
     dd = F.broadcast(dim_date.select(F.col("date_actual").alias("order_date"), "date_id"))
     dc = dim_customer.select(F.col("customer_id").alias("customer_key"), F.col("customer_nk").alias("customer_id"))
-    return o.join(dd, on="order_date", how="inner").join(dc, on="customer_id", how="inner")
+    return lines.join(o.join(dd, on="order_date", how="inner"), on="order_id", how="inner").join(dc, on="customer_id", how="inner")
 
 
 def fact_rows(
@@ -122,9 +147,8 @@ def fact_rows(
     lines = stg_order_detail.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
         F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "order_detail_id"
     )
-    orders = keyed_orders(stg_orders, dim_customer, dim_date)
     dp = dim_product.select(F.col("product_id").alias("product_key"), F.col("product_nk").alias("product_id"))
-    joined = lines.join(orders, on="order_id", how="inner").join(dp, on="product_id", how="inner")
+    joined = keyed_orders(lines, stg_orders, dim_customer, dim_date).join(dp, on="product_id", how="inner")
     return joined.select(
         *(["order_detail_id"] if keep_line_key else []),
         F.col("line_id").alias("order_id"),
@@ -145,21 +169,47 @@ def upsert_star(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_
         update=spec.update,
         track=spec.track,
         run_ts=run_ts,
+        changed_col=CHANGED_AT,
     )
 
 
-def final_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: bool = False) -> dict:
+def final_tables(wh: Warehouse, record: StageRecord | None, empty_as_none: bool = False, changes: bool = False) -> dict:
     """The three star tables committed by ``record``; before the first build,
     empty tables, or ``None`` per table with ``empty_as_none``."""
     out = {}
     for spec in STAR_TABLES:
         if record is not None:
-            out[spec.name] = wh.read("final", record, spec.name, star_schema(spec), bucket_by=spec.key)
+            out[spec.name] = wh.read("final", record, spec.name, star_schema(spec), bucket_by=spec.key, changes=changes)
         else:
             out[spec.name] = None if empty_as_none else wh.empty(star_schema(spec))
     return out
 
 
+def affected_lines(wh: Warehouse, stg: dict[str, DataFrame], new_products: DataFrame | None, since: dt.datetime,
+                   run_ts: dt.datetime) -> DataFrame | None:
+    """Staging lines whose fact row may differ from the build at ``since``; None when there are none.
+
+    These are lines that changed, lines of orders that changed, and lines of
+    products that only now entered the dimension (``new_products``), because
+    they had no subcategory before.  Everything else that the joins look up
+    was in place with the line or its order: a load only accepts rows whose
+    parents are in the same extract, and dimension keys never change.  The run
+    log holds how many rows each load changed, so an order list known to be
+    short is sent to the lines instead of shuffling them.
+    """
+    loads = [r for (ts, task), r in wh.records().items() if task == LOAD and r.status == SUCCESS and since < ts <= run_ts]
+    changed = {name: sum(r.stat(name)["changed"] for r in loads) for name in ("order_detail", "orders")}
+    lines, wanted = stg["order_detail"], F.col(CHANGED_AT) > ts_literal(since)
+    if changed["orders"]:
+        orders = stg["orders"].where(wanted).select("order_id", F.lit(True).alias("order_changed"))
+        orders = F.broadcast(orders) if changed["orders"] <= BROADCAST_KEYS else orders
+        lines, wanted = lines.join(orders, "order_id", "left"), wanted | F.col("order_changed").isNotNull()
+    if new_products is not None:
+        products = new_products.select("product_id", F.lit(True).alias("product_new"))
+        lines, wanted = lines.join(products, "product_id", "left"), wanted | F.col("product_new").isNotNull()
+    return lines.where(wanted) if any(changed.values()) or new_products is not None else None
+
+
 def customer_text_violations(stg_customer: DataFrame) -> int:
     """Staging customers whose name, email or address would not fit the dimension."""
     return stg_customer.where(rows_over_limits(DIM_CUSTOMER_LIMITS)).count()
@@ -180,14 +230,14 @@ def run_transform(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
     previous = wh.last_success(TRANSFORM, before=run_ts)
     names = [s.name for s in STAR_TABLES]
     attempt = wh.new_attempt()
-    stg = staging_tables(wh, load)
+    stg = staging_tables(wh, load, changes=True)
     too_long = customer_text_violations(stg["customer"])
     if too_long:
         wh.commit(run_ts, TRANSFORM, FAILED, 0.0, attempt, f"dim_customer.value_bounds={too_long}",
                   unchanged_stats(previous, names))
         return wh.records()[(run_ts, TRANSFORM)]
 
-    current = final_tables(wh, previous, empty_as_none=True)
+    current = final_tables(wh, previous, empty_as_none=True, changes=True)
     path = wh.attempt_path("final", run_ts, attempt)
     dc = upsert_star(current["dim_customer"], dim_customer_rows(stg["customer"]), DIM_CUSTOMER, run_ts)
     dp = upsert_star(current["dim_product"],
@@ -200,10 +250,26 @@ def run_transform(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
     ])
     written_dc = wh.spark.read.schema(star_schema(DIM_CUSTOMER)).parquet(f"{path}/dim_customer")
     written_dp = wh.spark.read.schema(star_schema(DIM_PRODUCT)).parquet(f"{path}/dim_product")
-    rows = fact_rows(stg["order_detail"], stg["orders"], written_dc, written_dp, wh.dim_date())
-    fact = upsert_star(current["fct_order"], rows, FCT_ORDER, run_ts)
-    facts = wh.write(fact, "final", run_ts, attempt, "fct_order", observe=audit_metrics(run_ts),
-                     bucket_by="order_id", first=current["fct_order"] is None)
-    stats = [{"table_name": name, **m} for name, m in zip(names, [*dims, facts])]
+    lines = stg["order_detail"]
+    if previous is not None and previous.stat("fct_order").get("changed") is not None:
+        late = None
+        if dims[1]["inserted"]:
+            new = written_dp.where(F.col("created_at") == ts_literal(run_ts)).select(F.col("product_nk").alias("product_id"))
+            late = new.join(stg["product"].where(F.col("created_at") <= ts_literal(previous.run_ts)), "product_id", "left_semi")
+            late = None if late.isEmpty() else late
+        lines = affected_lines(wh, stg, late, previous.run_ts, run_ts)
+    if lines is None:
+        home = wh.table_path("final", previous, "fct_order").removeprefix(f"{wh.root}/")
+        facts = {**previous.stat("fct_order"), "inserted": 0, "touched": 0, "changed": 0, "home": home}
+    else:
+        rows = fact_rows(lines, stg["orders"], written_dc, written_dp, wh.dim_date())
+        fact = upsert_star(current["fct_order"], rows, FCT_ORDER, run_ts)
+        facts = wh.write(fact, "final", run_ts, attempt, "fct_order", observe=audit_metrics(run_ts),
+                         bucket_by="order_id", first=current["fct_order"] is None)
+    stats = [{**m, "table_name": name} for name, m in zip(names, [*dims, facts])]
+    altered = [spec for spec, m in zip((DIM_PRODUCT, FCT_ORDER), (dims[1], facts)) if m["changed"]]
+    run_all([lambda spec=spec: wh.write(
+        wh.spark.read.schema(stored_schema(spec)).parquet(f"{path}/{spec.name}").where(F.col(CHANGED_AT) == ts_literal(run_ts)),
+        CHANGES, run_ts, attempt, spec.name) for spec in altered])
     wh.commit(run_ts, TRANSFORM, SUCCESS, time.monotonic() - started, attempt, None, stats)
     return wh.records()[(run_ts, TRANSFORM)]

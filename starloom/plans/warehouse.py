@@ -5,7 +5,7 @@ Every stage writes its tables into a directory of its own,
 row to the run log ``<root>/_log``.  That append is the commit: readers take
 each layer from the latest committed attempt, so a stage stopped half-way
 leaves nothing visible and the previous layer stays readable.  Nothing is
-ever overwritten or deleted.  The log also serves as the run history (one
+ever overwritten; :mod:`starloom.plans.cleanup` removes what no table needs.  The log also serves as the run history (one
 row per stage run: end time, task, status, seconds) and holds the per-table
 statistics of each stage, including the bucket count of bucketed tables;
 readers register such a table in the session catalog over its folder to
@@ -21,6 +21,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from pyspark.sql import types as T
 from starloom.functions.calendar import dim_date
 from starloom.spec import STAGES
 
+# Per table of a stage: rows, keys inserted, keys whose ``updated_at`` moved, key buckets, rows inserted
+# or altered in any way, and the folder of the table where the stage left an earlier one in place.
 STAT_TYPE = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -36,6 +39,8 @@ STAT_TYPE = T.StructType(
         T.StructField("inserted", T.LongType()),
         T.StructField("touched", T.LongType()),
         T.StructField("buckets", T.IntegerType()),
+        T.StructField("changed", T.LongType()),
+        T.StructField("home", T.StringType()),
     ]
 )
 
@@ -58,6 +63,9 @@ LOG_SCHEMA = T.StructType(
 
 BOOTSTRAP = "Bootstrap"
 
+# Stored tables say of each row which run inserted it or last altered any of its values.
+CHANGED_AT = "changed_at"
+
 # Tasks that may run again for the same extract, each time replacing their result.
 REPEATED_TASKS = {"Landing"}
 
@@ -98,6 +106,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._records: dict | None = None
+        self.made: set[str] = set()  # attempt folders written through this object
+        self.registered: dict[str, list[str]] = {}  # their tables in the session catalog
 
     # -- paths -------------------------------------------------------------
     def attempt_path(self, layer: str, run_ts: dt.datetime | None, attempt: str) -> str:
@@ -149,22 +159,22 @@ class Warehouse:
         Each row goes to a folder of its own under ``_log``, so two writers
         never share a temporary folder and a half-written row is never read.
         """
-        row = (
-            now(),
-            task,
-            status,
-            float(execution_time) if status == SUCCESS else 0.0,
-            run_ts,
-            attempt,
-            detail,
-            [(s["table_name"], s.get("rows"), s.get("inserted"), s.get("touched"), s.get("buckets"))
-             for s in (stats or [])],
-        )
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        stats = [{name: s.get(name) for name in STAT_TYPE.names} for s in (stats or [])]
+        row = {
+            "timestamp": now(),
+            "task": task,
+            "status": status,
+            "execution_time": float(execution_time) if status == SUCCESS else 0.0,
+            "run_ts": run_ts,
+            "attempt": attempt,
+            "detail": detail,
+            "stats": stats,
+        }
+        # From Arrow the row needs no Python worker.
+        self.spark.createDataFrame(pa.Table.from_pylist([row]), LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/_log/{uuid.uuid4().hex}")
         if self._records is not None and ((run_ts, task) not in self._records or task in REPEATED_TASKS):
-            self._records[(run_ts, task)] = StageRecord(run_ts, task, status, attempt, detail,
-                                                        [dict(zip(STAT_TYPE.names, s)) for s in row[7]])
+            self._records[(run_ts, task)] = StageRecord(run_ts, task, status, attempt, detail, stats)
 
     def history(self) -> DataFrame:
         """The run history: one row per stage run with its run time.
@@ -214,13 +224,16 @@ class Warehouse:
         incoming rows.  The ``first`` version of a table is dealt by key before
         it is written, so that each bucket is one file; later ones already are.
         """
-        path = f"{self.attempt_path(layer, run_ts, attempt)}/{table}"
+        folder = self.attempt_path(layer, run_ts, attempt)
+        self.made.add(folder)
+        path = f"{folder}/{table}"
         df = df.repartition(self.buckets, bucket_by) if first and bucket_by else df
         obs = Observation(f"{layer}-{table}-{attempt}") if observe else None
         data = df.observe(obs, *observe) if observe else df
         writer = data.write.mode("errorifexists")
         if bucket_by:
             n = self.buckets
+            self.registered.setdefault(folder, []).append(self._table_name(path))
             writer.format("parquet").bucketBy(n, bucket_by).option("path", path).saveAsTable(self._table_name(path))
         else:
             writer.parquet(path)
@@ -230,20 +243,46 @@ class Warehouse:
         return result
 
     def read(self, layer: str, record: StageRecord, table: str, schema: T.StructType,
-             bucket_by: str | None = None) -> DataFrame:
-        """One committed table; a bucketed one is read with its bucketing when ``bucket_by`` names its key."""
-        path = f"{self.attempt_path(layer, record.run_ts, record.attempt)}/{table}"
+             bucket_by: str | None = None, changes: bool = False) -> DataFrame:
+        """One committed table; a bucketed one is read with its bucketing when ``bucket_by`` names its key.
+
+        With ``changes``, the column ``CHANGED_AT`` is read too.
+        """
+        path = self.table_path(layer, record, table)
+        stored = T.StructType([*schema.fields, T.StructField(CHANGED_AT, T.TimestampNTZType())])
         stat = record.stat(table)
         n = stat.get("buckets") if stat else None
         if not (bucket_by and n):
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(stored if changes else schema).parquet(path)
         name = self._table_name(path)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
             f"CLUSTERED BY (`{bucket_by}`) INTO {int(n)} BUCKETS LOCATION '{path}'"
         )
-        return self.spark.table(name)
+        return self.spark.table(name).select(*(stored if changes else schema).names)
+
+    def table_path(self, layer: str, record: StageRecord, table: str) -> str:
+        """Folder of a committed table, which may lie in the attempt of an earlier stage."""
+        home = (record.stat(table) or {}).get("home")
+        return f"{self.root}/{home}" if home else f"{self.attempt_path(layer, record.run_ts, record.attempt)}/{table}"
+
+    def remove(self, folder: str) -> None:
+        """Delete an attempt folder that was written through this object, and the catalog entries of its tables."""
+        self.made.remove(folder)  # an error for any other folder
+        for name in self.registered.pop(folder, []):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        files, path = self._files(folder)
+        files.delete(path, True)
+
+    def exists(self, folder: str) -> bool:
+        files, path = self._files(folder)
+        return files.exists(path)
+
+    def _files(self, folder: str) -> tuple:
+        """Hadoop's file system of a folder, and its path there."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)

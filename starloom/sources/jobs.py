@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_dir
 from starloom.sources.csv import read_csv, write_csv
@@ -13,11 +14,18 @@ from starloom.sources.tables import append_by_name, create_table
 from starloom.spec import SOURCE_TABLES, SOURCES
 
 
+def table_digest(df: DataFrame) -> tuple:
+    """Number of rows and two sums of row hashes; NULL and empty text differ, and repeated rows count."""
+    marks = [F.col(c).isNull() for c in df.columns]  # hashes skip NULL
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *df.columns, *marks).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(df.agg(F.count("*"), *hashes).first())
+
+
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every source table as CSV and read it back with its declared schema.
 
-    Returns the read-back customer table; the other tables take the same
-    path under the same folder.
+    Returns the read-back customer table.  The other tables are read back too
+    and compared with their source; a difference raises an error.
     """
     root = f"{checkpoint_dir(spark)}/csv-round-trip-{uuid.uuid4().hex}"
     back = {}
@@ -25,6 +33,8 @@ def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         df = read_source(spark, source_dir, spec)
         write_csv(df, f"{root}/{spec.source_name}", mode="errorifexists")
         back[spec.name] = read_csv(spark, f"{root}/{spec.source_name}", spec.source_schema())
+        if spec.name != "customer" and table_digest(df) != table_digest(back[spec.name]):
+            raise ValueError(f"{spec.source_name} differs after the round trip")
     return back["customer"]
 
 

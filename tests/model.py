@@ -6,6 +6,7 @@ loader's rules read, and knows nothing about the Spark implementation.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import hashlib
 import os
@@ -102,8 +103,11 @@ def upsert(target: dict, rows: list[dict], key: str, update, track, insert_only,
     return inserted, touched
 
 
-def refresh(folder: str):
-    """Replay every extract; returns staging, star tables and per-run statistics."""
+def refresh(folder: str, builds: list | None = None):
+    """Replay every extract; returns staging, star tables and per-run statistics.
+
+    With ``builds``, the star after each successful build is added to it, with its run time.
+    """
     data = read_extracts(folder)
     times = sorted({r["extract_ts"] for t in ORDER for r in data[t]})
     stg = {t: {} for t in ORDER}
@@ -168,4 +172,6 @@ def refresh(folder: str):
         fcols = ["product_id", "customer_id", "date_id", "quantity", "status"]
         ins, tch = upsert(dims["fct_order"], frow, "order_id", fcols, ["quantity", "status"], [], ts)
         build_stats.append((ts, "fct_order", True, len(dims["fct_order"]), ins, tch))
+        if builds is not None:
+            builds.append((ts, copy.deepcopy(dims)))
     return stg, dims, load_stats, build_stats

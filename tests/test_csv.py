@@ -61,3 +61,13 @@ def test_source_round_trip(spark):
     back = csv_round_trip(spark, folder)
     original = read_source(spark, folder, SOURCES["customer"])
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_digest_tells_tables_apart(spark):
+    from starloom.sources.jobs import table_digest
+
+    schema = "a string, b string"
+    tables = [[("x", None)], [(None, "x")], [("x", "")], [("x", None)] * 2, []]
+    digests = [table_digest(spark.createDataFrame(rows, schema)) for rows in tables]
+    assert len(set(digests)) == len(tables)
+    assert digests[0] == table_digest(spark.createDataFrame(tables[0], schema))
