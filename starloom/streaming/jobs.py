@@ -22,9 +22,7 @@ def run_stream_upsert(spark: SparkSession, folder: str, table: str = "order_deta
     """Stream one table's extracts from ``folder`` into staging until caught up; return the table."""
     spec = SOURCES[table]
     root = _root(spark, folder, f"stream-upsert-{table}")
-    q = stream_upsert(source_stream(spark, folder, spec), spec, root, f"{root}/_checkpoint")
-    q.awaitTermination()
-    return streamed_table(Warehouse(spark, root), spec)
+    return streamed_table(stream_upsert(source_stream(spark, folder, spec), spec, root, f"{root}/_checkpoint"), spec)
 
 
 def stream_upsert_order_detail(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Structured Streaming versions of the staging upsert and the hourly refresh.
 
-Extracts arrive as files.  Each micro-batch is handed to ``foreachBatch``,
-which applies the extracts it holds in time order through the same batch
-functions as the hourly job, so a streamed warehouse equals a batch one.
+Extracts arrive as files.  Each micro-batch is kept in an inbox; once the
+stream has caught up, the extracts there are applied in time order through the
+same batch functions as the hourly job, so a streamed warehouse equals a batch
+one, however the extracts were cut into micro-batches.
 The warehouse log makes every step idempotent: an extract already applied is
 skipped when a micro-batch is replayed after a restart, and the stream's own
 checkpoint makes sure no file is lost.  Nothing needs a watermark: the state
@@ -20,7 +21,6 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.time import ts_literal
 from starloom.plans.refresh import load_run, transform_run
@@ -45,11 +45,6 @@ def source_stream(spark: SparkSession, folder: str, spec: TableSpec, max_files:
     return reader.parquet(f"{folder}/{spec.source_name}*.parquet")
 
 
-def _times(batch: DataFrame) -> list[dt.datetime]:
-    """Extract times in a micro-batch; a handful per batch, so read to the driver."""
-    return sorted(r[0] for r in batch.select(EXTRACT_TS).distinct().collect() if r[0] is not None)
-
-
 # -- one table ----------------------------------------------------------------------------
 def upsert_task(spec: TableSpec) -> str:
     return f"Upsert {spec.name}"
@@ -78,38 +73,27 @@ def apply_extract(wh: Warehouse, spec: TableSpec, rows: DataFrame, run_ts: dt.da
     return wh.records()[(run_ts, task)]
 
 
-def table_batch_handler(wh: Warehouse, spec: TableSpec) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function for one table: apply each extract of the batch in order."""
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            task = upsert_task(spec)
-            for run_ts in _times(batch):
-                done = wh.records()
-                if (run_ts, task) in done:
-                    continue
-                applied = [t for (t, k), r in done.items() if k == task and t is not None]
-                if applied and run_ts < max(applied):
-                    LOG.warning("extract %s of %s arrived after a later extract; rejected", run_ts, spec.name)
-                    wh.commit(run_ts, task, FAILED, 0.0, wh.new_attempt(), "rejected: arrived after a later extract")
-                    continue
-                apply_extract(wh, spec, batch.where(F.col(EXTRACT_TS) == ts_literal(run_ts)), run_ts)
-        finally:
-            batch.unpersist()
-
-    return handle
+def stream_upsert(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str) -> Warehouse:
+    """Take in all extracts of one table that the stream holds by now, then apply them to staging, oldest first.
 
-
-def stream_upsert(stream: DataFrame, spec: TableSpec, root: str, checkpoint: str) -> StreamingQuery:
-    """Start keeping staging ``spec`` at ``root`` current from a stream of its extracts."""
+    An extract is applied once the stream has caught up, so its rows may be
+    spread over any number of micro-batches.  Rows that come after their
+    extract was applied are reported by :func:`late_rows`, and an extract older
+    than one already applied is rejected (:func:`rejected_extracts`).
+    """
     wh = Warehouse(stream.sparkSession, root)
-    return (
-        stream.writeStream.foreachBatch(table_batch_handler(wh, spec))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    task = upsert_task(spec)
+    take_in(wh, stream.withColumn("table_name", F.lit(spec.name)), checkpoint, task)
+    for run_ts, (_, folders) in sorted(arrivals(wh).items()):
+        applied = [ts for ts, own in wh.records() if own == task]
+        if run_ts in applied:
+            continue
+        if applied and run_ts < max(applied):
+            LOG.warning("extract %s of %s arrived after a later extract; rejected", run_ts, spec.name)
+            wh.commit(run_ts, task, FAILED, 0.0, wh.new_attempt(), "rejected: arrived after a later extract")
+            continue
+        apply_extract(wh, spec, inbox_rows(wh, folders, run_ts), run_ts)
+    return wh
 
 
 def streamed_table(wh: Warehouse, spec: TableSpec) -> DataFrame:
@@ -152,12 +136,12 @@ def _late_task(epoch_id: int) -> str:
     return f"Late {epoch_id}"
 
 
-def inbox_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the six-table stream: keep each micro-batch in an inbox.
+def inbox_handler(wh: Warehouse, task: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that keeps each micro-batch in an inbox, until ``task`` takes its extracts.
 
     The inbox is Parquet, partitioned by extract time and table.  Each batch is
     committed once, with the list of (table, extract) pairs it brought.  Rows
-    of an extract that was loaded before they came are kept but reported as
+    of an extract that ``task`` took before they came are kept but reported as
     late (see :func:`late_rows`).
     """
 
@@ -174,7 +158,7 @@ def inbox_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
             pairs = []
         for when in sorted({when for _, when in pairs}):
             run_ts = dt.datetime.fromisoformat(when)
-            if (run_ts, LOAD) in wh.records():
+            if (run_ts, task) in wh.records():
                 tables = ", ".join(table for table, own in pairs if own == when)
                 wh.commit(run_ts, _late_task(epoch_id), FAILED, 0.0, attempt, f"arrived after the load: rows of {tables}")
         wh.commit(None, _inbox_task(epoch_id), SUCCESS, 0.0, attempt, json.dumps(pairs))
@@ -187,6 +171,30 @@ def late_rows(wh: Warehouse) -> DataFrame:
     return wh.log().where(F.col("task").startswith("Late ")).select("run_ts", "detail")
 
 
+def take_in(wh: Warehouse, stream: DataFrame, checkpoint: str, task: str) -> None:
+    """Run the stream into the inbox until it has caught up."""
+    query = stream.writeStream.foreachBatch(inbox_handler(wh, task)).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def arrivals(wh: Warehouse) -> dict[dt.datetime, tuple[set[str], set[str]]]:
+    """For each extract in the inbox, the tables with rows of it and the folders that hold them."""
+    out: dict[dt.datetime, tuple[set[str], set[str]]] = {}
+    for (ts, task), rec in wh.records().items():
+        if ts is None and task.startswith("Inbox "):
+            for table, when in json.loads(rec.detail or "[]"):
+                tables, folders = out.setdefault(dt.datetime.fromisoformat(when), (set(), set()))
+                tables.add(table)
+                folders.add(f"{wh.root}/{INBOX}/epoch={task.split()[1]}/attempt={rec.attempt}")
+    return out
+
+
+def inbox_rows(wh: Warehouse, folders: set[str], run_ts: dt.datetime) -> DataFrame:
+    """The rows of one extract, from all micro-batches that brought some."""
+    rows = wh.spark.read.option("basePath", f"{wh.root}/{INBOX}").parquet(*sorted(folders))
+    return rows.where(F.col(EXTRACT_TS) == ts_literal(run_ts))
+
+
 def load_inbox(wh: Warehouse, transform: bool) -> None:
     """Load what the inbox holds, oldest extract first, each followed by the star build with ``transform``.
 
@@ -194,16 +202,8 @@ def load_inbox(wh: Warehouse, transform: bool) -> None:
     is complete: then nothing more is expected of it, and a table without rows
     is empty.  An extract older than one already loaded is recorded as failed.
     """
-    inbox = f"{wh.root}/{INBOX}"
-    arrived: dict[dt.datetime, set[str]] = {}
-    holders: dict[dt.datetime, set[str]] = {}
-    for (ts, task), rec in wh.records().items():
-        if ts is None and task.startswith("Inbox "):
-            for table, when in json.loads(rec.detail or "[]"):
-                run_ts = dt.datetime.fromisoformat(when)
-                arrived.setdefault(run_ts, set()).add(table)
-                holders.setdefault(run_ts, set()).add(f"{inbox}/epoch={task.split()[1]}/attempt={rec.attempt}")
-    complete = [run_ts for run_ts, tables in arrived.items() if len(tables) == len(SOURCE_TABLES)]
+    arrived = arrivals(wh)
+    complete = [run_ts for run_ts, (tables, _) in arrived.items() if len(tables) == len(SOURCE_TABLES)]
     for run_ts in sorted(t for t in arrived if complete and t <= max(complete)):
         if (run_ts, LOAD) not in wh.records():
             names = [spec.name for spec in SOURCE_TABLES]
@@ -212,8 +212,7 @@ def load_inbox(wh: Warehouse, transform: bool) -> None:
                 stats = unchanged_stats(wh.last_success(LOAD, before=run_ts), names)
                 wh.commit(run_ts, LOAD, FAILED, 0.0, wh.new_attempt(), "arrived after a later extract", stats)
                 continue
-            rows = wh.spark.read.option("basePath", inbox).parquet(*sorted(holders[run_ts]))
-            rows = rows.where(F.col(EXTRACT_TS) == ts_literal(run_ts))
+            rows = inbox_rows(wh, arrived[run_ts][1], run_ts)
             extract = {
                 spec.name: rows.where(F.col("table_name") == spec.name).select(*spec.landing_schema().names)
                 for spec in SOURCE_TABLES
@@ -233,12 +232,6 @@ def stream_refresh(streams: dict[str, DataFrame], root: str, checkpoint: str, tr
     wh = Warehouse(spark, root)
     if transform:
         wh.bootstrap()
-    query = (
-        tagged_union(streams).writeStream.foreachBatch(inbox_handler(wh))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    take_in(wh, tagged_union(streams), checkpoint, LOAD)
     load_inbox(wh, transform)
     return wh

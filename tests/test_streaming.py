@@ -44,11 +44,11 @@ def test_stream_upsert_matches_batch_across_restarts(spark, scratch_dir):
     root = os.path.join(scratch_dir, "wh")
     times = _extract_times(folder)
     _drop_extract(folder, inbox, "order_detail", times[0], 0)
-    stream_upsert(source_stream(spark, inbox, spec), spec, root, f"{root}/_ck").awaitTermination()
+    stream_upsert(source_stream(spark, inbox, spec), spec, root, f"{root}/_ck")
     for i, ts in enumerate(times[1:], start=1):
         _drop_extract(folder, inbox, "order_detail", ts, i)
     # restarted from the checkpoint, one file per micro-batch
-    stream_upsert(source_stream(spark, inbox, spec, max_files=1), spec, root, f"{root}/_ck").awaitTermination()
+    stream_upsert(source_stream(spark, inbox, spec, max_files=1), spec, root, f"{root}/_ck")
     wh = Warehouse(spark, root)
     assert _rows(streamed_table(wh, spec)) == _rows(wj.stg_order_detail(spark, folder))
     rejected = [r["run_ts"] for r in wh.log().where("status = 'Failed'").collect()]
@@ -96,6 +96,22 @@ def test_stream_refresh_matches_batch_refresh(spark, scratch_dir):
         assert _rows(got_star[name]) == _rows(exp_star[name]), name
 
 
+def test_an_extract_in_several_part_files_is_upserted_whole(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    spec = SOURCES["order_detail"]
+    spark.read.parquet(f"{folder}/src_order_detail.parquet").repartition(3).write.parquet(f"{scratch_dir}/in/src_order_detail.parquet")
+    stream = source_stream(spark, f"{scratch_dir}/in", spec, max_files=1)
+    wh = stream_upsert(stream, spec, f"{scratch_dir}/wh", f"{scratch_dir}/ck")
+    assert len([task for _, task in wh.records() if task.startswith("Inbox ")]) == 3
+    assert _rows(streamed_table(wh, spec)) == _rows(wj.stg_order_detail(spark, folder))
+    assert late_rows(wh).count() == 0
+    first = _extract_times(folder)[0]
+    _drop_extract(folder, f"{scratch_dir}/in/src_order_detail.parquet", "order_detail", first, 9)
+    wh = stream_upsert(stream, spec, f"{scratch_dir}/wh", f"{scratch_dir}/ck")
+    assert [r.run_ts for r in late_rows(wh).collect()] == [first]
+    assert _rows(streamed_table(wh, spec)) == _rows(wj.stg_order_detail(spark, folder))
+
+
 def test_tables_stored_as_folders_stream_in_several_batches(spark, scratch_dir):
     folder = data_dir("sf0.001")
     for spec in SOURCE_TABLES:
