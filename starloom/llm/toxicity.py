@@ -1,8 +1,9 @@
 """Toxicity scores by a factorization machine over hashed terms.
 
 The terms of a text are its lower-cased words and their beginnings of
-``PREFIXES`` bytes, each present or not, hashed to ``TERM_BITS`` bits.  The
-``SELECTED`` terms that tell the two labels apart best are kept.  The score is
+``PREFIXES`` bytes, each present or not, hashed to ``TERM_BITS`` bits.  All
+terms that several of the sampled texts hold take part, however little they
+tell on their own.  The score is
 the logistic function of a weight for each term plus the inner product of the
 factors of each pair of terms, so that an insult next to the mention of a group
 can weigh more than the two alone, which additive weights cannot express.
@@ -26,8 +27,16 @@ from starloom.llm.tokens import ALPHANUMERIC, RollingHash, split_words, text_chu
 
 TERM_BITS = 22
 PREFIXES = (5, 6, 7, 8)
-SELECTED = 6000
 FACTORS = 6
+ROUNDS = 25
+
+#: This many terms that tell the labels apart best learn at full pace, and all others more slowly the less
+#: they tell, but never below the least pace.  So rare terms that fit by chance don't drown them.
+LEADING = 200
+LEAST_PACE = 0.05
+
+#: Sampled texts that a term must be in; rarer ones say nothing about other texts.
+LEAST_TEXTS = 3
 
 #: Labelled documents to learn from, at most about.
 SAMPLE_DOCUMENTS = 20_000
@@ -76,30 +85,35 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def train(terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, rounds: int = 25) -> FactorizationMachine:
-    """Fit by Adam on weighted log loss; ``texts`` hold numbers of ``terms``."""
+def train(terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, pace: np.ndarray, rounds: int = ROUNDS) -> FactorizationMachine:
+    """Fit by Adam on weighted log loss; ``texts`` hold numbers of ``terms``.
+
+    ``pace`` is the share of a full step that each term takes.  A step only touches the terms of its own texts, so its cost doesn't depend
+    on how many terms there are.
+    """
     rng = np.random.default_rng(0)
     share = np.clip((labels * weights).sum() / max(weights.sum(), 1e-9), 1e-6, 1 - 1e-6)
-    model = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)))
+    values = np.column_stack([np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS))]).astype(np.float32)
+    bias = float(np.log(share / (1 - share)))
     scale = weights / weights.mean()
-    moments = [np.zeros((len(terms), FACTORS + 1)), np.zeros((len(terms), FACTORS + 1))]
+    mean, square = np.zeros_like(values), np.zeros_like(values)
     step = 0
     for _ in range(rounds):
         for batch in np.array_split(rng.permutation(len(texts)), -(-len(texts) // 256)):
             rows = np.repeat(np.arange(len(batch)), [len(texts[i]) for i in batch])
-            own = np.concatenate([texts[i] for i in batch])
-            margins, sums = model.margins(rows, own, len(batch))
+            used, own = np.unique(np.concatenate([texts[i] for i in batch]), return_inverse=True)
+            now = values[used].astype(np.float64)
+            margins, sums = FactorizationMachine(used, bias, now[:, 0], now[:, 1:]).margins(rows, own, len(batch))
             slope = (logistic(margins) - labels[batch]) * scale[batch] / len(batch)
-            parts = np.column_stack([np.ones(len(own)), sums[rows] - model.factors[own]]) * slope[rows, None]
-            gradient = np.stack([np.bincount(own, column, len(terms)) for column in parts.T], axis=1)
-            gradient += 1e-5 * np.column_stack([model.weights, 10 * model.factors])
+            # The factors' slopes, summed by term: those of the texts' sums, less the term's own part.
+            total = np.bincount(own, slope[rows], len(used))
+            parts = [np.bincount(own, (slope[:, None] * sums)[rows, k], len(used)) - total * now[:, k + 1] for k in range(FACTORS)]
+            gradient = np.column_stack([total, *parts]) + 1e-5 * now * ([1] + [10] * FACTORS)
             step += 1
-            moments[0] = 0.9 * moments[0] + 0.1 * gradient
-            moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
-            change = 0.01 * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
-            model.weights -= change[:, 0]
-            model.factors -= change[:, 1:]
-    return model
+            mean[used] = 0.9 * mean[used] + 0.1 * gradient
+            square[used] = 0.99 * square[used] + 0.01 * gradient**2
+            values[used] = now - 0.01 * pace[used, None] * mean[used] / (1 - 0.9**step) / (np.sqrt(square[used] / (1 - 0.99**step)) + 1e-8)
+    return FactorizationMachine(terms, bias, values[:, 0], values[:, 1:])
 
 
 def learn_toxicity(sample: DataFrame) -> FactorizationMachine | None:
@@ -118,10 +132,13 @@ def learn_toxicity(sample: DataFrame) -> FactorizationMachine | None:
     if not sizes.n:
         return None
     counts = sample.select("text", "label").mapInArrow(count, "term long, n long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 3")
-    expected = F.col("n") * (sizes.toxic / sizes.n)
-    deviation = F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)
-    best = counts.orderBy(deviation.desc(), "term").limit(SELECTED).select("term").toArrow()["term"].to_numpy()
+    counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= LEAST_TEXTS)
+    counts = counts.toArrow().sort_by("term")
+    best, n, toxic = (counts[name].to_numpy() for name in ("term", "n", "toxic"))
+    expected = n * (sizes.toxic / sizes.n)
+    deviation = np.abs(toxic - expected) / np.sqrt(expected + 1)
+    leading = np.sort(deviation)[-LEADING:][:1]  # terms that tell less than the leading ones learn more slowly
+    pace = np.maximum(LEAST_PACE, np.minimum(1, deviation / np.maximum(leading, 1e-9)) ** 4) if len(leading) else deviation
     known = np.full(1 << TERM_BITS, -1, dtype=np.int64)
     known[best] = np.arange(len(best))
     shared = sample.sparkSession.sparkContext.broadcast(known.astype(np.int32))
@@ -137,7 +154,7 @@ def learn_toxicity(sample: DataFrame) -> FactorizationMachine | None:
 
     rows = sample.select("text", "label", "weight").mapInArrow(select, "terms array<int>, label int, weight double").toArrow()
     texts = [np.asarray(own.values) for own in rows["terms"]]
-    return train(best, texts, rows["label"].to_numpy().astype(float), rows["weight"].to_numpy())
+    return train(best, texts, rows["label"].to_numpy().astype(float), rows["weight"].to_numpy(), pace)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine | None) -> DataFrame:
