@@ -70,22 +70,22 @@ def test_toxicity_needs_both_words_of_a_pair(spark):
 def test_a_pair_counts_among_thousands_of_telling_terms(spark):
     rng = random.Random(5)
     telling = [f"{i:05d}"[::-1] for i in range(7500)]  # each in some texts of label 1 alone
-    dealt = iter(telling * 4)
+    dealt = iter(telling * 5)
     rows, labels = [], []
-    for i in range(2400):  # by the rule of this test, "bad" and "group" tell nothing alone, but together they do
+    for i in range(9600):  # by the rule of this test, "bad" and "group" tell nothing alone, but together they do
         kind = i % 4
         own = [["bad"], ["group"], ["bad", "group"], []][kind] + rng.sample([f"f{k}" for k in range(40)], 5)
         if kind == 3:
-            own += [next(dealt) for _ in range(50)]
+            own += [next(dealt) for _ in range(15)]
         rng.shuffle(own)
         rows.append((i, " ".join(own), "aa", "s"))
         labels.append((i, int(kind >= 2)))
     table = documents(spark, rows)
-    marks = spark.createDataFrame(labels[:2000], "doc_id long, toxic int")
-    model = toxicity.learn_toxicity(labelled_sample(table, marks, "toxic", 5000))
+    marks = spark.createDataFrame(labels[:9000], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(labelled_sample(table, marks, "toxic", 20_000))
     assert len(model.terms) > 7000
-    got = {r.doc_id: r.score for r in toxicity.score_toxicity(table.where("doc_id >= 2000"), model).collect()}
-    assert sum((got[i] >= 0.5) == label for i, label in labels[2000:] if i % 4 < 3) >= 285
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(table.where("doc_id >= 9000"), model).collect()}
+    assert sum((got[i] >= 0.5) == label for i, label in labels[9000:] if i % 4 < 3) >= 430
 
 
 def test_quality_shrinks_small_places(spark):
