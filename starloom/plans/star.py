@@ -160,7 +160,8 @@ def fact_rows(
     )
 
 
-def upsert_star(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
+def upsert_star(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime,
+                changed_col: str | None = None) -> DataFrame:
     return upsert(
         target,
         rows,
@@ -169,7 +170,7 @@ def upsert_star(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_
         update=spec.update,
         track=spec.track,
         run_ts=run_ts,
-        changed_col=CHANGED_AT,
+        changed_col=changed_col,
     )
 
 
@@ -239,9 +240,9 @@ def run_transform(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
 
     current = final_tables(wh, previous, empty_as_none=True, changes=True)
     path = wh.attempt_path("final", run_ts, attempt)
-    dc = upsert_star(current["dim_customer"], dim_customer_rows(stg["customer"]), DIM_CUSTOMER, run_ts)
+    dc = upsert_star(current["dim_customer"], dim_customer_rows(stg["customer"]), DIM_CUSTOMER, run_ts, CHANGED_AT)
     dp = upsert_star(current["dim_product"],
-                     dim_product_rows(stg["product"], stg["subcategory"], stg["category"]), DIM_PRODUCT, run_ts)
+                     dim_product_rows(stg["product"], stg["subcategory"], stg["category"]), DIM_PRODUCT, run_ts, CHANGED_AT)
     dims = run_all([
         lambda: wh.write(dc, "final", run_ts, attempt, "dim_customer", observe=audit_metrics(run_ts),
                          bucket_by="customer_id", first=current["dim_customer"] is None),
@@ -263,7 +264,7 @@ def run_transform(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
         facts = {**previous.stat("fct_order"), "inserted": 0, "touched": 0, "changed": 0, "home": home}
     else:
         rows = fact_rows(lines, stg["orders"], written_dc, written_dp, wh.dim_date())
-        fact = upsert_star(current["fct_order"], rows, FCT_ORDER, run_ts)
+        fact = upsert_star(current["fct_order"], rows, FCT_ORDER, run_ts, CHANGED_AT)
         facts = wh.write(fact, "final", run_ts, attempt, "fct_order", observe=audit_metrics(run_ts),
                          bucket_by="order_id", first=current["fct_order"] is None)
     stats = [{**m, "table_name": name} for name, m in zip(names, [*dims, facts])]
