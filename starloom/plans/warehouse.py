@@ -154,27 +154,35 @@ class Warehouse:
         detail: str | None = None,
         stats: list[dict] | None = None,
     ) -> None:
-        """Append one stage row to the log; this makes the stage's output visible.
+        """Append one stage row to the log; this makes the stage's output visible."""
+        self.commit_together([StageRecord(run_ts, task, status, attempt, detail, stats or [])], execution_time)
 
-        Each row goes to a folder of its own under ``_log``, so two writers
-        never share a temporary folder and a half-written row is never read.
+    def commit_together(self, records: list[StageRecord], execution_time: float) -> None:
+        """Append the rows of one or more stages to the log, all or none.
+
+        Each call writes one file in a folder of its own under ``_log``, so two
+        writers never share a temporary folder and half-written rows are never read.
         """
-        stats = [{name: s.get(name) for name in STAT_TYPE.names} for s in (stats or [])]
-        row = {
-            "timestamp": now(),
-            "task": task,
-            "status": status,
-            "execution_time": float(execution_time) if status == SUCCESS else 0.0,
-            "run_ts": run_ts,
-            "attempt": attempt,
-            "detail": detail,
-            "stats": stats,
-        }
-        # From Arrow the row needs no Python worker.
-        self.spark.createDataFrame(pa.Table.from_pylist([row]), LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.root}/_log/{uuid.uuid4().hex}")
-        if self._records is not None and ((run_ts, task) not in self._records or task in REPEATED_TASKS):
-            self._records[(run_ts, task)] = StageRecord(run_ts, task, status, attempt, detail, stats)
+        rows = [
+            {
+                "timestamp": now(),
+                "task": r.task,
+                "status": r.status,
+                "execution_time": float(execution_time) if r.status == SUCCESS else 0.0,
+                "run_ts": r.run_ts,
+                "attempt": r.attempt,
+                "detail": r.detail,
+                "stats": [{name: s.get(name) for name in STAT_TYPE.names} for s in r.stats],
+            }
+            for r in records
+        ]
+        # From Arrow the rows need no Python worker.
+        table = pa.Table.from_pylist(rows)
+        self.spark.createDataFrame(table, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_log/{uuid.uuid4().hex}")
+        for row in rows if self._records is not None else []:
+            key = (row["run_ts"], row["task"])
+            if key not in self._records or row["task"] in REPEATED_TASKS:
+                self._records[key] = StageRecord(*(row[name] for name in ("run_ts", "task", "status", "attempt", "detail", "stats")))
 
     def history(self) -> DataFrame:
         """The run history: one row per stage run with its run time.
