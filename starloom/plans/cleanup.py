@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.refresh import EXTRACT, refresh_sources
-from starloom.plans.staging import LANDING, LOAD, landing_tables, staging_tables
+from starloom.plans.staging import LANDING, LOAD, REQUESTS, landing_tables, staging_tables
 from starloom.plans.star import CHANGES, TRANSFORM, final_tables
-from starloom.plans.warehouse import BOOTSTRAP, SUCCESS, Warehouse
+from starloom.plans.warehouse import BOOTSTRAP, ERASURE, SUCCESS, Warehouse
 from starloom.session import checkpoint_dir
 from starloom.sources.extracts import read_sources
-from starloom.spec import STAR_TABLES
+from starloom.spec import SOURCE_TABLES, STAR_TABLES
 
-LAYERS = {LOAD: ("landing", "staging"), LANDING: ("landing",), TRANSFORM: ("final", CHANGES), BOOTSTRAP: ("final",), EXTRACT: ("extract",)}
+LAYERS = {LOAD: ("landing", "staging"), LANDING: ("landing",), TRANSFORM: ("final", CHANGES), BOOTSTRAP: ("final",), EXTRACT: ("extract",),
+          ERASURE: (REQUESTS, "landing", "staging", "final")}
 
 
 def needed_folders(wh: Warehouse) -> set[str]:
@@ -37,13 +38,16 @@ def needed_folders(wh: Warehouse) -> set[str]:
         last = wh.last_success(task)
         if last is not None:
             needed |= {wh.attempt_path(layer, last.run_ts, last.attempt) for layer in LAYERS[task]}
-            if task == TRANSFORM:
-                needed |= {wh.table_path("final", last, spec.name).rpartition("/")[0] for spec in STAR_TABLES}
+            layers = ("final",) if task == TRANSFORM else LAYERS[task]
+            specs = STAR_TABLES if task == TRANSFORM else SOURCE_TABLES
+            needed |= {wh.table_path(layer, last, spec.name).rpartition("/")[0] for layer in layers for spec in specs}
     for (run_ts, task), record in records.items():
         if record.status != SUCCESS:
             continue
         if task == BOOTSTRAP:
             needed.add(wh.attempt_path("final", run_ts, record.attempt))
+        elif task == ERASURE:
+            needed.add(wh.attempt_path(REQUESTS, run_ts, record.attempt))
         elif task == TRANSFORM:
             needed.add(wh.attempt_path(CHANGES, run_ts, record.attempt))
         elif task == EXTRACT and (run_ts, LOAD) not in records:

@@ -69,6 +69,20 @@ def transform_run(wh: Warehouse, run_ts: dt.datetime) -> StageRecord:
     return recorded(wh, run_ts, TRANSFORM, [s.name for s in STAR_TABLES], lambda: run_transform(wh, run_ts))
 
 
+def refresh_run(wh: Warehouse, run_ts: dt.datetime, sources: dict[str, DataFrame]) -> None:
+    """One run: extract, load and transform, skipping stages that committed before and ending at the first failure."""
+    done = wh.records()
+    rec = done.get((run_ts, EXTRACT)) or run_extract(wh, run_ts, sources)
+    if rec.status != SUCCESS:
+        return
+    rec_load = done.get((run_ts, LOAD))
+    if rec_load is None:
+        path = wh.attempt_path("extract", run_ts, rec.attempt)
+        rec_load = load_run(wh, run_ts, lambda: read_snapshot(wh.spark, path))
+    if rec_load.status == SUCCESS and done.get((run_ts, TRANSFORM)) is None:
+        transform_run(wh, run_ts)
+
+
 def refresh_sources(
     spark: SparkSession,
     sources: dict[str, DataFrame],
@@ -83,18 +97,7 @@ def refresh_sources(
     wh.bootstrap()
     times = run_times if run_times is not None else extract_times(sources)
     for run_ts in times:
-        done = wh.records()
-        rec = done.get((run_ts, EXTRACT)) or run_extract(wh, run_ts, sources)
-        if rec.status != SUCCESS:
-            continue
-        rec_load = done.get((run_ts, LOAD))
-        if rec_load is None:
-            path = wh.attempt_path("extract", run_ts, rec.attempt)
-            rec_load = load_run(wh, run_ts, lambda path=path: read_snapshot(spark, path))
-        if rec_load.status != SUCCESS:
-            continue
-        if done.get((run_ts, TRANSFORM)) is None:
-            transform_run(wh, run_ts)
+        refresh_run(wh, run_ts, sources)
     return wh
 
 

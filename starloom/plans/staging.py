@@ -19,11 +19,30 @@ from starloom.functions.time import ts_literal
 from starloom.operators.upsert import replay_upserts, upsert
 from starloom.plans.parallel import run_all
 from starloom.plans.validation import rule_evidence, table_rule_counts
-from starloom.plans.warehouse import CHANGED_AT, FAILED, SUCCESS, StageRecord, Warehouse
+from starloom.plans.warehouse import CHANGED_AT, ERASURE, FAILED, SUCCESS, StageRecord, Warehouse
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, TableSpec
 
 LOAD = "Load"
 
+# The layer of erasure requests, and what stands for the names and e-mail of an erased customer.
+REQUESTS = "erasure"
+ERASED = "erased"
+
+
+def erasure_requests(wh: Warehouse) -> DataFrame | None:
+    """``customer_id`` of every customer whose personal data must not be stored; None without requests."""
+    records = [r for (_, task), r in wh.records().items() if task == ERASURE]
+    paths = [f"{wh.attempt_path(REQUESTS, r.run_ts, r.attempt)}/customer" for r in records]
+    return wh.spark.read.schema("customer_id long").parquet(*paths).distinct() if paths else None
+
+
+def erased(customers: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """Customer rows without the personal data of those in ``requests``; ``key`` holds their ``customer_id``."""
+    rows = customers.join(requests.select(F.col("customer_id").alias(key), F.lit(True).alias("is_erased")), key, "left")
+    texts = {name: F.lit(ERASED) for name in ("first_name", "last_name", "email")} | {name: F.lit(None) for name in ("phone", "address")}
+    hidden = {name: F.when(F.col("is_erased"), text).otherwise(F.col(name)) for name, text in texts.items()}
+    return rows.withColumns(hidden).select(*customers.columns)
+
 
 def upsert_staging(target: DataFrame | None, rows: DataFrame, spec: TableSpec, run_ts: dt.datetime,
                    changed_col: str | None = None) -> DataFrame:
@@ -204,8 +223,13 @@ def run_load(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame])
     previous = wh.last_success(LOAD, before=run_ts)
     names = [s.name for s in SOURCE_TABLES]
     attempt = wh.new_attempt()
-    landed = write_landing(wh, run_ts, attempt, extract)
-    evidence = rule_evidence(landed).collect()
+    requests = erasure_requests(wh)
+    if requests is None:
+        landed = write_landing(wh, run_ts, attempt, extract)
+        evidence = rule_evidence(landed).collect()
+    else:  # judged as it came, but never stored so
+        landed = write_landing(wh, run_ts, attempt, {**extract, "customer": erased(extract["customer"], requests, "customer_id")})
+        evidence = rule_evidence(extract).collect()
     if evidence:
         detail = "; ".join(sorted(f"{r['table_name']}.{r['rule']}" for r in evidence))
         wh.commit(run_ts, LOAD, FAILED, 0.0, attempt, detail, unchanged_stats(previous, names))

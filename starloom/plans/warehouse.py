@@ -69,6 +69,9 @@ CHANGED_AT = "changed_at"
 # Tasks that may run again for the same extract, each time replacing their result.
 REPEATED_TASKS = {"Landing"}
 
+# Replaces stored tables by copies without the personal data of some customers.
+ERASURE = "Erasure"
+
 SUCCESS = "Success"
 FAILED = "Failed"
 
@@ -222,12 +225,13 @@ class Warehouse:
         return "starloom_" + hashlib.sha1(path.encode()).hexdigest()[:20]
 
     def write(self, df: DataFrame, layer: str, run_ts: dt.datetime | None, attempt: str, table: str,
-              observe: list | None = None, bucket_by: str | None = None, first: bool = False) -> dict:
+              observe: list | None = None, bucket_by: str | None = None, first: bool = False,
+              buckets: int | None = None) -> dict:
         """Write one table of an attempt; returns the ``observe`` aggregates, computed
         while writing so that no second pass over the rows is needed.
 
         With ``bucket_by`` the table is stored hash-bucketed on that key
-        (:attr:`buckets` buckets, reported back as ``buckets``), so the next
+        (``buckets`` or else :attr:`buckets` buckets, reported back as ``buckets``), so the next
         upsert on the key reads it already partitioned and shuffles only the
         incoming rows.  The ``first`` version of a table is dealt by key before
         it is written, so that each bucket is one file; later ones already are.
@@ -235,12 +239,12 @@ class Warehouse:
         folder = self.attempt_path(layer, run_ts, attempt)
         self.made.add(folder)
         path = f"{folder}/{table}"
-        df = df.repartition(self.buckets, bucket_by) if first and bucket_by else df
+        n = buckets or self.buckets
+        df = df.repartition(n, bucket_by) if first and bucket_by else df
         obs = Observation(f"{layer}-{table}-{attempt}") if observe else None
         data = df.observe(obs, *observe) if observe else df
         writer = data.write.mode("errorifexists")
         if bucket_by:
-            n = self.buckets
             self.registered.setdefault(folder, []).append(self._table_name(path))
             writer.format("parquet").bucketBy(n, bucket_by).option("path", path).saveAsTable(self._table_name(path))
         else:
@@ -271,9 +275,13 @@ class Warehouse:
         return self.spark.table(name).select(*(stored if changes else schema).names)
 
     def table_path(self, layer: str, record: StageRecord, table: str) -> str:
-        """Folder of a committed table, which may lie in the attempt of an earlier stage."""
+        """Folder of a committed table, which may lie in the attempt of an earlier stage or of an erasure."""
         home = (record.stat(table) or {}).get("home")
-        return f"{self.root}/{home}" if home else f"{self.attempt_path(layer, record.run_ts, record.attempt)}/{table}"
+        path = f"{self.root}/{home}" if home else f"{self.attempt_path(layer, record.run_ts, record.attempt)}/{table}"
+        moved = {s["table_name"]: s["home"] for (_, task), r in self.records().items() if task == ERASURE for s in r.stats}
+        while path.removeprefix(f"{self.root}/") in moved:
+            path = f"{self.root}/{moved[path.removeprefix(f'{self.root}/')]}"
+        return path
 
     def remove(self, folder: str) -> None:
         """Delete an attempt folder that was written through this object, and the catalog entries of its tables."""
@@ -283,6 +291,18 @@ class Warehouse:
         files, path = self._files(folder)
         files.delete(path, True)
 
+    def remove_table(self, path: str) -> bool:
+        """Delete one table of an attempt folder that was written through this object; False for any other."""
+        folder, name = path.rpartition("/")[0], self._table_name(path)
+        if folder not in self.made:
+            return False
+        if name in self.registered.get(folder, []):
+            self.registered[folder].remove(name)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        files, table = self._files(path)
+        files.delete(table, True)
+        return True
+
     def exists(self, folder: str) -> bool:
         files, path = self._files(folder)
         return files.exists(path)
