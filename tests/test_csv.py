@@ -71,3 +71,11 @@ def test_digest_tells_tables_apart(spark):
     digests = [table_digest(spark.createDataFrame(rows, schema)) for rows in tables]
     assert len(set(digests)) == len(tables)
     assert digests[0] == table_digest(spark.createDataFrame(tables[0], schema))
+
+
+def test_large_partitions_become_several_compressed_files(spark, scratch_dir):
+    df = spark.range(95).selectExpr("id", "concat('line\n', id) AS s").coalesce(1)
+    write_csv(df, f"{scratch_dir}/parts", file_rows=10)
+    back = read_csv(spark, f"{scratch_dir}/parts", df.schema)
+    assert len(back.inputFiles()) == 10 and all(name.endswith(".csv.gz") for name in back.inputFiles())
+    assert sorted(back.collect()) == sorted(df.collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from collections import Counter
 
@@ -26,8 +27,8 @@ def stored_text(root):
             path = os.path.join(folder, name)
             if name.endswith(".parquet"):
                 out.append(str([c.unique().to_pylist() for c in pq.read_table(path, partitioning=None).combine_chunks().columns if str(c.type) == "string"]))
-            elif name.endswith(".csv"):
-                out.append(open(path, encoding="utf-8").read())
+            elif name.endswith((".csv", ".csv.gz")):
+                out.append((gzip.open if name.endswith(".gz") else open)(path, "rt", encoding="utf-8").read())
     return "\n".join(out)
 
 
