@@ -21,8 +21,8 @@ from starloom.functions.keys import key_text
 from starloom.functions.time import ts_literal
 from starloom.operators.checks import rows_over_limits, rows_with_null
 from starloom.plans.parallel import run_all
-from starloom.plans.staging import LOAD, audit_metrics, staging_tables, upsert_staging, write_landing
-from starloom.plans.warehouse import CHANGED_AT, SUCCESS, StageRecord, Warehouse
+from starloom.plans.staging import LOAD, staging_tables, write_landing, write_staging
+from starloom.plans.warehouse import SUCCESS, StageRecord, Warehouse
 from starloom.session import checkpoint_dir
 from starloom.sources.extracts import extract_times, one_extract, read_sources
 from starloom.spec import EXTRACT_TS, SOURCE_TABLES, TableSpec
@@ -72,9 +72,7 @@ def load_sound_rows(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataF
 
     def load(spec: TableSpec) -> None:
         rows = judged(landed[spec.name], spec, staged)
-        sound = upsert_staging(before[spec.name], rows.where("reason is null"), spec, run_ts, CHANGED_AT)
-        stats[spec.name] = wh.write(sound, "staging", run_ts, attempt, spec.name, observe=audit_metrics(run_ts),
-                                    bucket_by=spec.key, first=before[spec.name] is None)
+        stats[spec.name] = write_staging(wh, run_ts, attempt, spec, before[spec.name], rows.where("reason is null"))
         bad = rows.where("reason is not null").withColumn(EXTRACT_TS, ts_literal(run_ts))
         aside[spec.name] = wh.write(bad, QUARANTINE, run_ts, attempt, spec.name, observe=[F.count(F.lit(1)).alias("rows")])["rows"]
 

@@ -119,3 +119,10 @@ def test_replay_equals_sequential_upserts(spark, batches):
     table, _ = replay_upserts(df, "k", COLS, ["a", "b"], ["a", "b"])
     got = {r["k"]: r.asDict() for r in table.collect()}
     assert got == expected
+
+
+def test_new_surrogates_are_computed_after_the_join(spark):
+    target, source = spark.createDataFrame([], TARGET_SCHEMA), spark.createDataFrame([(1, "a", "b")], SOURCE_SCHEMA)
+    out = upsert(target, source, "k", COLS, ["a", "b"], ["a", "b"], T1, id_col="id", new_id=surrogate_key("t", F.col("k")))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan.split("Join FullOuter")[0] and "md5" not in plan.split("Join FullOuter")[1]
