@@ -126,3 +126,16 @@ def test_new_surrogates_are_computed_after_the_join(spark):
     out = upsert(target, source, "k", COLS, ["a", "b"], ["a", "b"], T1, id_col="id", new_id=surrogate_key("t", F.col("k")))
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "md5" in plan.split("Join FullOuter")[0] and "md5" not in plan.split("Join FullOuter")[1]
+
+
+def test_one_table_load_does_not_deal_rows_by_extract(spark):
+    from starloom.plans.staging import stg_table
+    from starloom.spec import SOURCES
+
+    spec = SOURCES["category"]
+    rows = [(k, f"name {k}", None, T0, T0, ts) for k in range(3) for ts in (T0, T1)] + [(1, "repeated key", None, T0, T0, T2)] * 2
+    extracts = spark.createDataFrame(rows, "category_id long, name string, description string, created_at timestamp_ntz,"
+                                           " updated_at timestamp_ntz, extract_ts timestamp_ntz")
+    table = stg_table(extracts, spec)
+    assert "SortMergeJoin" not in table._jdf.queryExecution().sparkPlan().toString()
+    assert sorted((r.category_id, r.name) for r in table.collect()) == [(k, f"name {k}") for k in range(3)]
