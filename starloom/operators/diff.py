@@ -25,6 +25,9 @@ TS = "extract_ts"
 # Extract times (of all tables, a few MB) up to which every task gets the whole list.
 BROADCAST_EXTRACTS = 100_000
 
+# Shuffled parts for each part of the input; the text form of a row takes several times its stored size.
+PARTS = 4
+
 
 def as_text(column: str) -> Column:
     """A value in its canonical text form."""
@@ -53,8 +56,13 @@ def extract_sequence(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def versions(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per table, extract and key: ``n`` rows hold it, ``v`` is one of them."""
-    dealt = rows.repartition("table_name", "key_value")
+    """One row per table, extract and key: ``n`` rows hold it, ``v`` is one of them.
+
+    Rows are dealt into a number of parts that grows with the input, so that a
+    task never holds more than some ``1 / PARTS`` of what a task reads from storage.
+    """
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), PARTS * rows.rdd.getNumPartitions())
+    dealt = rows.repartition(parts, "table_name", "key_value")
     return dealt.groupBy("table_name", "key_value", TS).agg(
         F.count(F.lit(1)).alias("n"),
         F.first(F.struct("vals", *[F.col(c) for c in extra])).alias("v"),

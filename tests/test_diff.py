@@ -38,3 +38,12 @@ def test_each_kind_of_change(spark):
 def test_extracts_are_compared_with_one_shuffle(spark):
     plan = pairs(spark, ROWS)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_larger_input_is_compared_in_more_parts(spark):
+    from starloom.operators.diff import versions
+
+    rows = spark.range(0, 400, 1, 20).selectExpr("'t' AS table_name", "timestamp_ntz'2024-01-01' AS extract_ts",
+                                                 "string(id) AS key_value", "array(string(id)) AS vals")
+    found = versions(rows)
+    assert found.rdd.getNumPartitions() >= 40 and found.count() == 400
