@@ -3,6 +3,7 @@ whatever the batching, and across restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -135,3 +136,18 @@ def test_rows_after_the_load_are_reported(spark, scratch_dir):
         streams = {spec.name: source_stream(spark, f"{scratch_dir}/in", spec) for spec in SOURCE_TABLES}
         wh = stream_refresh(streams, f"{scratch_dir}/wh", f"{scratch_dir}/ck", transform=False)
     assert [tuple(r) for r in late_rows(wh).collect()] == [(first, "arrived after the load: rows of category")]
+
+
+def test_inbox_is_written_without_sorting_whole_tasks(spark, scratch_dir):
+    from starloom.plans.warehouse import Warehouse
+    from starloom.streaming.refresh import inbox_handler, inbox_rows
+
+    session = spark.newSession()
+    rows = session.range(100).selectExpr("id", "IF(id % 2 = 0, 'a', 'b') AS table_name",
+                                         "timestamp_ntz'2024-01-01' + make_dt_interval(int(id % 3)) AS extract_ts")
+    wh = Warehouse(session, f"{scratch_dir}/inbox")
+    inbox_handler(wh, "Load")(rows, 0)
+    assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+    record = wh.records()[(None, "Inbox 0")]
+    day = dt.datetime(2024, 1, 2)
+    assert inbox_rows(wh, {f"{wh.root}/inbox/epoch=0/attempt={record.attempt}"}, day).count() == 33
