@@ -43,7 +43,7 @@ def test_extracts_are_compared_with_one_shuffle(spark):
 def test_larger_input_is_compared_in_more_parts(spark):
     from starloom.operators.diff import versions
 
-    rows = spark.range(0, 400, 1, 20).selectExpr("'t' AS table_name", "timestamp_ntz'2024-01-01' AS extract_ts",
+    rows = spark.range(0, 400, 1, 20).selectExpr("IF(id % 2 = 0, 't', 'u') AS table_name", "timestamp_ntz'2024-01-01' AS extract_ts",
                                                  "string(id) AS key_value", "array(string(id)) AS vals")
     found = versions(rows)
     assert found.rdd.getNumPartitions() >= 40 and found.count() == 400
