@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import key_text
 from starloom.functions.time import ts_literal
-from starloom.operators.checks import rows_over_limits, rows_with_null
+from starloom.operators.checks import attach_missing, missing_parent_values, rows_over_limits, rows_with_null
 from starloom.plans.parallel import run_all
-from starloom.plans.staging import LOAD, staging_tables, write_landing, write_staging
+from starloom.plans.staging import LOAD, staging_tables, write_staging
 from starloom.plans.warehouse import SUCCESS, StageRecord, Warehouse
 from starloom.session import checkpoint_dir
 from starloom.sources.extracts import extract_times, one_extract, read_sources
@@ -38,15 +38,15 @@ def judged(rows: DataFrame, spec: TableSpec, staging: dict[str, DataFrame]) -> D
     ``no_parent``: a foreign key names no row of the parent's table in
     ``staging``, which holds the sound parents of this extract already.
 
-    Keys and foreign key values are made distinct before they are compared, so
-    a parent with very many children costs one row in that join.
+    ``rows`` are stored by their key, so only foreign key values are shuffled.
+    These are made distinct before they are compared, so a parent with very
+    many children costs one row in that join.
     """
     repeated = rows.groupBy(spec.key).agg(F.count("*").alias("rows_of_key")).where("rows_of_key > 1")
     out, orphan = rows.join(repeated, spec.key, "left"), F.lit(False)
     for i, fk in enumerate(spec.foreign_keys):
-        parents = staging[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
-        missing = rows.select(fk.column).where(F.col(fk.column).isNotNull()).distinct().join(parents, fk.column, "left_anti")
-        out = out.join(missing.withColumn(f"missing_{i}", F.lit(True)), fk.column, "left")
+        missing = missing_parent_values(rows, fk.column, staging[fk.parent], fk.parent_column)
+        out, _ = attach_missing(out, fk.column, missing, f"missing_{i}")
         orphan = orphan | F.col(f"missing_{i}").isNotNull()
     reason = (
         F.when(F.col(spec.key).isNull() | F.col("rows_of_key").isNotNull(), "repeated_key")
@@ -57,6 +57,17 @@ def judged(rows: DataFrame, spec: TableSpec, staging: dict[str, DataFrame]) -> D
     return out.select(*rows.columns, reason.alias("reason"))
 
 
+def land_by_key(wh: Warehouse, run_ts: dt.datetime, attempt: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Write the different rows of one landing table bucketed by key, as staging is, and return them as read back.
+
+    This one shuffle serves the search for repeated keys and the upsert too.
+    """
+    different = wh.dealt(rows.select(*spec.landing_schema().names), spec.key).distinct()
+    stat = wh.write(different, "landing", run_ts, attempt, spec.name, bucket_by=spec.key)
+    record = StageRecord(run_ts, LOAD, SUCCESS, attempt, None, [{"table_name": spec.name, **stat}])
+    return wh.read("landing", record, spec.name, spec.landing_schema(), bucket_by=spec.key)
+
+
 def load_sound_rows(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataFrame]) -> StageRecord:
     """Upsert the sound rows of one extract into staging and keep the others in the quarantine layer.
 
@@ -67,7 +78,8 @@ def load_sound_rows(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataF
         return wh.records()[(run_ts, LOAD)]
     started, attempt = time.monotonic(), wh.new_attempt()
     before = staging_tables(wh, wh.last_success(LOAD, before=run_ts), empty_as_none=True, changes=True)
-    landed = write_landing(wh, run_ts, attempt, {s.name: extract[s.name].select(*s.landing_schema().names).distinct() for s in SOURCE_TABLES})
+    landed = run_all([lambda spec=spec: land_by_key(wh, run_ts, attempt, spec, extract[spec.name]) for spec in SOURCE_TABLES])
+    landed = {spec.name: rows for spec, rows in zip(SOURCE_TABLES, landed)}
     folder, staged, stats, aside = wh.attempt_path("staging", run_ts, attempt), {}, {}, {}
 
     def load(spec: TableSpec) -> None:

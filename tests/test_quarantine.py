@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -12,7 +14,7 @@ from starloom.plans import quarantine as qu
 from starloom.plans.staging import LOAD, staging_tables
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.extracts import extract_times, read_sources
-from starloom.spec import SOURCE_TABLES
+from starloom.spec import SOURCE_TABLES, SOURCES
 
 FOLDERS = [data_dir("sf0.001"), os.path.join(os.environ["TEST_DATA_DIR"], "odd")]
 
@@ -73,3 +75,25 @@ def test_load_equals_the_replay(spark, scratch_dir, folder):
 def test_report_equals_the_replay(spark):
     aside, _ = replay(read_sources(spark, FOLDERS[1]))
     assert aside and {tuple(r[:4]): r[4] for r in qu.quarantine_load(spark, FOLDERS[1]).collect()} == aside
+
+
+def test_rows_are_judged_where_they_are_stored(spark, scratch_dir):
+    """Only the shuffle before landing carries whole rows; judging the rows needs none."""
+    spec, wh, ts = SOURCES["order_detail"], Warehouse(spark, scratch_dir), dt.datetime(2024, 1, 1)
+    line = {"order_detail_id": 1, "order_id": "o1", "product_id": "p1", "quantity": 1, "price": Decimal(2)}
+    rows = [line, line, line | {"order_detail_id": 2}, line | {"order_detail_id": 2, "quantity": 3}, line | {"order_detail_id": 3, "product_id": "none"},
+            line | {"order_detail_id": 4, "quantity": None}, line | {"order_detail_id": 5, "order_id": None}]
+    landed = qu.land_by_key(wh, ts, wh.new_attempt(), spec, spark.createDataFrame(
+        [tuple(r.get(c) for c in spec.landing_schema().names) for r in rows], spec.landing_schema()))
+    parents = {"orders": spark.createDataFrame([("o1",)], "order_id string"), "product": spark.createDataFrame([("p1",)], "product_id string")}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = qu.judged(landed, spec, parents)
+        expected = {1: {None}, 2: {"repeated_key"}, 3: {"no_parent"}, 4: {"missing_value"}, 5: {None}}
+        reasons = {key: {r.reason for r in judged.where(f"order_detail_id = {key}").collect()} for key in expected}
+        assert reasons == expected and judged.count() == 6
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning(order_detail_id" not in plan and "Exchange hashpartitioning(order_id" not in plan.split("InMemoryRelation")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
