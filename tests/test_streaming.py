@@ -4,6 +4,7 @@ whatever the batching, and across restarts."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from collections import Counter
 
@@ -16,7 +17,7 @@ from starloom.plans.staging import LOAD, staging_tables
 from starloom.plans.star import TRANSFORM, final_tables
 from starloom.plans.warehouse import Warehouse
 from starloom.spec import SOURCE_TABLES, SOURCES
-from starloom.streaming.refresh import late_rows, source_stream, stream_refresh, stream_upsert, streamed_table
+from starloom.streaming.refresh import inbox_handler, late_rows, source_stream, stream_refresh, stream_upsert, streamed_table
 
 
 def _extract_times(folder):
@@ -151,3 +152,10 @@ def test_inbox_is_written_without_sorting_whole_tasks(spark, scratch_dir):
     record = wh.records()[(None, "Inbox 0")]
     day = dt.datetime(2024, 1, 2)
     assert inbox_rows(wh, {f"{wh.root}/inbox/epoch=0/attempt={record.attempt}"}, day).count() == 33
+
+
+def test_inbox_files_are_compressed_like_the_tables(spark, scratch_dir):
+    batch = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "category")], "category_id long, extract_ts timestamp_ntz, table_name string")
+    inbox_handler(Warehouse(spark, scratch_dir), LOAD)(batch, 0)
+    files = glob.glob(f"{scratch_dir}/inbox/**/*.parquet", recursive=True)
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
