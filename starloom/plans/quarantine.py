@@ -21,7 +21,7 @@ from starloom.functions.keys import key_text
 from starloom.functions.time import ts_literal
 from starloom.operators.checks import attach_missing, missing_parent_values, rows_over_limits, rows_with_null
 from starloom.plans.parallel import run_all
-from starloom.plans.staging import LOAD, staging_tables, write_staging
+from starloom.plans.staging import LOAD, stored_staging, write_staging
 from starloom.plans.warehouse import SUCCESS, StageRecord, Warehouse
 from starloom.session import checkpoint_dir
 from starloom.sources.extracts import extract_times, one_extract, read_sources
@@ -77,7 +77,7 @@ def load_sound_rows(wh: Warehouse, run_ts: dt.datetime, extract: dict[str, DataF
     if (run_ts, LOAD) in wh.records():
         return wh.records()[(run_ts, LOAD)]
     started, attempt = time.monotonic(), wh.new_attempt()
-    before = staging_tables(wh, wh.last_success(LOAD, before=run_ts), empty_as_none=True, changes=True)
+    before = stored_staging(wh, wh.last_success(LOAD, before=run_ts))
     landed = run_all([lambda spec=spec: land_by_key(wh, run_ts, attempt, spec, extract[spec.name]) for spec in SOURCE_TABLES])
     landed = {spec.name: rows for spec, rows in zip(SOURCE_TABLES, landed)}
     folder, staged, stats, aside = wh.attempt_path("staging", run_ts, attempt), {}, {}, {}

@@ -7,8 +7,9 @@ from collections import Counter
 from conftest import data_dir
 from starloom.plans import star
 from starloom.plans.refresh import refresh_sources
+from starloom.plans.staging import LOAD, stored_staging
 from starloom.plans.star import marked_lines
-from starloom.plans.warehouse_jobs import current_star
+from starloom.plans.warehouse_jobs import current_staging, current_star, refreshed
 from starloom.sources.extracts import read_sources
 
 
@@ -50,3 +51,10 @@ def test_marking_lines_shuffles_only_their_keys(spark, scratch_dir):
         for name, value in before.items():
             spark.conf.set(name, value)
         spark.sql("DROP TABLE marked_lines_test")
+
+
+def test_staging_stores_no_surrogates_that_follow_from_the_key(spark):
+    wh = refreshed(spark, data_dir("sf0.001"))
+    for name, stored in stored_staging(wh, wh.last_success(LOAD)).items():
+        assert stored.count() and stored.where("id is not null").isEmpty(), name
+        assert current_staging(wh)[name].where("id is null").isEmpty(), name
