@@ -55,15 +55,14 @@ def source_deletes_kept(spark: SparkSession, source_dir: str) -> DataFrame:
     stg = current_staging(wh)
     sources = read_sources(spark, source_dir)
     latest = latest_extract(sources)
+    seen_before = F.col("last_seen_extract_ts").isNull() | (F.col("last_seen_extract_ts") < ts_literal(latest))
     parts = []
     for spec in SOURCE_TABLES:
-        src = sources[spec.name]
-        last_seen = src.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(
+        last_seen = sources[spec.name].where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(
             F.max(EXTRACT_TS).alias("last_seen_extract_ts")
         )
-        current = one_extract(src, latest).select(spec.key)
-        kept = stg[spec.name].select(spec.key).join(current, on=spec.key, how="left_anti")
-        parts.append(kept.join(last_seen, on=spec.key, how="left").select(
+        kept = stg[spec.name].select(spec.key).join(last_seen, on=spec.key, how="left").where(seen_before)
+        parts.append(kept.select(
             F.lit(spec.name).alias("table_name"), key_text(spec.key).alias("key_value"), "last_seen_extract_ts"
         ))
     return _union(parts)

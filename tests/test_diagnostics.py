@@ -158,3 +158,8 @@ def test_dim_product_category_moves(spark, replay):
                 ["product_nk", "dim_category_name", "source_category_name", "dim_subcategory_name",
                  "source_subcategory_name"])
     assert got == expected and len(got) > 0
+
+
+def test_source_deletes_join_each_table_once(spark):
+    plan = diagnostics.source_deletes_kept(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Join " in line]) == 6
