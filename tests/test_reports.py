@@ -115,3 +115,8 @@ def test_daily_sales_calendar_has_every_day(spark, star_db):
         "first_day_of_year": dt.date(2024, 1, 1), "last_day_of_year": dt.date(2024, 12, 31),
         "mmyyyy": "032024", "mmddyyyy": "03302024", "weekend_indr": "weekend", "lines": 0, "quantity": 0,
     }
+
+
+def test_cohorts_join_lines_with_the_calendar_only(spark):
+    plan = reports.first_order_cohorts(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Join " in line]) == 1
