@@ -51,6 +51,18 @@ def test_value_that_does_not_fit_fails_the_read(spark, scratch_dir):
         read_csv(spark, f"{scratch_dir}/bad", T.StructType(SCHEMA.fields[:2])).collect()
 
 
+def test_timestamps_keep_microseconds_and_bad_ones_fail(spark, scratch_dir):
+    times = [dt.datetime(1, 1, 1), dt.datetime(1899, 12, 31, 23, 59, 59, 1), dt.datetime(2024, 2, 29, 0, 0, 0, 100000),
+             dt.datetime(9999, 12, 31, 23, 59, 59, 999999), None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t timestamp_ntz")
+    write_csv(df, f"{scratch_dir}/times")
+    assert [r.t for r in read_csv(spark, f"{scratch_dir}/times", df.schema).orderBy("i").collect()] == times
+    for i, text in enumerate(["2024-02-30T00:00:00.000000", "2024-02-01T00:00:00.000000+02:00", "soon"]):
+        write_csv(spark.createDataFrame([(1, text)], "i int, t string"), f"{scratch_dir}/bad{i}")
+        with pytest.raises(Exception):
+            read_csv(spark, f"{scratch_dir}/bad{i}", df.schema).collect()
+
+
 def test_source_round_trip(spark):
     from conftest import data_dir
     from starloom.sources.extracts import read_source

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from uuid import UUID
+
 from starloom.functions.keys import own_key, packed_key, surrogate_key, unpacked_key, with_own_key
 
 
@@ -22,3 +25,12 @@ def test_only_surrogates_of_their_own_are_kept(spark):
     assert [r.own is None for r in got] == [True, False, False, True]
     assert [r.back for r in got[:3]] == [r.id for r in got[:3]]
     assert got[3].back == first.select(surrogate_key("t", "i").alias("k")).where("i = 4").first().k
+
+
+def test_a_surrogate_computes_its_digest_once_a_row(spark):
+    rows = spark.createDataFrame([(1,), (None,)], "i int")
+    keys = rows.select(surrogate_key("t", "i").alias("k"))
+    plan = keys._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1
+    digest = hashlib.md5(b"t:1").hexdigest()
+    assert [r.k for r in keys.collect()] == [str(UUID(digest)), None]
